@@ -19,3 +19,16 @@ def report(name: str, df: DataFrame, max_rows: int = 50) -> list:
     rows = df.limit(max_rows).collect()
     log.info("%s: %s", name, [r.asDict() for r in rows])
     return rows
+
+
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                       n_rows: int | None = None) -> DataFrame:
+    """Hint a broadcast only after checking the row count; otherwise leave the choice to
+    the planner (a shuffle join, with AQE able to switch or split skewed partitions)."""
+    from pyspark.sql import functions as F
+
+    n = df.count() if n_rows is None else n_rows
+    return F.broadcast(df) if n <= max_rows else df
