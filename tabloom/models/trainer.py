@@ -81,6 +81,7 @@ class TrainConfig:
     max_shards: int | None = None
     schedule: PlateauSchedule | None = None
     chunk_floats: int = 1 << 20
+    direct_collect_bytes: int = 64 << 20   # above this, shard states are reduced by Spark
     task_metric: str = "loss"          # 'loss' or 'log_rmse' (extra regression metric)
 
 
@@ -252,6 +253,7 @@ class DataParallelTrainer:
         shards = {m: max(1, min(max_shards, math.ceil(n / cfg.rows_per_shard)))
                   for m, n in counts.items()}
         self.models = sorted(counts)
+        self.counts_train = int(sum(counts.values()))
         self.shards = shards
         offsets, total = {}, 0
         for m in self.models:
@@ -281,8 +283,17 @@ class DataParallelTrainer:
         fn = _train_task(self.spec.to_json(), bc, epoch, ts.lr, cfg.seed, cfg.batch_size,
                          cfg.chunk_floats, self.has_idx, do_train)
         chunks = prepared.mapInArrow(fn, CHUNK_SCHEMA)
-        averaged = chunks.groupBy("model", "chunk").applyInPandas(
-            _average_chunks, CHUNK_SCHEMA.simpleString()).collect()
+        shipped = self.n_groups * Layout(self.spec).size * 4 if do_train else 0
+        if shipped <= cfg.direct_collect_bytes:
+            # every shard state together is small: average them on the driver
+            import pandas as pd
+
+            rows = pd.DataFrame([r.asDict() for r in chunks.collect()])
+            averaged = [] if rows.empty else [
+                _average_chunks(g).iloc[0] for _, g in rows.groupby(["model", "chunk"])]
+        else:
+            averaged = chunks.groupBy("model", "chunk").applyInPandas(
+                _average_chunks, CHUNK_SCHEMA.simpleString()).collect()
         bc.unpersist()
         new_states, stats = {}, {}
         by_model: dict[int, list] = {}
@@ -296,8 +307,8 @@ class DataParallelTrainer:
             stats[m] = np.frombuffer(rs[0]["stats"], dtype=np.float64)
         return new_states, stats
 
-    def run(self, prepared: DataFrame, ts: TrainState | None = None, on_epoch=None
-            ) -> TrainState:
+    def run(self, prepared: DataFrame, ts: TrainState | None = None, on_epoch=None,
+            until: int | None = None) -> TrainState:
         """Train to ``config.epochs``; ``on_epoch(ts)`` runs after every finished epoch.
 
         ``ts.history`` gets one dict per (model, epoch): rollup training loss (train
@@ -311,7 +322,8 @@ class DataParallelTrainer:
             schedule = PlateauSchedule(**(ts.schedule or cfg.schedule.to_dict()))
         fused = schedule is None
         pending: dict | None = None
-        for epoch in range(ts.epoch + 1, cfg.epochs + 1):
+        last = cfg.epochs if until is None else min(until, cfg.epochs)
+        for epoch in range(ts.epoch + 1, last + 1):
             t0 = time.time()
             states, stats = self._job(prepared, ts, epoch, do_train=True)
             if fused and pending is not None:
