@@ -510,3 +510,197 @@ def equip_sales_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     create_bucketed_table(target, path, "sale_id")
     merged = merge_by_key(spark, path, batch, "sale_id", "crawled_at")
     return merged.select(*STORED_COLUMNS)
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB statements over the raw tables (registered as views under their names) that
+# state what the queries above return; tests compare the two.
+
+_BASE_CTE = r"""
+vocab_main AS (SELECT DISTINCT attr FROM attr_ranges WHERE kind = 'main'),
+vocab_assist AS (SELECT DISTINCT attr FROM attr_ranges WHERE kind = 'assist'
+                 UNION SELECT ''),
+main_codes AS (SELECT attr, CAST(row_number() OVER (ORDER BY attr) - 1 AS INTEGER) AS main_code
+               FROM vocab_main),
+combos AS (SELECT m.attr AS main_attr, a.attr AS slot1, b.attr AS slot2, c.attr AS slot3
+           FROM vocab_main m, vocab_assist a, vocab_assist b, vocab_assist c
+           WHERE NOT (a.attr = '' AND b.attr <> '') AND NOT (b.attr = '' AND c.attr <> '')),
+keys AS (SELECT main_attr || '_' || slot1 || '_' || slot2 || '_' || slot3 AS combo_key,
+                main_attr, slot1, slot2, slot3 FROM combos),
+combo_codes AS (SELECT *, CAST(row_number() OVER (ORDER BY combo_key) - 1 AS INTEGER) AS code
+                FROM keys),
+sales AS (SELECT * FROM equip_sales QUALIFY row_number() OVER (PARTITION BY sale_id) = 1),
+dated AS (SELECT *, CASE WHEN regexp_full_match(pay_date,
+                   '(\d{4})-(\d{1,2})-(\d{1,2})T(\d{1,2}):(\d{1,2}):(\d{1,2})Z')
+                 THEN try_strptime(pay_date, '%Y-%m-%dT%H:%M:%SZ') END AS pay_ts FROM sales),
+coded AS (SELECT d.*, coalesce(d.main_attrs, 'None') || '_' || coalesce(d.agg_added_first, 'None')
+                 || '_' || coalesce(d.agg_added_second, 'None') || '_'
+                 || coalesce(d.agg_added_third, 'None') AS combo_key,
+                 mc.main_code, cc.code AS combo_code
+          FROM dated d LEFT JOIN main_codes mc ON mc.attr = d.main_attrs
+          LEFT JOIN combo_codes cc ON cc.combo_key = coalesce(d.main_attrs, 'None') || '_'
+               || coalesce(d.agg_added_first, 'None') || '_' || coalesce(d.agg_added_second, 'None')
+               || '_' || coalesce(d.agg_added_third, 'None')),
+legal AS (SELECT c.*, (coalesce(agg_added_first IN (SELECT attr FROM vocab_assist), false)
+                  AND coalesce(agg_added_second IN (SELECT attr FROM vocab_assist), false)
+                  AND coalesce(agg_added_third IN (SELECT attr FROM vocab_assist), false)
+                  AND coalesce(NOT ((agg_added_first = '' AND agg_added_second <> '')
+                                    OR (agg_added_second = '' AND agg_added_third <> '')), false))
+                  AS slots_ok FROM coded c),
+valid AS (SELECT * FROM legal WHERE pay_ts IS NOT NULL AND main_code IS NOT NULL AND slots_ok
+          AND price IS NOT NULL),
+feats AS (SELECT sale_id, main_attrs,
+     CAST(repair_num AS DOUBLE) AS repair_num, CAST(year(pay_ts) AS DOUBLE) AS year,
+     CAST(month(pay_ts) AS DOUBLE) AS month, CAST(day(pay_ts) AS DOUBLE) AS day,
+     CAST(added_attr_num AS DOUBLE) AS added_attr_num, CAST(equip_level AS DOUBLE) AS equip_level,
+     CAST(serverid AS DOUBLE) AS serverid, CAST(sale_days AS DOUBLE) AS sale_days,
+     CAST(kindid AS DOUBLE) AS kindid, CAST(main_attrs_value AS DOUBLE) AS main_attrs_value,
+     coalesce(CAST(agg_added_first_value AS DOUBLE), 0) AS v1,
+     coalesce(CAST(agg_added_second_value AS DOUBLE), 0) AS v2,
+     coalesce(CAST(agg_added_third_value AS DOUBLE), 0) AS v3,
+     CAST(equip_level AS DOUBLE) * equip_level AS level_sq,
+     CAST(main_attrs_value AS DOUBLE) * main_attrs_value AS value_sq,
+     CAST(equip_level AS DOUBLE) * main_attrs_value AS level_x_value,
+     CAST(equip_level AS DOUBLE) * added_attr_num AS level_x_count,
+     CAST(main_attrs_value AS DOUBLE) * added_attr_num AS value_x_count,
+     ln(1 + price) AS label FROM valid)"""
+
+_FEATURES = ", ".join(NUMERIC_FEATURES)
+
+ATTR_VOCABULARY_SQL = f"""WITH {_BASE_CTE}
+SELECT 'main' AS kind, attr, main_code AS code FROM main_codes
+UNION ALL
+SELECT 'assist', attr, CAST(row_number() OVER (ORDER BY attr) - 1 AS INTEGER) FROM vocab_assist"""
+
+COMBINATION_KEYS_SQL = f"WITH {_BASE_CTE} SELECT combo_key, main_attr, slot1, slot2, slot3, code " \
+    "FROM combo_codes"
+
+CATEGORY_CODES_SQL = f"WITH {_BASE_CTE} SELECT sale_id, main_attrs, combo_key, main_code, " \
+    "combo_code FROM coded"
+
+UNKNOWN_CATEGORIES_SQL = f"""WITH {_BASE_CTE}
+SELECT sale_id, main_attrs, combo_key,
+       CASE WHEN main_code IS NOT NULL THEN 'combo' WHEN slots_ok THEN 'main' ELSE 'both' END
+       AS reason
+FROM legal WHERE main_code IS NULL OR combo_code IS NULL"""
+
+DATE_PARTS_SQL = f"""WITH {_BASE_CTE}
+SELECT sale_id, pay_date, pay_ts, CAST(year(pay_ts) AS INTEGER) AS year,
+       CAST(month(pay_ts) AS INTEGER) AS month, CAST(day(pay_ts) AS INTEGER) AS day FROM dated"""
+
+SALES_INGEST_SQL = f"WITH {_BASE_CTE} SELECT sale_id, serverid, pay_ts, main_attrs, combo_key, " \
+    "price FROM valid"
+
+NUMERIC_FEATURES_SQL = f"WITH {_BASE_CTE} SELECT sale_id, {_FEATURES}, label FROM feats"
+
+SCALER_FIT_SQL = f"WITH {_BASE_CTE} " + " UNION ALL ".join(
+    f"SELECT '{f}' AS feature, {i} AS position, count({f}) AS n, avg({f}) AS mean, "
+    f"stddev_pop({f}) AS sd FROM feats" for i, f in enumerate(NUMERIC_FEATURES))
+
+_STATS_CTE = ", stats AS (SELECT " + ", ".join(
+    f"avg({f}) AS m_{f}, coalesce(nullif(stddev_pop({f}), 0), 1) AS s_{f}"
+    for f in NUMERIC_FEATURES) + " FROM feats)"
+
+SCALED_FEATURES_SQL = f"WITH {_BASE_CTE}{_STATS_CTE} " + " UNION ALL ".join(
+    f"SELECT sale_id, '{f}' AS feature, ({f} - m_{f}) / s_{f} AS value FROM feats, stats"
+    for f in NUMERIC_FEATURES)
+
+_LAYOUT_CTE = """, m_obs AS (SELECT main_code, CAST(row_number() OVER (ORDER BY main_code) - 1
+                                                   AS INTEGER) AS main_index
+                   FROM (SELECT DISTINCT main_code FROM valid)),
+c_obs AS (SELECT combo_code, CAST(row_number() OVER (ORDER BY combo_code) - 1 AS INTEGER)
+                 + (SELECT count(*) FROM m_obs) AS combo_index
+          FROM (SELECT DISTINCT combo_code FROM valid)),
+width AS (SELECT CAST((SELECT count(*) FROM m_obs) + (SELECT count(*) FROM c_obs) AS INTEGER) AS width)"""
+
+INDICATOR_POSITIONS_SQL = f"""WITH {_BASE_CTE}{_LAYOUT_CTE}
+SELECT sale_id, main_index, combo_index, width
+FROM valid JOIN m_obs USING (main_code) JOIN c_obs USING (combo_code), width"""
+
+_SPLIT_CTE = """, ranked AS (SELECT sale_id, row_number() OVER (ORDER BY
+       ('0x' || substr(md5('42:holdout:' || CAST(sale_id AS VARCHAR)), 1, 15))::BIGINT, sale_id) - 1
+       AS r FROM valid),
+split AS (SELECT sale_id, CASE WHEN r < (SELECT CAST(ceil(count(*) / 5.0) AS BIGINT) FROM valid)
+                               THEN 'validation' ELSE 'train' END AS split FROM ranked)"""
+
+HOLDOUT_SPLIT_SQL = f"WITH {_BASE_CTE}{_SPLIT_CTE} SELECT sale_id, split FROM split"
+
+BATCH_PLAN_SQL = f"""WITH {_BASE_CTE}{_SPLIT_CTE}
+SELECT sale_id, 1 AS epoch, (row_number() OVER (ORDER BY
+       ('0x' || substr(md5('42:batch:1:' || CAST(sale_id AS VARCHAR)), 1, 15))::BIGINT, sale_id) - 1)
+       // 128 AS batch
+FROM split WHERE split = 'train'"""
+
+UNOBSERVED_COMBINATIONS_SQL = f"""WITH {_BASE_CTE}
+SELECT combo_key, code, main_attr,
+       CAST((slot1 <> '')::INT + (slot2 <> '')::INT + (slot3 <> '')::INT AS INTEGER) AS n_slots
+FROM combo_codes WHERE code NOT IN (SELECT combo_code FROM valid)"""
+
+COMBO_COUNTS_SQL = f"""WITH {_BASE_CTE}
+SELECT combo_key, combo_code, count(*) AS n_sales, count(*) / sum(count(*)) OVER () AS share
+FROM coded WHERE combo_code IS NOT NULL GROUP BY combo_key, combo_code
+ORDER BY n_sales DESC, combo_code"""
+
+MAIN_ATTR_COUNTS_SQL = f"""WITH {_BASE_CTE}
+SELECT main_attrs, count(*) AS n_sales, main_attrs IN (SELECT attr FROM vocab_main) AS declared
+FROM sales WHERE main_attrs IS NOT NULL GROUP BY main_attrs ORDER BY n_sales DESC, main_attrs"""
+
+VALUE_RANGE_VIOLATIONS_SQL = f"""WITH {_BASE_CTE},
+checked AS (
+  SELECT sale_id, 'main' AS slot, 'main' AS kind, main_attrs AS attr, equip_level AS level,
+         main_attrs_value AS value FROM sales
+  UNION ALL SELECT sale_id, 'first', 'assist', agg_added_first, equip_level, agg_added_first_value FROM sales
+  UNION ALL SELECT sale_id, 'second', 'assist', agg_added_second, equip_level, agg_added_second_value FROM sales
+  UNION ALL SELECT sale_id, 'third', 'assist', agg_added_third, equip_level, agg_added_third_value FROM sales)
+SELECT c.sale_id, c.slot, c.attr, c.level, c.value, r.min, r.max
+FROM checked c JOIN attr_ranges r ON r.attr = c.attr AND r.kind = c.kind AND r.level = c.level
+WHERE c.attr IS NOT NULL AND c.attr <> '' AND c.value IS NOT NULL AND c.value <> 0
+  AND (c.value < r.min OR c.value > r.max)"""
+
+HUBER_BASELINE_SQL = f"""WITH {_BASE_CTE},
+g AS (SELECT main_attrs, equip_level, avg(label) AS pred FROM feats GROUP BY ALL),
+r AS (SELECT f.label - g.pred AS r FROM feats f JOIN g USING (main_attrs, equip_level))
+SELECT count(*) AS n, avg(CASE WHEN abs(r) < 1 THEN 0.5 * r * r ELSE abs(r) - 0.5 END) AS huber,
+       avg(r * r) AS mse FROM r"""
+
+_REQUEST_CTE = r""", req AS (SELECT q.*, CASE WHEN regexp_full_match(pay_date,
+                   '(\d{4})-(\d{1,2})-(\d{1,2})T(\d{1,2}):(\d{1,2}):(\d{1,2})Z')
+                 THEN try_strptime(pay_date, '%Y-%m-%dT%H:%M:%SZ') END AS pay_ts,
+       coalesce(q.main_attrs, 'None') || '_' || coalesce(q.agg_added_first, 'None') || '_'
+       || coalesce(q.agg_added_second, 'None') || '_' || coalesce(q.agg_added_third, 'None')
+       AS combo_key FROM price_requests q),
+req_coded AS (SELECT r.*, mc.main_code, cc.code AS combo_code FROM req r
+              LEFT JOIN main_codes mc ON mc.attr = r.main_attrs
+              LEFT JOIN combo_codes cc ON cc.combo_key = r.combo_key)"""
+
+UNSCORABLE_REQUESTS_SQL = f"""WITH {_BASE_CTE}{_LAYOUT_CTE}{_REQUEST_CTE}
+SELECT request_id, combo_key, reason FROM (
+  SELECT request_id, combo_key,
+         CASE WHEN pay_ts IS NULL THEN 'bad_date'
+              WHEN main_code IS NULL OR combo_code IS NULL THEN 'undeclared'
+              WHEN main_code NOT IN (SELECT main_code FROM m_obs) THEN 'unobserved_main'
+              WHEN combo_code NOT IN (SELECT combo_code FROM c_obs) THEN 'unobserved_combo'
+         END AS reason FROM req_coded) WHERE reason IS NOT NULL"""
+
+REQUEST_FEATURES_SQL = f"""WITH {_BASE_CTE}{_STATS_CTE}{_REQUEST_CTE},
+rf AS (SELECT request_id,
+     CAST(repair_num AS DOUBLE) AS repair_num, CAST(year(pay_ts) AS DOUBLE) AS year,
+     CAST(month(pay_ts) AS DOUBLE) AS month, CAST(day(pay_ts) AS DOUBLE) AS day,
+     CAST(added_attr_num AS DOUBLE) AS added_attr_num, CAST(equip_level AS DOUBLE) AS equip_level,
+     CAST(serverid AS DOUBLE) AS serverid, CAST(sale_days AS DOUBLE) AS sale_days,
+     CAST(kindid AS DOUBLE) AS kindid, CAST(main_attrs_value AS DOUBLE) AS main_attrs_value,
+     coalesce(CAST(agg_added_first_value AS DOUBLE), 0) AS v1,
+     coalesce(CAST(agg_added_second_value AS DOUBLE), 0) AS v2,
+     coalesce(CAST(agg_added_third_value AS DOUBLE), 0) AS v3,
+     CAST(equip_level AS DOUBLE) * equip_level AS level_sq,
+     CAST(main_attrs_value AS DOUBLE) * main_attrs_value AS value_sq,
+     CAST(equip_level AS DOUBLE) * main_attrs_value AS level_x_value,
+     CAST(equip_level AS DOUBLE) * added_attr_num AS level_x_count,
+     CAST(main_attrs_value AS DOUBLE) * added_attr_num AS value_x_count
+     FROM req WHERE pay_ts IS NOT NULL)
+""" + " UNION ALL ".join(
+    f"SELECT request_id, '{f}' AS feature, ({f} - m_{f}) / s_{f} AS value FROM rf, stats"
+    for f in NUMERIC_FEATURES)
+
+SALES_UPSERT_SQL = """SELECT * FROM equip_sales
+QUALIFY row_number() OVER (PARTITION BY sale_id ORDER BY crawled_at DESC) = 1"""
