@@ -305,3 +305,125 @@ def fold_baselines(folded: DataFrame, k: int = N_FOLDS) -> DataFrame:
 
 def house_fold_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     return fold_baselines(sold_folds(read_table(spark, data_dir, "house_sales")))
+
+
+# ------------------------------------------------------------------ reference SQL
+# DuckDB statements over the raw tables (registered as views under their names) that
+# state what the queries above return; tests compare the two.
+
+_ALL_COLUMNS = [f.name for f in HOUSE_SALES.fields]
+_STRING_COLUMNS = [f.name for f in HOUSE_SALES.fields if isinstance(f.dataType, T.StringType)]
+_NUMERIC_COLUMNS = [c for c in _ALL_COLUMNS if c not in _STRING_COLUMNS and c not in (ID, LABEL)]
+_TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
+
+
+def _clean_select(table: str, origin: str, with_label: bool) -> str:
+    cols = []
+    for c in _ALL_COLUMNS:
+        if c == LABEL and not with_label:
+            cols.append(f"CAST(NULL AS DOUBLE) AS {c}")
+        elif c in _STRING_COLUMNS:
+            cols.append(f"CASE WHEN {c} IN ({_TOKENS}) THEN NULL ELSE {c} END AS {c}")
+        else:
+            cols.append(c)
+    return f"SELECT '{origin}' AS origin, {', '.join(cols)} FROM {table}"
+
+
+_CLEAN_CTE = (f"clean AS ({_clean_select('house_sales', 'train', True)} UNION ALL "
+              f"{_clean_select('house_listings', 'test', False)})")
+
+CLEAN_TABLES_SQL = f"WITH {_CLEAN_CTE} SELECT * FROM clean"
+
+
+def _missing_select(table: str, columns: list[str]) -> str:
+    parts = []
+    for c in columns:
+        cond = f"{c} IS NULL OR {c} IN ({_TOKENS})" if c in _STRING_COLUMNS else f"{c} IS NULL"
+        parts.append(f"SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) AS n_rows, "
+                     f"count(*) FILTER (WHERE {cond}) AS n_missing FROM {table}")
+    return " UNION ALL ".join(parts)
+
+
+MISSING_VALUES_SQL = (_missing_select("house_sales", _ALL_COLUMNS) + " UNION ALL "
+                      + _missing_select("house_listings", [c for c in _ALL_COLUMNS if c != LABEL]))
+
+SCHEMA_PROFILE_SQL = """
+SELECT c.table_name, c.column_name, CAST(c.ordinal_position - 1 AS INTEGER) AS position,
+       CASE c.data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'DOUBLE' THEN 'double'
+                        WHEN 'VARCHAR' THEN 'string' ELSE lower(c.data_type) END AS data_type,
+       CASE WHEN c.ordinal_position = 1 THEN 'id' WHEN c.column_name = 'SalePrice' THEN 'label'
+            WHEN c.data_type = 'VARCHAR' THEN 'categorical' ELSE 'numeric' END AS role,
+       n.n_rows
+FROM information_schema.columns c
+JOIN (SELECT 'house_sales' AS table_name, count(*) AS n_rows FROM house_sales
+      UNION ALL SELECT 'house_listings', count(*) FROM house_listings) n USING (table_name)
+WHERE c.table_name IN ('house_sales', 'house_listings')"""
+
+_STACKED_CTE = """stacked AS (
+  SELECT *, row_number() OVER (ORDER BY CASE origin WHEN 'train' THEN 0 ELSE 1 END, Id) - 1
+         AS position
+  FROM (SELECT 'train' AS origin, Id, Zone, LotArea FROM house_sales
+        UNION ALL SELECT 'test', Id, Zone, LotArea FROM house_listings))"""
+
+STACKED_TABLE_SQL = f"WITH {_STACKED_CTE} SELECT Id, origin, position FROM stacked"
+
+STACKED_PREVIEW_SQL = f"""WITH {_STACKED_CTE}
+SELECT position, Id, origin, Zone, LotArea FROM stacked
+WHERE position >= (SELECT count(*) FROM stacked) - 4 AND position < (SELECT count(*) FROM stacked) - 1
+ORDER BY position"""
+
+TOTAL_SF_SQL = """
+SELECT Id, 'train' AS origin, TotalBsmtSF + FirstFlrSF + SecondFlrSF AS TotalSF FROM house_sales
+UNION ALL
+SELECT Id, 'test', TotalBsmtSF + FirstFlrSF + SecondFlrSF FROM house_listings"""
+
+_FEATURES_CTE = f"{_CLEAN_CTE}, feat AS (SELECT *, TotalBsmtSF + FirstFlrSF + SecondFlrSF AS " \
+    "TotalSF FROM clean)"
+_SCALED = [*_NUMERIC_COLUMNS, "TotalSF"]
+
+SCALER_FIT_SQL = f"WITH {_FEATURES_CTE} " + " UNION ALL ".join(
+    f"SELECT '{c}' AS feature, count({c}) AS n, avg({c}) AS mean, stddev_samp({c}) AS sd FROM feat"
+    for c in _SCALED)
+
+_LEVELS_CTE = ", vals AS (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {c} AS level FROM clean" for c in _STRING_COLUMNS) + """),
+lv AS (SELECT column_name, level, CAST(row_number() OVER (PARTITION BY column_name ORDER BY level)
+                                       - 1 AS INTEGER) AS position
+       FROM (SELECT DISTINCT column_name, level FROM vals WHERE level IS NOT NULL)),
+names AS (SELECT DISTINCT column_name FROM vals),
+levels AS (SELECT column_name, level, column_name || '_' || level AS feature, position FROM lv
+           UNION ALL
+           SELECT n.column_name, NULL, n.column_name || '_nan',
+                  CAST(coalesce((SELECT count(*) FROM lv WHERE lv.column_name = n.column_name), 0)
+                       AS INTEGER) FROM names n)"""
+
+OBSERVED_LEVELS_SQL = f"WITH {_CLEAN_CTE}{_LEVELS_CTE} SELECT * FROM levels"
+
+FEATURE_TABLE_SQL = f"WITH {_FEATURES_CTE}{_LEVELS_CTE}, st AS (SELECT " + ", ".join(
+    f"avg({c}) AS m_{c}, stddev_samp({c}) AS s_{c}" for c in _SCALED) + " FROM feat) " + \
+    " UNION ALL ".join(
+        f"SELECT Id, '{c}' AS feature, coalesce(({c} - m_{c}) / nullif(s_{c}, 0), 0) AS value "
+        f"FROM feat, st" for c in _SCALED) + " UNION ALL " + " UNION ALL ".join(
+        f"SELECT f.Id, l.feature, CASE WHEN l.level IS NULL THEN CAST(f.{c} IS NULL AS DOUBLE) "
+        f"ELSE CAST(coalesce(f.{c} = l.level, false) AS DOUBLE) END FROM feat f JOIN levels l "
+        f"ON l.column_name = '{c}'" for c in _STRING_COLUMNS)
+
+_FOLDS_CTE = """folds AS (
+  SELECT Id, SalePrice, CAST((row_number() OVER (ORDER BY Id) - 1)
+                             // (SELECT count(*) // 5 FROM house_sales) AS INTEGER) AS fold
+  FROM house_sales QUALIFY fold < 5)"""
+
+CONTIGUOUS_FOLDS_SQL = f"WITH {_FOLDS_CTE} SELECT Id, fold FROM folds"
+
+FOLD_BASELINES_SQL = f"""WITH {_FOLDS_CTE},
+preds AS (SELECT i.fold AS i, avg(f.SalePrice) AS pred
+          FROM (SELECT DISTINCT fold FROM folds) i JOIN folds f ON f.fold <> i.fold GROUP BY i.fold),
+sq AS (SELECT p.i, p.pred, f.fold = p.i AS is_val,
+              (ln(CASE WHEN p.pred < 1 THEN 1 ELSE p.pred END) - ln(f.SalePrice)) ** 2 AS sl,
+              (p.pred - f.SalePrice) ** 2 AS se FROM preds p, folds f)
+SELECT CAST(i AS INTEGER) AS fold, count(*) FILTER (WHERE NOT is_val) AS n_train,
+       count(*) FILTER (WHERE is_val) AS n_val, any_value(pred) AS pred,
+       sqrt(avg(sl) FILTER (WHERE NOT is_val)) AS train_log_rmse,
+       sqrt(avg(sl) FILTER (WHERE is_val)) AS val_log_rmse,
+       avg(se) FILTER (WHERE is_val) AS val_mse
+FROM sq GROUP BY i ORDER BY fold"""
