@@ -221,7 +221,8 @@ def train_step(spec: MLPSpec, lay: Layout, state: np.ndarray, step: int, lr: flo
         W = p[f"W{i}"]
         grads[f"b{i}"] = g.sum(axis=0)
         if i == 0:
-            gw = np.zeros_like(W)
+            gw = _scratch(("gW0",) + W.shape, W.dtype)
+            gw.fill(0.0)
             gw[:spec.dense_dim] = a_in.T @ g
             if idx is not None and idx.size:
                 for j in range(idx.shape[1]):
@@ -246,9 +247,31 @@ def train_step(spec: MLPSpec, lay: Layout, state: np.ndarray, step: int, lr: flo
         elif wd:
             gr = gr + wd * w
         mm, vv = m[name], v[name]
+        tmp = _scratch(("adam",) + w.shape, w.dtype)
+        # m = b1 m + (1 - b1) g;  v = b2 v + (1 - b2) g^2;  w -= lr m^ / (sqrt(v^) + eps)
+        np.multiply(gr, 1 - BETA1, out=tmp)
         mm *= BETA1
-        mm += (1 - BETA1) * gr
+        mm += tmp
+        np.multiply(gr, gr, out=tmp)
+        tmp *= 1 - BETA2
         vv *= BETA2
-        vv += (1 - BETA2) * gr * gr
-        w -= (lr / c1) * mm / (np.sqrt(vv / c2) + ADAM_EPS)
+        vv += tmp
+        np.divide(vv, c2, out=tmp)
+        np.sqrt(tmp, out=tmp)
+        tmp += ADAM_EPS
+        np.divide(mm, tmp, out=tmp)
+        tmp *= lr / c1
+        w -= tmp
     return loss
+
+
+_SCRATCH: dict = {}
+
+
+def _scratch(key: tuple, dtype) -> np.ndarray:
+    """A reusable work array per (purpose, shape, dtype), so steps do not reallocate."""
+    k = key + (np.dtype(dtype).str,)
+    arr = _SCRATCH.get(k)
+    if arr is None:
+        arr = _SCRATCH[k] = np.empty(key[1:], dtype=dtype)
+    return arr

@@ -142,7 +142,8 @@ def _batches(order: np.ndarray, size: int, merge_single: bool) -> list[np.ndarra
 
 
 def _train_task(spec_json: str, states_bc, epoch: int, lr: float, seed: int,
-                batch_size: int, chunk_floats: int, has_idx: bool, do_train: bool):
+                batch_size: int, chunk_floats: int, has_idx: bool, do_train: bool,
+                evaluate: bool = True):
     spec = MLPSpec.from_json(spec_json)
     lay = Layout(spec)
     merge_single = any(spec.batchnorm)
@@ -161,14 +162,16 @@ def _train_task(spec_json: str, states_bc, epoch: int, lr: float, seed: int,
                 pa.compute.equal(table.column("shard"), s)))
             part = part.sort_by([("key", "ascending")])
             x, idx, y = _arrays(part, spec.dense_dim, has_idx)
-            is_train = np.asarray(part.column("role").to_pylist()) == "train"
+            is_train = pa.compute.equal(part.column("role"), "train").to_numpy(
+                zero_copy_only=False)
             state = states[m].copy()
             stats = np.zeros(N_STATS)
             tr, va = np.flatnonzero(is_train), np.flatnonzero(~is_train)
             sub = (lambda rows: idx[rows] if idx is not None else None)
-            stats[2:2 + SIDE_STATS] = _side_stats(spec, state, x[tr], sub(tr), y[tr])
-            stats[2 + SIDE_STATS:2 + 2 * SIDE_STATS] = _side_stats(
-                spec, state, x[va], sub(va), y[va])
+            if evaluate:
+                stats[2:2 + SIDE_STATS] = _side_stats(spec, state, x[tr], sub(tr), y[tr])
+                stats[2 + SIDE_STATS:2 + 2 * SIDE_STATS] = _side_stats(
+                    spec, state, x[va], sub(va), y[va])
             step = steps[m]
             if do_train and len(tr):
                 rng = np.random.default_rng([seed, epoch, m, s])
@@ -276,12 +279,13 @@ class DataParallelTrainer:
         sched = self.config.schedule.to_dict() if self.config.schedule else None
         return TrainState(0, states, {m: 0 for m in self.models}, self.spec.lr, sched, [])
 
-    def _job(self, prepared: DataFrame, ts: TrainState, epoch: int, do_train: bool):
+    def _job(self, prepared: DataFrame, ts: TrainState, epoch: int, do_train: bool,
+             evaluate: bool = True):
         sc = self.spark.sparkContext
         bc = sc.broadcast((ts.states, ts.steps))
         cfg = self.config
         fn = _train_task(self.spec.to_json(), bc, epoch, ts.lr, cfg.seed, cfg.batch_size,
-                         cfg.chunk_floats, self.has_idx, do_train)
+                         cfg.chunk_floats, self.has_idx, do_train, evaluate)
         chunks = prepared.mapInArrow(fn, CHUNK_SCHEMA)
         shipped = self.n_groups * Layout(self.spec).size * 4 if do_train else 0
         if shipped <= cfg.direct_collect_bytes:
@@ -325,7 +329,7 @@ class DataParallelTrainer:
         last = cfg.epochs if until is None else min(until, cfg.epochs)
         for epoch in range(ts.epoch + 1, last + 1):
             t0 = time.time()
-            states, stats = self._job(prepared, ts, epoch, do_train=True)
+            states, stats = self._job(prepared, ts, epoch, do_train=True, evaluate=fused)
             if fused and pending is not None:
                 self._finish(pending, stats)
                 ts.history.extend(pending["rows"])

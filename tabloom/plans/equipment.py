@@ -237,6 +237,20 @@ def ingest_sales(sales: DataFrame, attr_ranges: DataFrame, valid_path: str,
     return spark.read.parquet(valid_path)
 
 
+def quarantine_reasons(checked: DataFrame) -> DataFrame:
+    """Quarantined trades per failure reason (a trade counts once per reason it has)."""
+    bad = checked.filter(F.size("reasons") > 0)
+    return (bad.select("sale_id", F.explode("reasons").alias("reason")).groupBy("reason")
+            .agg(F.count(F.lit(1)).alias("n_sales")).orderBy(F.desc("n_sales"), "reason"))
+
+
+def equip_quarantine_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many trades the ingest rejects for each validation reason."""
+    checked = validate_sales(read_table(spark, data_dir, "equip_sales"),
+                             Encoders(read_table(spark, data_dir, "attr_ranges")))
+    return quarantine_reasons(checked)
+
+
 def valid_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest into fresh work tables and return the valid table (all columns)."""
     return ingest_sales(read_table(spark, data_dir, "equip_sales"),
@@ -704,3 +718,10 @@ rf AS (SELECT request_id,
 
 SALES_UPSERT_SQL = """SELECT * FROM equip_sales
 QUALIFY row_number() OVER (PARTITION BY sale_id ORDER BY crawled_at DESC) = 1"""
+
+QUARANTINE_REASONS_SQL = f"""WITH {_BASE_CTE},
+r AS (SELECT sale_id, 'bad_pay_date' AS reason FROM legal WHERE pay_ts IS NULL
+      UNION ALL SELECT sale_id, 'undeclared_main_attr' FROM legal WHERE main_code IS NULL
+      UNION ALL SELECT sale_id, 'illegal_slots' FROM legal WHERE NOT slots_ok
+      UNION ALL SELECT sale_id, 'missing_price' FROM legal WHERE price IS NULL)
+SELECT reason, count(*) AS n_sales FROM r GROUP BY reason ORDER BY n_sales DESC, reason"""

@@ -27,6 +27,7 @@ CASES = [
     ("equip_unscorable_requests", E.UNSCORABLE_REQUESTS_SQL, False),
     ("equip_request_features", E.REQUEST_FEATURES_SQL, False),
     ("equip_sales_upsert", E.SALES_UPSERT_SQL, False),
+    ("equip_quarantine_reasons", E.QUARANTINE_REASONS_SQL, True),
 ]
 
 
