@@ -170,9 +170,17 @@ def loss_and_grad_out(spec: MLPSpec, out: np.ndarray, y: np.ndarray
 
 def train_step(spec: MLPSpec, lay: Layout, state: np.ndarray, step: int, lr: float,
                x: np.ndarray, idx: np.ndarray | None, y: np.ndarray,
-               rng: np.random.Generator) -> float:
-    """One mini-batch update in place; returns the batch loss before the update."""
-    p, m, v, buf = lay.views(state)
+               rng: np.random.Generator, views: tuple | None = None) -> float:
+    """One mini-batch update in place; returns the batch loss before the update.
+
+    Gradients are written into one flat buffer laid out like the parameters, so
+    clipping and the optimizer update run as a few whole-vector operations.  ``views``
+    (from ``lay.views(state)``) may be passed to skip rebuilding them every step.
+    """
+    p, _, _, buf = views if views is not None else lay.views(state)
+    n = lay.n_params
+    gflat = _scratch(("grad", n), state.dtype)
+    G = _param_views(lay, gflat)
     n_hidden = len(spec.hidden)
     cache = []
     a = x
@@ -181,7 +189,7 @@ def train_step(spec: MLPSpec, lay: Layout, state: np.ndarray, step: int, lr: flo
         z = _first_layer(W, b, a, idx, spec.dense_dim) if i == 0 else a @ W + b
         if i == n_hidden:
             out = z
-            cache.append((a, None, None, None, None))
+            cache.append((a, None, None, None))
             break
         h = np.maximum(z, 0.0)
         bn = None
@@ -201,70 +209,82 @@ def train_step(spec: MLPSpec, lay: Layout, state: np.ndarray, step: int, lr: flo
             keep = 1.0 - spec.dropout[i]
             mask = (rng.random(h.shape, dtype=np.float32) < keep).astype(h.dtype) / keep
             h = h * mask
-        cache.append((a, z, bn, mask, None))
+        cache.append((a, z, bn, mask))
         a = h
     loss, g, _ = loss_and_grad_out(spec, out, y)
-    grads = {}
     for i in range(n_hidden, -1, -1):
-        a_in, z, bn, mask, _ = cache[i]
+        a_in, z, bn, mask = cache[i]
         if i < n_hidden:
             if mask is not None:
                 g = g * mask
             if bn is not None:
                 hn, inv = bn
-                grads[f"g{i}"] = (g * hn).sum(axis=0)
-                grads[f"beta{i}"] = g.sum(axis=0)
+                G[f"g{i}"][...] = (g * hn).sum(axis=0)
+                G[f"beta{i}"][...] = g.sum(axis=0)
                 dhn = g * p[f"g{i}"]
                 nb = dhn.shape[0]
                 g = inv / nb * (nb * dhn - dhn.sum(axis=0) - hn * (dhn * hn).sum(axis=0))
             g = g * (z > 0)
         W = p[f"W{i}"]
-        grads[f"b{i}"] = g.sum(axis=0)
+        G[f"b{i}"][...] = g.sum(axis=0)
         if i == 0:
-            gw = _scratch(("gW0",) + W.shape, W.dtype)
-            gw.fill(0.0)
+            gw = G["W0"]
+            if spec.sparse_width:
+                gw[spec.dense_dim:].fill(0.0)
             gw[:spec.dense_dim] = a_in.T @ g
             if idx is not None and idx.size:
                 for j in range(idx.shape[1]):
                     np.add.at(gw, spec.dense_dim + idx[:, j], g)
-            grads["W0"] = gw
         else:
-            grads[f"W{i}"] = a_in.T @ g
+            G[f"W{i}"][...] = a_in.T @ g
             g = g @ W.T
     if spec.clip_norm is not None:
-        total = math.sqrt(sum(float((gr.astype(np.float64) ** 2).sum()) for gr in grads.values()))
+        total = math.sqrt(float(np.dot(gflat, gflat)))
         if total > spec.clip_norm:
-            scale = spec.clip_norm / (total + 1e-6)
-            for gr in grads.values():
-                gr *= scale
+            gflat *= spec.clip_norm / (total + 1e-6)
     c1 = 1.0 - BETA1 ** step
     c2 = 1.0 - BETA2 ** step
     wd = spec.weight_decay
-    for name, gr in grads.items():
-        w = p[name]
-        if wd and spec.optimizer == "adamw":
-            w *= (1.0 - lr * wd)
-        elif wd:
-            gr = gr + wd * w
-        mm, vv = m[name], v[name]
-        tmp = _scratch(("adam",) + w.shape, w.dtype)
-        # m = b1 m + (1 - b1) g;  v = b2 v + (1 - b2) g^2;  w -= lr m^ / (sqrt(v^) + eps)
-        np.multiply(gr, 1 - BETA1, out=tmp)
-        mm *= BETA1
-        mm += tmp
-        np.multiply(gr, gr, out=tmp)
-        tmp *= 1 - BETA2
-        vv *= BETA2
-        vv += tmp
-        np.divide(vv, c2, out=tmp)
-        np.sqrt(tmp, out=tmp)
-        tmp += ADAM_EPS
-        np.divide(mm, tmp, out=tmp)
-        tmp *= lr / c1
-        w -= tmp
+    w, mm, vv = state[:n], state[n:2 * n], state[2 * n:3 * n]
+    if wd and spec.optimizer == "adamw":
+        w *= (1.0 - lr * wd)
+    elif wd:
+        gflat += wd * w
+    tmp = _scratch(("adam", n), state.dtype)
+    # m = b1 m + (1 - b1) g;  v = b2 v + (1 - b2) g^2;  w -= lr m^ / (sqrt(v^) + eps)
+    np.multiply(gflat, 1 - BETA1, out=tmp)
+    mm *= BETA1
+    mm += tmp
+    np.multiply(gflat, gflat, out=tmp)
+    tmp *= 1 - BETA2
+    vv *= BETA2
+    vv += tmp
+    np.divide(vv, c2, out=tmp)
+    np.sqrt(tmp, out=tmp)
+    tmp += ADAM_EPS
+    np.divide(mm, tmp, out=tmp)
+    tmp *= lr / c1
+    w -= tmp
     return loss
 
 
+_VIEWS: dict = {}
+
+
+def _param_views(lay: Layout, flat: np.ndarray) -> dict:
+    """Named views of a parameter-sized flat array (cached per layout and buffer)."""
+    key = (id(lay), id(flat))
+    d = _VIEWS.get(key)
+    if d is None:
+        d, base = {}, 0
+        for name, shape in lay.params:
+            k = math.prod(shape)
+            d[name] = flat[base:base + k].reshape(shape)
+            base += k
+        _VIEWS[key] = d
+    return d
+
+
 _SCRATCH: dict = {}
 
 

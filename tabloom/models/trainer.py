@@ -176,10 +176,11 @@ def _train_task(spec_json: str, states_bc, epoch: int, lr: float, seed: int,
             if do_train and len(tr):
                 rng = np.random.default_rng([seed, epoch, m, s])
                 order = tr[rng.permutation(len(tr))]
+                views = lay.views(state)
                 for b in _batches(order, batch_size, merge_single):
                     step += 1
                     loss = train_step(spec, lay, state, step, lr, x[b],
-                                      idx[b] if idx is not None else None, y[b], rng)
+                                      idx[b] if idx is not None else None, y[b], rng, views)
                     stats[0] += loss * len(b)
                     stats[1] += len(b)
             stats[-1] = step
