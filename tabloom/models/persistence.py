@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-CHUNK_FLOATS = 1 << 20
+CHUNK_FLOATS = 1 << 18
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -42,8 +42,6 @@ CHUNK_SCHEMA = T.StructType([
     T.StructField("model", T.IntegerType()), T.StructField("chunk", T.IntegerType()),
     T.StructField("n", T.LongType()), T.StructField("blob", T.BinaryType()),
     T.StructField("stats", T.BinaryType())])
-EVAL_SCHEMA = T.StructType([
-    T.StructField("model", T.IntegerType()), T.StructField("stats", T.BinaryType())])
 
 
 @dataclass
@@ -80,9 +78,8 @@ class TrainConfig:
     rows_per_shard: int = 65_536
     max_shards: int | None = None
     schedule: PlateauSchedule | None = None
-    chunk_floats: int = 1 << 20
+    chunk_floats: int = 1 << 18
     direct_collect_bytes: int = 64 << 20   # above this, shard states are reduced by Spark
-    task_metric: str = "loss"          # 'loss' or 'log_rmse' (extra regression metric)
 
 
 @dataclass

@@ -9,11 +9,17 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "tabloom", extra: dict | None = None) -> SparkSession:
-    """A session with the settings the jobs expect: AQE on, UTC clock, no web UI."""
+                  app_name: str = "tabloom", extra: dict | None = None,
+                  driver_memory: str = "8g") -> SparkSession:
+    """A session with the settings the jobs expect: AQE on, UTC clock, no web UI.
+
+    Network states of the price model (tens of MB) pass through the driver once per
+    epoch, so the local driver gets more than the 1 GB default heap.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")

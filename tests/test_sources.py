@@ -59,3 +59,24 @@ def test_merge_twice_changes_nothing(spark, sf_tiny):
     key = lambda r: r["sale_id"]
     assert sorted(once, key=key) == sorted(twice, key=key)
     assert len(once) == sales.select("sale_id").distinct().count()
+
+
+def test_folder_digests_against_a_manifest(spark):
+    import hashlib
+
+    from tabloom.sources.files import folder_digests, verify_manifest
+
+    folder = _tmp()
+    os.makedirs(os.path.join(folder, "cache"))
+    # made-up file contents for the test
+    payload = {"cache/a.csv": b"id,a\n1,2\n", "cache/b.csv": b"id,b\n3,4\n"}
+    for name, data in payload.items():
+        with open(os.path.join(folder, name), "wb") as fh:
+            fh.write(data)
+    manifest = spark.createDataFrame(
+        [("cache/a.csv", hashlib.sha1(payload["cache/a.csv"]).hexdigest()),
+         ("cache/b.csv", "0" * 40), ("cache/gone.csv", "1" * 40)],
+        "file_name string, sha1 string")
+    got = {r["file_name"]: r["status"] for r in
+           verify_manifest(manifest, folder_digests(spark, folder)).collect()}
+    assert got == {"cache/a.csv": "ok", "cache/b.csv": "mismatch", "cache/gone.csv": "missing"}
