@@ -1,13 +1,16 @@
 """Saving and loading networks and training checkpoints through Spark writers.
 
 Everything goes through DataFrame writes, so a model folder can live on any file system
-Spark can reach.  A folder counts as complete only when its ``_complete`` marker table
-exists; the marker is written last, so a save interrupted midway reads as absent.
+Spark can reach.  Each save goes to a new version folder below the model folder, and a
+version counts as complete only when its ``_complete`` marker table exists; the marker
+is written last, so a save interrupted midway reads as absent and is never written over.
 """
 
 from __future__ import annotations
 
 import json
+import time
+import uuid
 
 import numpy as np
 from pyspark.sql import SparkSession
@@ -75,3 +78,16 @@ def mark_complete(spark: SparkSession, path: str) -> None:
 
 def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/_complete/_SUCCESS")
+
+
+def new_version(path: str, prefix: str = "v") -> str:
+    """A fresh, sortable version folder below ``path``."""
+    return f"{path}/{prefix}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_complete(spark: SparkSession, path: str, prefix: str = "v") -> str | None:
+    """The newest complete version folder below ``path``, if any."""
+    for name in reversed(list_dirs(spark, path)):
+        if name.startswith(prefix) and is_complete(spark, f"{path}/{name}"):
+            return f"{path}/{name}"
+    return None

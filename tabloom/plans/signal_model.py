@@ -81,7 +81,9 @@ def run_signal_job(spark: SparkSession, readings: DataFrame, settings: SignalSet
         weights[int(r["ispoor"])] = float(r["weight"])
     spec = _spec(len(names), weights, settings)
 
-    # cross-validation: model f trains on folds != f and is evaluated on fold f
+    # models 0..k-1 are the cross-validation folds (model f trains on folds != f and is
+    # evaluated on fold f); model k is the final fit on the whole training part.  They
+    # are independent, so all of them train in the same epoch jobs.
     folds = shuffled_kfold(train, "reading_id", settings.folds, settings.seed)
     k = settings.folds
     per_model = F.explode(F.array(*[F.struct(F.lit(f).alias("model"), F.when(
@@ -91,27 +93,23 @@ def run_signal_job(spark: SparkSession, readings: DataFrame, settings: SignalSet
                            F.col("ispoor").cast("double").alias("y"), per_model).select(
         F.col("mr.model").cast("int").alias("model"), F.col("mr.role").alias("role"),
         "key", "x", "y")
+    fit_rows = train.select(F.lit(k).alias("model"), F.lit("train").alias("role"),
+                            F.col("reading_id").alias("key"), _vector(names),
+                            F.col("ispoor").cast("double").alias("y"))
     cfg = TrainConfig(epochs=settings.epochs, batch_size=settings.batch_size,
                       seed=settings.seed, rows_per_shard=settings.rows_per_shard)
-    cv = DataParallelTrainer(spark, spec, cfg)
-    cv_state = cv.run(cv.prepare(cv_rows))
+    trainer = DataParallelTrainer(spark, spec, cfg)
+    state = trainer.run(trainer.prepare(cv_rows.unionByName(fit_rows)))
     hist = [(h["model"], h["epoch"], h["train_loss"], h["val_loss"], h["train_acc"],
-             h["val_acc"]) for h in cv_state.history]
+             h["val_acc"]) for h in state.history if h["model"] < k]
     history = spark.createDataFrame(hist, "fold int, epoch int, train_loss double, "
                                     "val_loss double, train_acc double, val_acc double")
-
-    # final fit on the whole training part
-    fit_rows = train.select(F.lit(0).alias("model"), F.lit("train").alias("role"),
-                            F.col("reading_id").alias("key"), _vector(names),
-                            F.col("ispoor").cast("double").alias("y"))
-    final = DataParallelTrainer(spark, spec, cfg)
-    final_state = final.run(final.prepare(fit_rows))
     rollup = spark.createDataFrame(
-        [(h["epoch"], h["rollup_loss"], h["train_loss"]) for h in final_state.history],
-        "epoch int, rollup_loss double, train_loss double")
+        [(h["epoch"], h["rollup_loss"], h["train_loss"]) for h in state.history
+         if h["model"] == k], "epoch int, rollup_loss double, train_loss double")
 
     scored = score(test.select("reading_id", "ispoor", _vector(names)), spec,
-                   final_state.states[0], keep=["reading_id", "ispoor"])
+                   state.states[k], keep=["reading_id", "ispoor"])
     z0, z1 = F.col("out")[0], F.col("out")[1]
     p1 = F.lit(1.0) / (F.lit(1.0) + F.exp(z0 - z1))
     predictions = materialize(scored.select(
