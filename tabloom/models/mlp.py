@@ -170,15 +170,20 @@ def loss_and_grad_out(spec: MLPSpec, out: np.ndarray, y: np.ndarray
 
 def train_step(spec: MLPSpec, lay: Layout, state: np.ndarray, step: int, lr: float,
                x: np.ndarray, idx: np.ndarray | None, y: np.ndarray,
-               rng: np.random.Generator, views: tuple | None = None) -> float:
+               rng: np.random.Generator, views: tuple | None = None,
+               sparse_rows: bool = True) -> float:
     """One mini-batch update in place; returns the batch loss before the update.
 
     Gradients are written into one flat buffer laid out like the parameters, so
     clipping and the optimizer update run as a few whole-vector operations.  ``views``
     (from ``lay.views(state)``) may be passed to skip rebuilding them every step.
     """
-    p, _, _, buf = views if views is not None else lay.views(state)
+    p, pm, pv, buf = views if views is not None else lay.views(state)
     n = lay.n_params
+    # With decoupled (or no) weight decay, one-hot rows not hit by the batch have a zero
+    # gradient, so their moment update needs no gradient pass; the result is the same.
+    sparse = (sparse_rows and spec.sparse_width > 0 and idx is not None and idx.size > 0
+              and (spec.optimizer == "adamw" or not spec.weight_decay))
     gflat = _scratch(("grad", n), state.dtype)
     G = _param_views(lay, gflat)
     n_hidden = len(spec.hidden)
@@ -229,33 +234,78 @@ def train_step(spec: MLPSpec, lay: Layout, state: np.ndarray, step: int, lr: flo
         G[f"b{i}"][...] = g.sum(axis=0)
         if i == 0:
             gw = G["W0"]
-            if spec.sparse_width:
-                gw[spec.dense_dim:].fill(0.0)
             gw[:spec.dense_dim] = a_in.T @ g
-            if idx is not None and idx.size:
+            if sparse:
+                # gradient rows of the one-hot block: only rows hit in this batch
+                rows, inverse = np.unique(idx, return_inverse=True)
+                inverse = inverse.reshape(idx.shape)
+                g_rows = np.zeros((len(rows), g.shape[1]), dtype=gw.dtype)
                 for j in range(idx.shape[1]):
-                    np.add.at(gw, spec.dense_dim + idx[:, j], g)
+                    np.add.at(g_rows, inverse[:, j], g)
+            elif spec.sparse_width:
+                gw[spec.dense_dim:].fill(0.0)
+                if idx is not None and idx.size:
+                    for j in range(idx.shape[1]):
+                        np.add.at(gw, spec.dense_dim + idx[:, j], g)
         else:
             G[f"W{i}"][...] = a_in.T @ g
             g = g @ W.T
-    if spec.clip_norm is not None:
-        total = math.sqrt(float(np.dot(gflat, gflat)))
-        if total > spec.clip_norm:
-            gflat *= spec.clip_norm / (total + 1e-6)
     c1 = 1.0 - BETA1 ** step
     c2 = 1.0 - BETA2 ** step
     wd = spec.weight_decay
-    w, mm, vv = state[:n], state[n:2 * n], state[2 * n:3 * n]
-    if wd and spec.optimizer == "adamw":
+    if not sparse:
+        if spec.clip_norm is not None:
+            total = math.sqrt(float(np.dot(gflat, gflat)))
+            if total > spec.clip_norm:
+                gflat *= spec.clip_norm / (total + 1e-6)
+        _adam(state[:n], state[n:2 * n], state[2 * n:3 * n], gflat, lr, wd, spec.optimizer,
+              c1, c2)
+        return loss
+    # dense segments: everything except the one-hot block of W0 (rows dense_dim..)
+    h1 = p["W0"].shape[1]
+    lo, hi = spec.dense_dim * h1, spec.input_dim * h1
+    segments = [(0, lo), (hi, n)]
+    if spec.clip_norm is not None:
+        total = math.sqrt(sum(float(np.dot(gflat[a:b], gflat[a:b])) for a, b in segments)
+                          + float(np.dot(g_rows.ravel(), g_rows.ravel())))
+        if total > spec.clip_norm:
+            scale = spec.clip_norm / (total + 1e-6)
+            for a, b in segments:
+                gflat[a:b] *= scale
+            g_rows *= scale
+    for a, b in segments:
+        _adam(state[a:b], state[n + a:n + b], state[2 * n + a:2 * n + b], gflat[a:b], lr, wd,
+              spec.optimizer, c1, c2)
+    w1, m1, v1 = (t[spec.dense_dim:] for t in (p["W0"], pm["W0"], pv["W0"]))
+    if wd:
+        w1 *= (1.0 - lr * wd)
+    m1 *= BETA1
+    v1 *= BETA2
+    hit = rows
+    m1[hit] += (1 - BETA1) * g_rows
+    v1[hit] += (1 - BETA2) * (g_rows * g_rows)
+    tmp = _scratch(("adam-rows",) + w1.shape, state.dtype)
+    np.divide(v1, c2, out=tmp)
+    np.sqrt(tmp, out=tmp)
+    tmp += ADAM_EPS
+    np.divide(m1, tmp, out=tmp)
+    tmp *= lr / c1
+    w1 -= tmp
+    return loss
+
+
+def _adam(w, mm, vv, g, lr, wd, optimizer, c1, c2) -> None:
+    """Adam (weight decay added to the gradient) or AdamW (decoupled), in place."""
+    if wd and optimizer == "adamw":
         w *= (1.0 - lr * wd)
     elif wd:
-        gflat += wd * w
-    tmp = _scratch(("adam", n), state.dtype)
+        g += wd * w
+    tmp = _scratch(("adam", len(w)), w.dtype)
     # m = b1 m + (1 - b1) g;  v = b2 v + (1 - b2) g^2;  w -= lr m^ / (sqrt(v^) + eps)
-    np.multiply(gflat, 1 - BETA1, out=tmp)
+    np.multiply(g, 1 - BETA1, out=tmp)
     mm *= BETA1
     mm += tmp
-    np.multiply(gflat, gflat, out=tmp)
+    np.multiply(g, g, out=tmp)
     tmp *= 1 - BETA2
     vv *= BETA2
     vv += tmp
@@ -265,7 +315,6 @@ def train_step(spec: MLPSpec, lay: Layout, state: np.ndarray, step: int, lr: flo
     np.divide(mm, tmp, out=tmp)
     tmp *= lr / c1
     w -= tmp
-    return loss
 
 
 _VIEWS: dict = {}

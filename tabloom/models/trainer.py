@@ -266,7 +266,9 @@ class DataParallelTrainer:
             offset = F.when(F.col("model") == m, F.lit(offsets[m])).otherwise(offset)
         shard = F.pmod(seeded_hash("key", cfg.seed, "shard"), n_shards).cast("int")
         laid = rows.withColumn("shard", shard).withColumn("_group", offset + F.col("shard"))
-        laid = laid.repartitionByRange(max(total, 1), "_group").drop("_group")
+        # twice as many range partitions as groups: every group value becomes a range
+        # bound, so each shard group lands in a partition of its own
+        laid = laid.repartitionByRange(max(2 * total, 1), "_group").drop("_group")
         self.has_idx = "idx" in rows.columns
         self.n_groups = total
         return laid.checkpoint(eager=True)

@@ -85,3 +85,23 @@ def test_batchnorm_eval_uses_running_statistics():
     a = forward_eval(spec, state, x[:5])
     b = np.vstack([forward_eval(spec, state, x[i:i + 1]) for i in range(5)])
     assert np.allclose(a, b, rtol=1e-12, atol=1e-12)
+
+
+def test_one_hot_rows_update_like_the_dense_rule():
+    """Updating only the hit one-hot rows' moments gives the dense AdamW result."""
+    spec = MLPSpec(dense_dim=3, sparse_width=6, hidden=[5], out_dim=1, batchnorm=[True],
+                   loss="huber", optimizer="adamw", lr=0.01, weight_decay=0.01,
+                   clip_norm=0.5)
+    lay = Layout(spec)
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(8, 3)).astype(np.float32)
+    idx = rng.integers(0, 4, size=(8, 2))          # rows 4 and 5 are never hit
+    y = rng.normal(size=8)
+    a = init_state(spec, 5)
+    b = a.copy()
+    for step in range(1, 6):
+        train_step(spec, lay, a, step, 0.01, x, idx, y, np.random.default_rng(step))
+        train_step(spec, lay, b, step, 0.01, x, idx, y, np.random.default_rng(step),
+                   sparse_rows=False)
+    assert np.allclose(a, b, rtol=1e-5, atol=1e-7)
+    assert not np.array_equal(a, init_state(spec, 5))
