@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.hashing import seeded_hash
+from ..session import checkpoint_frame
 from .mlp import Layout, MLPSpec, forward_eval, init_state, loss_and_grad_out, train_step
 
 # per side: n, sum w, sum w*loss, sum loss, correct, sum squared log error
@@ -271,7 +272,7 @@ class DataParallelTrainer:
         laid = laid.repartitionByRange(max(2 * total, 1), "_group").drop("_group")
         self.has_idx = "idx" in rows.columns
         self.n_groups = total
-        return laid.checkpoint(eager=True)
+        return checkpoint_frame(laid)
 
     # --------------------------------------------------------------------- running
     def initial(self) -> TrainState:

@@ -6,21 +6,14 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from ..session import checkpoint_frame
+
 log = logging.getLogger("tabloom")
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage by writing ``df`` to the session's reliable checkpoint folder.
-
-    The folder is the one the session names in ``spark.checkpoint.dir``.
-    """
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        configured = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if not configured:
-            raise RuntimeError("spark.checkpoint.dir is not set; a shared folder is needed")
-        sc.setCheckpointDir(configured)
-    return df.checkpoint(eager=True)
+    """Cut lineage by writing ``df`` to the session's reliable checkpoint folder."""
+    return checkpoint_frame(df)
 
 
 def report(name: str, df: DataFrame, max_rows: int = 50) -> list:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
@@ -71,3 +71,15 @@ def stable_path(spark: SparkSession, name: str) -> str:
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set")
     return os.path.join(base.rstrip("/"), "tabloom-state", name)
+
+
+def checkpoint_frame(df: DataFrame) -> DataFrame:
+    """Cut lineage by writing ``df`` to the reliable folder named by the session's
+    ``spark.checkpoint.dir`` (never a machine-local folder of this process)."""
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        configured = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError("spark.checkpoint.dir is not set; a shared folder is needed")
+        sc.setCheckpointDir(configured)
+    return df.checkpoint(eager=True)
