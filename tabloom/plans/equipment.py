@@ -228,11 +228,14 @@ def ingest_sales(sales: DataFrame, attr_ranges: DataFrame, valid_path: str,
     ``combo_key`` and the two codes, so feature jobs read it without touching the raw
     crawl again.  Both writes overwrite, so a rerun adds nothing.
     """
-    checked = materialize(validate_sales(sales, Encoders(attr_ranges)))
+    # both outputs come from one validation pass; a lost cached block is recomputed
+    # from the durable input
+    checked = validate_sales(sales, Encoders(attr_ranges)).persist()
     valid = checked.filter(F.size("reasons") == 0).drop("reasons")
     quarantine = checked.filter(F.size("reasons") > 0).select(*STORED_COLUMNS, "reasons")
     valid.write.mode("overwrite").parquet(valid_path)
     quarantine.write.mode("overwrite").parquet(quarantine_path)
+    checked.unpersist()
     spark = sales.sparkSession
     return spark.read.parquet(valid_path)
 
