@@ -319,50 +319,57 @@ class DataParallelTrainer:
         ``ts.history`` gets one dict per (model, epoch): rollup training loss (train
         mode, before each step) and inference-mode metrics of both sides after the
         epoch, plus the learning rate used and the epoch's wall time.
+
+        The evaluation of epoch ``e`` normally rides in the training job of epoch
+        ``e + 1`` (it evaluates the broadcast state before stepping).  With a plateau
+        schedule that is exact as long as the rate cannot change at the end of epoch
+        ``e``, i.e. while fewer than ``patience`` epochs are bad; otherwise a separate
+        evaluation job settles the rate before epoch ``e + 1`` trains.
         """
         cfg = self.config
         ts = ts or self.initial()
         schedule = None
         if cfg.schedule is not None:
             schedule = PlateauSchedule(**(ts.schedule or cfg.schedule.to_dict()))
-        fused = schedule is None
         pending: dict | None = None
         last = cfg.epochs if until is None else min(until, cfg.epochs)
         for epoch in range(ts.epoch + 1, last + 1):
+            if (pending is not None and schedule is not None
+                    and schedule.bad_epochs >= schedule.patience):
+                _, ev = self._job(prepared, ts, epoch - 1, do_train=False)
+                self._close(pending, ev, ts, schedule, on_epoch)
+                pending = None
             t0 = time.time()
-            states, stats = self._job(prepared, ts, epoch, do_train=True, evaluate=fused)
-            if fused and pending is not None:
-                self._finish(pending, stats)
-                ts.history.extend(pending["rows"])
+            states, stats = self._job(prepared, ts, epoch, do_train=True,
+                                      evaluate=pending is not None)
+            if pending is not None:
+                self._close(pending, stats, ts, schedule, on_epoch)
             rows = [{"model": m, "epoch": epoch, "lr": ts.lr,
-                     "rollup_loss": _metrics(self.spec, stats[m])["rollup_loss"]}
-                    for m in self.models]
-            ts.states.update(states)
-            ts.steps.update({m: int(stats[m][-1]) for m in self.models})
-            pending = {"rows": rows, "t0": t0}
-            if not fused:
-                _, ev = self._job(prepared, ts, epoch, do_train=False)
-                self._finish(pending, ev)
-                ts.history.extend(rows)
-                pending = None
-                val = [r["val_loss"] for r in rows if r["val_loss"] is not None]
-                if val:
-                    ts.lr = schedule.step(sum(val) / len(val), ts.lr)
-                ts.schedule = schedule.to_dict()
-            else:
-                for r in rows:
-                    r["seconds"] = time.time() - t0
+                     "rollup_loss": _metrics(self.spec, stats[m])["rollup_loss"],
+                     "seconds": time.time() - t0} for m in self.models]
+            ts.states = {**ts.states, **states}
+            ts.steps = {**ts.steps, **{m: int(stats[m][-1]) for m in self.models}}
             ts.epoch = epoch
-            if on_epoch is not None and not fused:
-                on_epoch(ts)
-        if fused and pending is not None:
+            pending = {"rows": rows, "epoch": epoch, "states": ts.states, "steps": ts.steps}
+        if pending is not None:
             _, ev = self._job(prepared, ts, ts.epoch, do_train=False)
-            self._finish(pending, ev)
-            ts.history.extend(pending["rows"])
-            if on_epoch is not None:
-                on_epoch(ts)
+            self._close(pending, ev, ts, schedule, on_epoch)
         return ts
 
+    def _close(self, pending: dict, stats: dict, ts: TrainState,
+               schedule: PlateauSchedule | None, on_epoch) -> None:
+        """Record the metrics of a trained epoch, step the schedule, checkpoint it."""
+        self._finish(pending, stats)
+        ts.history.extend(pending["rows"])
+        if schedule is not None:
+            val = [r["val_loss"] for r in pending["rows"] if r["val_loss"] is not None]
+            if val:
+                ts.lr = schedule.step(sum(val) / len(val), ts.lr)
+            ts.schedule = schedule.to_dict()
+        if on_epoch is not None:
+            on_epoch(TrainState(pending["epoch"], pending["states"], pending["steps"], ts.lr,
+                                ts.schedule, list(ts.history)))
+
     def _finish(self, pending: dict, stats: dict) -> None:
         for r in pending["rows"]:
             met = _metrics(self.spec, stats[r["model"]])
@@ -371,7 +378,6 @@ class DataParallelTrainer:
                       "train_log_rmse": met["train"]["log_rmse"],
                       "val_log_rmse": met["val"]["log_rmse"],
                       "n_train": met["train"]["n"], "n_val": met["val"]["n"]})
-            r.setdefault("seconds", time.time() - pending["t0"])
 
 
 # ------------------------------------------------------------------------ scoring
