@@ -15,8 +15,6 @@ ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
 
-from tabloom.session import build_session, ensure_checkpoint_dir  # noqa: E402
-
 TABLES = ["signal_readings", "equip_sales", "price_requests", "attr_ranges", "house_sales",
           "house_listings", "cache_files", "file_manifest"]
 
@@ -30,6 +28,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    from tabloom.session import build_session, ensure_checkpoint_dir
+
     session = build_session("local[4]", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
     ensure_checkpoint_dir(session, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
