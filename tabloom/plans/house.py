@@ -427,3 +427,23 @@ SELECT CAST(i AS INTEGER) AS fold, count(*) FILTER (WHERE NOT is_val) AS n_train
        sqrt(avg(sl) FILTER (WHERE is_val)) AS val_log_rmse,
        avg(se) FILTER (WHERE is_val) AS val_mse
 FROM sq GROUP BY i ORDER BY fold"""
+
+
+def level_counts(clean: DataFrame) -> DataFrame:
+    """Houses per categorical column and level (missing as a null level), most frequent
+    first within each column; shows rare levels and near-constant columns."""
+    strings = _string_columns(clean)
+    pairs = ", ".join(f"'{c}', `{c}`" for c in strings)
+    values = clean.selectExpr(f"stack({len(strings)}, {pairs}) AS (column_name, level)")
+    return (values.groupBy("column_name", "level").agg(F.count(F.lit(1)).alias("n_houses"))
+            .orderBy("column_name", F.desc("n_houses"), F.asc_nulls_first("level")))
+
+
+def house_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return level_counts(load_clean(spark, data_dir))
+
+
+LEVEL_COUNTS_SQL = f"""WITH {_CLEAN_CTE}, vals AS (""" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {c} AS level FROM clean" for c in _STRING_COLUMNS) + """)
+SELECT column_name, level, count(*) AS n_houses FROM vals GROUP BY ALL
+ORDER BY column_name, n_houses DESC, level NULLS FIRST"""

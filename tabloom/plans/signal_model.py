@@ -160,3 +160,19 @@ def signal_prediction_series(spark: SparkSession, data_dir: str) -> DataFrame:
     ranked = hash_rank(pred, "reading_id", (S.SEED, "series"), rank_col="sample_index")
     return ranked.select(F.col("sample_index").cast("long"), "reading_id",
                          F.col("ispoor").alias("label"), F.col("predicted").alias("prediction"))
+
+
+def signal_rule_vs_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The threshold rule and the classifier scored on the same held-out readings.
+
+    One row per method ('rule', 'model'): n, accuracy, precision, recall, F1 for the
+    poor class, so the learned model can be judged against the simple rule.
+    """
+    pred = signal_run(spark, data_dir).predictions
+    refined = S.refine(read_table(spark, data_dir, "signal_readings"))
+    rows = pred.join(refined.select("reading_id", *S.MEASUREMENTS), "reading_id").withColumn(
+        "rule", S.rule_prediction())
+    model = binary_metrics(rows, "ispoor", "predicted").withColumn("method", F.lit("model"))
+    rule = binary_metrics(rows, "ispoor", "rule").withColumn("method", F.lit("rule"))
+    cols = ["method", "n", "accuracy", "precision", "recall", "f1"]
+    return rule.select(*cols).unionByName(model.select(*cols))

@@ -18,6 +18,7 @@ CASES = [
     ("house_feature_table", H.FEATURE_TABLE_SQL, False),
     ("house_contiguous_folds", H.CONTIGUOUS_FOLDS_SQL, False),
     ("house_fold_baselines", H.FOLD_BASELINES_SQL, True),
+    ("house_level_counts", H.LEVEL_COUNTS_SQL, True),
 ]
 
 

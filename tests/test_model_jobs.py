@@ -31,6 +31,9 @@ def test_signal_job(spark, sf_small):
     assert m["n"] == len(pred) and math.isclose(m["accuracy"], accuracy)
     series = SM.signal_prediction_series(spark, sf_small).toPandas()
     assert sorted(series.sample_index) == list(range(len(pred)))
+    both = {r["method"]: r for r in SM.signal_rule_vs_model(spark, sf_small).collect()}
+    assert math.isclose(both["model"]["accuracy"], accuracy)
+    assert both["rule"]["n"] == both["model"]["n"] == len(pred)
 
 
 def test_house_job_beats_the_mean_price(spark, sf_tiny):
