@@ -105,3 +105,20 @@ def test_one_hot_rows_update_like_the_dense_rule():
                    sparse_rows=False)
     assert np.allclose(a, b, rtol=1e-5, atol=1e-7)
     assert not np.array_equal(a, init_state(spec, 5))
+
+
+def test_plateau_rule_by_hand():
+    from tabloom.models.trainer import PlateauSchedule
+
+    sched = PlateauSchedule(factor=0.1, patience=2, threshold=1e-4)
+    lr = 1e-3
+    rates = []
+    for loss in [1.0, 0.9, 0.89995, 0.9, 0.95, 0.5, 0.6, 0.6, 0.6]:
+        lr = sched.step(loss, lr)
+        rates.append(lr)
+    # 0.89995 is not a relative drop above 1e-4 of 0.9, so epochs 3-5 are bad; the rate
+    # falls after the third bad epoch (more than patience), then the count restarts
+    assert rates[:4] == [1e-3] * 4
+    assert rates[4] == pytest.approx(1e-4)
+    assert rates[5:8] == [pytest.approx(1e-4)] * 3
+    assert rates[8] == pytest.approx(1e-5)
