@@ -14,9 +14,9 @@ laid out one shard group per partition.  Each epoch:
 
 With one shard this is the plain sequential mini-batch algorithm; with several it is
 model averaging.  Several independent models (cross-validation folds) train in the same
-jobs, each on its own shard groups.  When a learning-rate schedule needs the validation
-loss before the next epoch, a separate evaluation job runs after each epoch; otherwise
-the evaluation of epoch ``e`` rides in the job of epoch ``e + 1``.
+jobs, each on its own shard groups.  The evaluation of epoch ``e`` rides in the job of
+epoch ``e + 1``; only when a plateau schedule could change the rate at the end of epoch
+``e`` does a separate evaluation job run first.
 """
 
 from __future__ import annotations
