@@ -1,14 +1,16 @@
 """Toxicity scores from a weighted lexicon that is learned from labelled texts.
 
 Texts are folded first: look-alike letters of other scripts, digits and signs written for
-letters become the letters they stand for.  An Aho-Corasick automaton finds all terms and
-exception phrases in one pass; a term inside an exception phrase doesn't count.  The sum of
-the terms' weights is divided by the logarithm of the text's length and turned into a
-probability.
+letters become the letters they stand for.  Terms are beginnings of words, so that inflected
+forms count.  An Aho-Corasick automaton finds all terms and exception phrases in one pass; a
+term inside an exception phrase doesn't count.  The weights of the terms found are summed,
+divided by the text's length and turned into a probability.
 """
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,9 +22,13 @@ from pyspark.sql import functions as F
 
 from .tables import held_out, saved, table
 
-MAX_LABELLED = 20_000
-MAX_TERMS = 1_000
-CANDIDATES = 3_000
+MAX_LABELLED = 10_000
+CANDIDATES = 500
+TERM_LETTERS = range(3, 9)
+SPARSITY = 3e-4
+
+# phrases in which a word often used as an insult is none
+EXCEPTIONS = ("clown fish", "pathetic fallacy", "trash bag", "trash bin", "trash can")
 
 # Latin letters, each with the Cyrillic and Greek letters, digits and signs written for it;
 # i, l, 1, | and ! look alike, so all of them count as i
@@ -34,6 +40,7 @@ LOOKALIKES = {
 
 
 def folded(text: Column) -> Column:
+    """Lower case, with look-alikes as the letters they stand for."""
     written = "".join(LOOKALIKES.values())
     meant = "".join(letter * len(signs) for letter, signs in LOOKALIKES.items())
     return F.translate(F.lower(text), written, meant)
@@ -50,152 +57,149 @@ def bounded_labels(labels: DataFrame, id_col: str, label_col: str,
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Weights of folded terms, folded exception phrases, and the score's slope and offset."""
+    """Weights of folded terms, folded exception phrases, and the score without any term."""
 
     terms: dict[str, float]
     exceptions: tuple[str, ...] = ()
-    slope: float = 1.0
     offset: float = 0.0
 
-    def automaton(self) -> ahocorasick.Automaton | None:
+    def automaton(self) -> ahocorasick.Automaton:
         found = ahocorasick.Automaton()
-        for term, weight in self.terms.items():
-            found.add_word(term, (len(term), weight))
+        for number, term in enumerate(self.terms):
+            found.add_word(term, (len(term), number))
         for phrase in self.exceptions:
             found.add_word(phrase, (len(phrase), None))
-        if not len(found):
-            return None
         found.make_automaton()
         return found
 
 
-def matches(automaton: ahocorasick.Automaton | None, text: str) -> Iterator[tuple[int, int, object]]:
-    """``(start, end, weight)`` of the terms and phrases that stand as whole words."""
-    for last, (length, weight) in automaton.iter(text) if automaton else ():
-        start, end = last - length + 1, last + 1
-        if (start == 0 or not text[start - 1].isalpha()) and not text[end:end + 1].isalpha():
-            yield start, end, weight
+def count_terms(automaton: ahocorasick.Automaton, text: str) -> Counter:
+    """How often each term begins a word outside the exception phrases."""
+    counts, places, safe = Counter(), [], []
+    for last, (length, number) in automaton.iter(text) if len(automaton) else ():
+        start = last - length + 1
+        if start and text[start - 1].isalpha():
+            continue
+        if number is None:
+            safe.append((start, last))
+            continue
+        counts[number] += 1
+        places.append((start, last, number))
+    if safe:
+        counts = Counter(number for start, last, number in places
+                         if not any(a <= start and last <= b for a, b in safe))
+    return counts
 
 
-def strength(automaton: ahocorasick.Automaton | None, text: str) -> float:
-    """Weight of the terms in a folded text, relative to its length."""
-    found = list(matches(automaton, text))
-    safe = [(a, b) for a, b, weight in found if weight is None]
-    total = sum(weight for start, end, weight in found if weight is not None
-                and not any(a <= start and end <= b for a, b in safe))
-    return total / np.log2(2 + len(text) / 6)
+def _per_length(text: str) -> float:
+    """What one occurrence counts: less in a longer text."""
+    return 1000 / (len(text) + 200)
 
 
-def _per_text(shared, of):
+def _densities(lexicon: Lexicon):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        value = shared.value
-        automaton = value.automaton()
+        automaton = lexicon.automaton()
         for batch in batches:
-            texts = batch.column("_text").to_pylist()
-            kept = [c for c in batch.schema.names if c != "_text"]
+            found = [count_terms(automaton, t) for t in batch.column(1).to_pylist()]
+            share = [_per_length(t) for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in kept), of(value, automaton, texts)], [*kept, "_out"])
+                [batch.column(0), pa.array([list(c) for c in found], pa.list_(pa.int32())),
+                 pa.array([[n * x for n in c.values()] for c, x in zip(found, share)],
+                          pa.list_(pa.float64()))], ["label", "terms", "densities"])
     return run
 
 
-def _apply(texts: DataFrame, value: Lexicon, of, kind: str) -> DataFrame:
-    schema = texts.drop("_text").withColumn("_out", F.lit(None).cast(kind)).schema
-    return texts.mapInArrow(_per_text(texts.sparkSession.sparkContext.broadcast(value), of), schema)
-
-
-def _terms_of(value: Lexicon, automaton, texts: list) -> pa.Array:
-    return pa.array([sorted({int(w) for _, _, w in matches(automaton, t or "")}) for t in texts],
-                    pa.list_(pa.int32()))
-
-
-def _strengths(value: Lexicon, automaton, texts: list) -> pa.Array:
-    return pa.array([strength(automaton, t or "") for t in texts], pa.float64())
-
-
-def _scores(value: Lexicon, automaton, texts: list) -> pa.Array:
-    raw = np.array([strength(automaton, t or "") for t in texts])
-    return pa.array(1 / (1 + np.exp(-np.clip(value.slope * raw + value.offset, -500, 500))),
-                    pa.float64())
-
-
-def _choose(found: list[tuple[int, list[int]]], n: int) -> dict[int, float]:
-    """Terms that explain toxic texts, and their log odds.
-
-    The best term is taken first.  Toxic texts that have it then say nothing for others, so
-    words that merely stand beside a toxic one find no support.
-    """
-    label = np.array([x for x, _ in found])
-    has = np.zeros((len(found), n), bool)
-    for row, (_, terms) in zip(has, found):
-        row[terms] = True
-    toxic, clean = has[label == 1], has[label == 0]
-    odds = np.log((toxic.sum(0) + 0.5) / (len(toxic) + 1) * (len(clean) + 1) / (clean.sum(0) + 0.5))
-    left, chosen = np.ones(len(toxic), bool), {}
-    while len(chosen) < MAX_TERMS:
-        support = toxic[left].sum(0)
-        support[list(chosen)] = 0
-        gain = np.where(odds > 1, support * odds, 0)
-        best = int(gain.argmax()) if n else 0
-        if not n or support[best] < 2 or gain[best] <= 0:
-            return chosen
-        chosen[best] = float(odds[best])
-        left &= ~toxic[:, best]
-    return chosen
-
-
-def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and offset by Newton's method, with a small penalty on the slope."""
-    inputs, beta = np.column_stack([x, np.ones(len(x))]), np.zeros(2)
-    for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(inputs @ beta, -30, 30)))
-        gradient = inputs.T @ (y - p) - [1e-2 * beta[0], 0]
-        curve = (inputs * (p * (1 - p))[:, None]).T @ inputs + np.diag([1e-2, 1e-6])
-        step = np.linalg.solve(curve, gradient)
-        beta = beta + np.clip(step, -5, 5)
-        if np.abs(step).max() < 1e-6:
-            break
-    return float(beta[0]), float(beta[1])
+def _beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sums over texts, by label, of each word beginning's density and its square."""
+    for batch in batches:
+        sums: dict[tuple[int, str], list[float]] = {}
+        for label, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            share, counts = _per_length(text), Counter(re.findall(r"[^\W\d_]+", text))
+            begin = Counter()
+            for word, n in counts.items():
+                for k in TERM_LETTERS:
+                    if k <= len(word):
+                        begin[word[:k]] += n
+            for term, n in begin.items():
+                row = sums.setdefault((label, term), [0, 0.0, 0.0])
+                row[0] += 1
+                row[1] += n * share
+                row[2] += (n * share) ** 2
+        columns = list(zip(*((*key, *row) for key, row in sums.items()))) or [()] * 5
+        kinds = (pa.int32(), pa.string(), pa.int64(), pa.float64(), pa.float64())
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
+                                         ["label", "term", "n", "total", "squares"])
+
+
+def _weigh(inputs: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, float]:
+    """Logistic regression with weights of 0 or more, most of them 0 (proximal gradient)."""
+    scale = np.maximum(np.sqrt((inputs ** 2).mean(0)), 1e-9)
+    x = inputs / scale
+    step = 4 / (np.linalg.norm(x, 2) ** 2 / len(x) + 1)
+    weight = ahead = np.zeros(x.shape[1])
+    offset = ahead_offset = float(np.log(label.mean() / (1 - label.mean())))
+    for i in range(400):
+        wrong = 1 / (1 + np.exp(-np.clip(x @ ahead + ahead_offset, -30, 30))) - label
+        new = np.maximum(ahead - step * (x.T @ wrong / len(x) + SPARSITY), 0)
+        new_offset = ahead_offset - step * wrong.mean()
+        ahead = new + i / (i + 3) * (new - weight)
+        ahead_offset = new_offset + i / (i + 3) * (new_offset - offset)
+        weight, offset = new, new_offset
+    return weight / scale, offset
 
 
 def fit_lexicon(docs: DataFrame, labels: DataFrame, label_col: str = "toxic",
                 id_col: str = "doc_id", text_col: str = "text",
-                exceptions: tuple[str, ...] = ()) -> Lexicon:
+                exceptions: tuple[str, ...] = EXCEPTIONS) -> Lexicon:
     """Learn terms and weights from about ``MAX_LABELLED`` labelled texts.
 
-    ``exceptions`` are folded phrases in which terms don't count; to these come the pairs of
-    words that hold a term and stand in several clean texts but in no toxic one.  Without
-    labelled texts of both kinds the lexicon is empty and every score is 0.
+    Candidates are the word beginnings whose density differs most between toxic and clean
+    texts.  Without labelled texts of both kinds the lexicon is empty and every score is 0.
     """
     chosen = bounded_labels(labels, id_col, label_col)
-    texts = saved(docs.select(F.col(id_col).alias("doc_id"), folded(F.col(text_col)).alias("_text"))
-                  .where("_text IS NOT NULL").join(F.broadcast(chosen), "doc_id"), "labelled-texts")
-    words = F.array_remove(F.split("_text", r"[^\p{L}]+"), "")
-
-    def counted(values: Column) -> DataFrame:
-        return (texts.select("label", F.explode(F.array_distinct(values)).alias("term"))
-                .groupBy("term").agg(F.sum("label").alias("toxic"), F.count(F.lit(1)).alias("n")))
-
+    texts = saved(docs.select(F.col(id_col).alias("doc_id"), folded(F.col(text_col)).alias("text"))
+                  .where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id")
+                  .select("label", "text"), "labelled-texts")
     n_toxic, n = texts.agg(F.coalesce(F.sum("label"), F.lit(0)), F.count(F.lit(1))).first()
     if not 0 < n_toxic < n:
         return Lexicon({}, offset=-30.0)
-    odds = F.log((F.col("toxic") + 0.5) / (F.col("n") - F.col("toxic") + 0.5)
-                 * (n - n_toxic + 1) / (n_toxic + 1))
-    rows = (counted(words).where("toxic >= 2").orderBy(F.desc(F.col("toxic") * odds), "term")
+
+    def mean(column: str, label: int) -> Column:
+        rows = n_toxic if label else n - n_toxic
+        return F.sum(F.when(F.col("label") == label, F.col(column)).otherwise(0)) / rows
+
+    spread = F.sqrt(mean("squares", 1) / n_toxic + mean("squares", 0) / (n - n_toxic))
+    rows = (texts.mapInArrow(_beginnings, "label int, term string, n long, total double, "
+                             "squares double")
+            .groupBy("term").agg(F.sum(F.col("n") * F.col("label")).alias("toxic"),
+                                 ((mean("total", 1) - mean("total", 0)) / spread).alias("apart"))
+            .where("toxic >= 3 AND apart > 0").orderBy(F.desc("apart"), "term")
             .limit(CANDIDATES).collect())
     names = [r["term"] for r in rows]
-    index = Lexicon({x: float(i) for i, x in enumerate(names)})
-    found = _apply(texts.drop("doc_id"), index, _terms_of, "array<int>").collect()
-    weights = {names[i]: w for i, w in _choose([(r["label"], r["_out"]) for r in found],
-                                               len(names)).items()}
-    pairs = F.transform(F.arrays_zip(words, F.slice(words, 2, 1 << 30)),
-                        lambda x: F.concat_ws(" ", x["0"], x["1"]))
-    near = F.filter(pairs, lambda x: F.arrays_overlap(
-        F.split(x, " "), F.array(*[F.lit(w) for w in weights] or [F.lit("")])))
-    phrases = counted(near).where("toxic = 0 AND n >= 3").orderBy(F.desc("n"), "term").limit(MAX_TERMS)
-    safe = (*exceptions, *(r["term"] for r in phrases.collect() if " " in r["term"]))
-    rows = _apply(texts.drop("doc_id"), Lexicon(weights, safe), _strengths, "double").toPandas()
-    slope, offset = _logistic(rows["_out"].to_numpy(), rows["label"].to_numpy())
-    return Lexicon(weights, safe, slope, offset)
+    written = str.maketrans({sign: letter for letter, signs in LOOKALIKES.items() for sign in signs})
+    safe = tuple(x.lower().translate(written) for x in exceptions)
+    found = texts.mapInArrow(_densities(Lexicon(dict.fromkeys(names, 1.0), safe)),
+                             "label int, terms array<int>, densities array<double>").collect()
+    inputs = np.zeros((len(found), len(names)))
+    for row, text in zip(inputs, found):
+        row[text["terms"]] = text["densities"]
+    weights, offset = _weigh(inputs, np.array([r["label"] for r in found], float))
+    return Lexicon({x: float(w) for x, w in zip(names, weights) if w > 0}, safe, offset)
+
+
+def _score(shared):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lexicon = shared.value
+        automaton, weights = lexicon.automaton(), list(lexicon.terms.values())
+        for batch in batches:
+            texts = [t or "" for t in batch.column("_text").to_pylist()]
+            total = np.array([_per_length(t) * sum(
+                weights[k] * n for k, n in count_terms(automaton, t).items()) for t in texts])
+            score = 1 / (1 + np.exp(-np.clip(total + lexicon.offset, -500, 500)))
+            kept = [c for c in batch.schema.names if c != "_text"]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(score)],
+                                             [*kept, "score"])
+    return run
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon, keep: list[str],
@@ -204,8 +208,9 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon, keep: list[str],
 
     Whole texts are scored; a null or empty text scores like one without any term.
     """
-    return _apply(docs.select(*keep, folded(F.col(text_col)).alias("_text")), lexicon, _scores,
-                  "double").withColumnRenamed("_out", "score")
+    rows = docs.select(*keep, folded(F.col(text_col)).alias("_text"))
+    schema = rows.drop("_text").withColumn("score", F.lit(0.0)).schema
+    return rows.mapInArrow(_score(docs.sparkSession.sparkContext.broadcast(lexicon)), schema)
 
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
