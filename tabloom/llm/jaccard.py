@@ -108,6 +108,8 @@ def _describe(words: int, percent: int):
 
 def linked_in_tile(ids: list, sets: list[np.ndarray], percent: int) -> list[tuple]:
     """Links (id, id) that connect whatever is similar within the tile."""
+    if len(ids) < 2:
+        return []
     order = np.argsort([len(s) for s in sets], kind="stable")
     ids, sets = [ids[i] for i in order], [sets[i] for i in order]
     sizes = np.array([len(s) for s in sets])
@@ -137,21 +139,22 @@ def linked_in_tile(ids: list, sets: list[np.ndarray], percent: int) -> list[tupl
 
 
 def _compare(words: int, percent: int):
-    def links(ids, sets):
-        found = linked_in_tile(ids, sets, percent) if len(ids) > 1 else []
+    def links(found: list[tuple]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
             [pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile, ids, sets = None, [], []
+        tile, ids, sets, found = None, [], [], []
         for batch in batches:  # the rows of a tile stand together
             for key, doc, text in zip(*(batch.column(k) for k in range(3))):
                 if key.as_py() != tile:
-                    yield links(ids, sets)
+                    found += linked_in_tile(ids, sets, percent)
                     tile, ids, sets = key.as_py(), [], []
                 ids.append(doc.as_py())
                 sets.append(shingle_set(text.as_py(), words))
-        yield links(ids, sets)
+            yield links(found)
+            found = []
+        yield links(linked_in_tile(ids, sets, percent))
     return run
 
 

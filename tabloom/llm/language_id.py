@@ -19,12 +19,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import held_out, table
+from .tables import held_out, saved, table
 
 ORDER = 3
 MAX_STRINGS = 1_000_000
 _SLOT_BITS = 22
 _STEP = 1 << 20
+_GROUP_BYTES = 2 << 20
 _FOLD = np.arange(256, dtype=np.uint32)
 _FOLD[ord("A"):ord("Z") + 1] += 32
 _HAS_LETTER = re.compile(r"[^\W\d_]")
@@ -48,6 +49,19 @@ def byte_strings(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return out, starts
 
 
+def _groups(texts: list[bytes]) -> Iterator[list[bytes]]:
+    """The texts in runs of a few MB, which bounds the memory for the arrays above."""
+    group, size = [], 0
+    for text in texts:
+        group.append(text)
+        size += len(text)
+        if size >= _GROUP_BYTES:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
+
+
 class ContextTrees:
     """Code lengths in bits for each language, from counts of four-byte strings."""
 
@@ -106,6 +120,9 @@ class ContextTrees:
 
     def code_lengths(self, texts: list[bytes]) -> np.ndarray:
         """Bits that each language needs for each text."""
+        return np.concatenate([self._code_lengths(group) for group in _groups(texts)])
+
+    def _code_lengths(self, texts: list[bytes]) -> np.ndarray:
         strings, starts = byte_strings(texts)
         out = np.zeros((len(texts), len(self.languages)))
         for low in range(0, len(strings), _STEP):
@@ -136,10 +153,11 @@ def _count(languages: list[str]):
             for text, lang in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 by_language.setdefault(index[lang], []).append(text)
             for lang, texts in by_language.items():
-                parts = held.setdefault(lang, [])
-                parts.append(np.unique(byte_strings(texts)[0], return_counts=True))
-                if len(parts) > 8:
-                    held[lang] = [merged(parts)]
+                for group in _groups(texts):
+                    parts = held.setdefault(lang, [])
+                    parts.append(np.unique(byte_strings(group)[0], return_counts=True))
+                    if len(parts) > 8:
+                        held[lang] = [merged(parts)]
         for lang, parts in held.items():
             keys, counts = merged(parts)
             yield pa.RecordBatch.from_arrays(
@@ -152,8 +170,8 @@ def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
                   max_strings: int = MAX_STRINGS) -> ContextTrees | None:
     """Learn the trees from every row with a text and a language; None if there is none.
 
-    Counts cover all rows.  The trees keep the ``max_strings`` commonest four-byte strings
-    over all languages, which bounds what the driver and each task hold.
+    Counts cover all rows.  The trees keep about the ``max_strings`` commonest four-byte
+    strings over all languages, which bounds what the driver and each task hold.
     """
     known = docs.select(F.col(text_col).cast("binary").alias("text"),
                         F.col(lang_col).cast("string").alias("lang")
@@ -161,9 +179,13 @@ def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     languages = sorted(r[0] for r in known.select("lang").distinct().collect())
     if not languages:
         return None
-    counts = (known.mapInArrow(_count(languages), "language int, string long, n long")
-              .groupBy("language", "string").agg(F.sum("n").alias("n"))
-              .orderBy(F.desc("n"), "string", "language").limit(max_strings).toPandas())
+    counts = saved(known.mapInArrow(_count(languages), "language int, string long, n long")
+                   .groupBy("language", "string").agg(F.sum("n").alias("n")), "string-counts")
+    rows = counts.count()
+    if rows > max_strings:
+        rare = counts.approxQuantile("n", [1 - max_strings / rows], 0.001)[0]
+        counts = counts.where(F.col("n") > rare)
+    counts = counts.orderBy("string", "language").toPandas()
     return ContextTrees(languages, counts["string"].to_numpy(np.uint32),
                         counts["language"].to_numpy(np.int64), counts["n"].to_numpy(np.float64))
 

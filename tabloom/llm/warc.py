@@ -23,6 +23,7 @@ SEGMENT_BYTES = 16_384
 CHUNK_BYTES = 4_096
 ARCHIVE_BYTES = 32 << 20
 REVISIT_BYTES = 1_000
+_BATCH_BYTES = 4 << 20
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -88,13 +89,22 @@ def page_records(key: int, url: str | None, payload: bytes, digest: str, first:
             "WARC-Segment-Total-Length": len(block) if number == len(pieces) else None}, piece)
 
 
+def _text_batch(records: list[bytes]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(records, pa.binary()).cast(pa.string())], ["value"])
+
+
 def _write(date: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in zip(*(c for c in batch.columns)):
-                records = list(page_records(*(x.as_py() for x in row), date))
-                yield pa.RecordBatch.from_arrays([pa.array(records, pa.binary()).cast(pa.string())],
-                                                 ["value"])
+            records, size = [], 0
+            for row in zip(*batch.columns):
+                for record in page_records(*(x.as_py() for x in row), date):
+                    records.append(record)
+                    size += len(record)
+                if size >= _BATCH_BYTES:
+                    yield _text_batch(records)
+                    records, size = [], 0
+            yield _text_batch(records)
     return run
 
 
