@@ -3,8 +3,9 @@
 1. **Signatures.**  A document's shingle hashes are cut into parts by value.  Documents of
    a size level that reach the threshold differ in at most ``H`` shingles, and there are
    more than ``H`` parts, so at least one part is equal in both.  The hash of a part is
-   therefore a key on which every similar pair meets, while unrelated texts hardly ever
-   do, whatever single words, lines or passages they share.
+   therefore a key on which every similar pair meets.  Parts of widespread shingles only
+   are passed over, so that unrelated texts with a line or passage in common hardly ever
+   meet.  Which shingles are widespread is estimated; it affects the work, not the result.
 2. **Candidate groups** are the connected components over equal keys.
 3. **Tiles.**  A group is cut into size bands and each band into blocks of bounded size;
    only blocks of the same or adjacent bands meet in a tile, since sets whose sizes differ
@@ -35,6 +36,11 @@ from .word_hash import mix, shingle_set
 
 BLOCK_ROWS = 256
 LEVEL_RATIO = 1.4
+SAMPLE_ROWS = 50_000
+WIDESPREAD_ROWS = 4
+MAX_WIDESPREAD = 1_000_000
+_RARE_SEEDS = 3
+_PAIR_SIZE = 20
 
 
 class SizeLevels:
@@ -51,9 +57,11 @@ class SizeLevels:
             top = max(below + 1, int(below * LEVEL_RATIO))
             differ = 2 * top * (100 - percent) // (100 + percent)
             parts = differ + 1
-            if differ:  # spare parts, since some are empty by chance
+            if differ:  # spare parts, since some are of no use
                 smallest = max(1.0, percent * (below + 1) / 100)
-                parts += 1 + math.ceil(1.5 * parts * math.exp(-smallest / parts))
+                rate = smallest / parts
+                few = math.exp(-rate) * (1 + rate * (smallest >= _PAIR_SIZE))
+                parts += 1 + math.ceil(1.5 * parts * few)
             self.upper.append(top)
             self.differ.append(differ)
             self.parts.append(parts)
@@ -61,31 +69,63 @@ class SizeLevels:
     def of(self, size: int) -> int:
         return bisect_left(self.upper, size)
 
-    def keys(self, hashes: np.ndarray) -> np.ndarray:
-        """The part hashes under which a set meets every set similar to it.
+    def keys(self, hashes: np.ndarray, widespread: np.ndarray) -> np.ndarray:
+        """The part hashes under which a set meets every set similar but not equal to it.
 
-        An equal part only helps when it is not empty.  Sets with so many empty parts that
-        all equal ones might be empty are cut again with another seed.  Two sets that miss
-        each other under one seed both have that many, so both go on to the next.
+        An equal part is of use when it holds a shingle that is not widespread and, in larger
+        sets, a second shingle.  A set with so many useless parts that all equal ones might
+        be useless is cut again with another seed.  Two similar sets that miss each other
+        under one seed both have that many, so both go on to the next.  After a few seeds
+        every part with a shingle is of use.
         """
-        out = []
+        out = [np.empty(0, np.uint64)]
         size = len(hashes)
+        at = np.minimum(np.searchsorted(widespread, hashes), len(widespread) - 1)
+        rare = widespread[at] != hashes if len(widespread) else np.ones(size, bool)
         for level in range(self.of(size), self.of(100 * size // self.percent) + 1):
             parts, equal = self.parts[level], self.parts[level] - self.differ[level]
+            least = 2 if self.percent * (self.upper[level - 1] + 1) >= 100 * _PAIR_SIZE else 1
             seed = 0
-            while True:
-                x = np.sort(mix(hashes + np.uint64(seed))) if seed else hashes
+            while self.differ[level]:  # else only equal sets are similar
+                x, is_rare = hashes, rare
+                if seed:
+                    x = mix(hashes + np.uint64(seed))
+                    order = np.argsort(x)
+                    x, is_rare = x[order], rare[order]
                 part = ((x >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
                 first = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
                 where = mix((part[first] << np.uint64(16)) + np.uint64(level * 256 + seed))
-                out.append(mix(np.add.reduceat(mix(x), first) ^ where))
-                if parts - len(first) < equal:
+                keys = mix(np.add.reduceat(mix(x), first) ^ where)
+                if seed < _RARE_SEEDS:
+                    held = np.diff(np.append(first, size))
+                    keys = keys[(held >= least) & (np.add.reduceat(is_rare, first, dtype=int) > 0)]
+                out.append(keys)
+                if parts - len(keys) < equal:
                     break
                 seed += 1
         return np.concatenate(out)
 
 
-def _describe(words: int, percent: int):
+def _sampled_shingles(words: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text in batch.column(0):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(shingle_set(text.as_py(), words).view(np.int64))], ["shingle"])
+    return run
+
+
+def widespread_shingles(texts: DataFrame, words: int) -> np.ndarray:
+    """Sorted hashes of shingles that several of about ``SAMPLE_ROWS`` distinct texts have."""
+    share = min(1.0, SAMPLE_ROWS / max(1, texts.count()))
+    chosen = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    found = (chosen.select("text").mapInArrow(_sampled_shingles(words), "shingle long")
+             .groupBy("shingle").count().where(F.col("count") >= WIDESPREAD_ROWS)
+             .orderBy(F.desc("count"), "shingle").limit(MAX_WIDESPREAD).toPandas())
+    return np.sort(found["shingle"].to_numpy(np.int64).view(np.uint64))
+
+
+def _describe(words: int, percent: int, shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels = SizeLevels(percent)
         seen: set[int] = set()  # a copy within this part of the input needs no keys
@@ -96,7 +136,7 @@ def _describe(words: int, percent: int):
                 sizes.append(len(hashes))
                 digest = hashlib.blake2b(hashes.tobytes(), digest_size=8).digest()
                 sets.append(int.from_bytes(digest, "big", signed=True))
-                keys.append(levels.keys(hashes).view(np.int64)
+                keys.append(levels.keys(hashes, shared.value).view(np.int64)
                             if len(hashes) and sets[-1] not in seen else None)
                 seen.add(sets[-1])
             yield pa.RecordBatch.from_arrays(
@@ -199,8 +239,9 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"),
                         F.col(text_col).cast("binary").alias("text"))
+    widespread = docs.sparkSession.sparkContext.broadcast(widespread_shingles(texts, words))
     described = saved(
-        texts.mapInArrow(_describe(words, percent),
+        texts.mapInArrow(_describe(words, percent, widespread),
                          "doc_id long, n_shingles long, set_id long, keys array<long>"),
         "shingle-keys")
     filled = described.where("n_shingles > 0")
@@ -220,7 +261,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                .join(first.select(F.col("first").alias("doc_id"), "n_shingles"), "doc_id"))
     tiles = saved(_tiles(saved(members, "candidates"), percent), "tiles")
 
-    compared = (texts.join(tiles, "doc_id").select("tile", "doc_id", "text")
+    compared = (texts.join(tiles.hint("shuffle_hash"), "doc_id").select("tile", "doc_id", "text")
                 .repartition("tile").sortWithinPartitions("tile"))
     links = compared.mapInArrow(_compare(words, percent), "a long, b long")
     groups = components(links).toDF("first", "component")
