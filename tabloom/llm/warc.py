@@ -110,7 +110,7 @@ def _write(date: str):
 
 def write_warc(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url",
                html_col: str = "html", date: str = "1970-01-01T00:00:00Z") -> None:
-    """Archive every row of ``pages`` below ``path``, with the html in UTF-8 as its payload.
+    """Archive every row of ``pages`` in gzip files below ``path``, with the html in UTF-8 as its payload.
 
     Of pages with equal payloads of ``REVISIT_BYTES`` or more, the one with the largest id is
     a response and the others revisit it.  A null html is an empty payload and a null url is
@@ -126,7 +126,7 @@ def write_warc(pages: DataFrame, path: str, id_col: str = "page_id", url_col: st
     records = rows.join(kept, "digest", "left").select(
         "id", "url", "payload", "digest", F.when(F.col("first") != F.col("id"), F.col("first")))
     (records.mapInArrow(_write(date), "value string").write
-     .option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", int(ARCHIVE_BYTES / (mean + 1000)))
+     .option("lineSep", "\r\n\r\n").option("compression", "gzip").option("maxRecordsPerFile", int(ARCHIVE_BYTES / (mean + 1000)))
      .text(path))
 
 
@@ -162,17 +162,22 @@ _PARSED = ", ".join(f"{x} {'long' if x in _NUMBERS else 'string'}" for x in _FIE
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    kinds = [pa.int64() if x in _NUMBERS else pa.string() for x in _FIELDS] + [pa.binary()]
+    schema = pa.schema(list(zip([*_FIELDS, "block"], kinds)))
     for batch in batches:
         for archive in batch.column(0):
-            rows = []
+            rows, size = [], 0
             for headers, block in parse_records(archive.as_py()):
                 row = {x: headers.get(name) for x, name in _FIELDS.items()}
                 row |= {x: int(row[x]) for x in _NUMBERS if row[x]}
                 if row["segment"] is None and row["record_type"] == "response":
                     block = http_payload(block)
                 rows.append(row | {"block": block})
-            kinds = [pa.int64() if x in _NUMBERS else pa.string() for x in _FIELDS] + [pa.binary()]
-            yield pa.RecordBatch.from_pylist(rows, pa.schema(list(zip([*_FIELDS, "block"], kinds))))
+                size += len(block or b"")
+                if size >= _BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(rows, schema)
+                    rows, size = [], 0
+            yield pa.RecordBatch.from_pylist(rows, schema)
 
 
 def _join_segments(rows: pd.DataFrame) -> pd.DataFrame:
