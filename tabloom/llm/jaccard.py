@@ -36,11 +36,11 @@ from .word_hash import mix, shingle_set
 
 BLOCK_ROWS = 256
 LEVEL_RATIO = 1.4
-SAMPLE_ROWS = 50_000
-WIDESPREAD_ROWS = 4
+SAMPLE_ROWS = 10_000
+WIDESPREAD_ROWS = 3
 MAX_WIDESPREAD = 1_000_000
 _RARE_SEEDS = 3
-_PAIR_SIZE = 20
+_PAIR_RATE = 3.3
 
 
 class SizeLevels:
@@ -51,20 +51,22 @@ class SizeLevels:
 
     def __init__(self, percent: int):
         self.percent = percent
-        self.upper, self.differ, self.parts = [1], [0], [1]
+        self.upper, self.differ, self.parts, self.least = [1], [0], [1], [1]
         while self.upper[-1] < 1 << 40:
             below = self.upper[-1]
             top = max(below + 1, int(below * LEVEL_RATIO))
             differ = 2 * top * (100 - percent) // (100 + percent)
-            parts = differ + 1
+            parts, least = differ + 1, 1
             if differ:  # spare parts, since some are of no use
                 smallest = max(1.0, percent * (below + 1) / 100)
                 rate = smallest / parts
-                few = math.exp(-rate) * (1 + rate * (smallest >= _PAIR_SIZE))
+                least = 2 if rate >= _PAIR_RATE and smallest >= 20 else 1
+                few = math.exp(-rate) * (1 + rate * (least - 1))
                 parts += 1 + math.ceil(1.5 * parts * few)
             self.upper.append(top)
             self.differ.append(differ)
             self.parts.append(parts)
+            self.least.append(least)
 
     def of(self, size: int) -> int:
         return bisect_left(self.upper, size)
@@ -72,8 +74,8 @@ class SizeLevels:
     def keys(self, hashes: np.ndarray, widespread: np.ndarray) -> np.ndarray:
         """The part hashes under which a set meets every set similar but not equal to it.
 
-        An equal part is of use when it holds a shingle that is not widespread and, in larger
-        sets, a second shingle.  A set with so many useless parts that all equal ones might
+        An equal part is of use when it holds a shingle that is not widespread and, where parts
+        are large enough, a second shingle.  A set with so many useless parts that all equal ones might
         be useless is cut again with another seed.  Two similar sets that miss each other
         under one seed both have that many, so both go on to the next.  After a few seeds
         every part with a shingle is of use.
@@ -84,7 +86,6 @@ class SizeLevels:
         rare = widespread[at] != hashes if len(widespread) else np.ones(size, bool)
         for level in range(self.of(size), self.of(100 * size // self.percent) + 1):
             parts, equal = self.parts[level], self.parts[level] - self.differ[level]
-            least = 2 if self.percent * (self.upper[level - 1] + 1) >= 100 * _PAIR_SIZE else 1
             seed = 0
             while self.differ[level]:  # else only equal sets are similar
                 x, is_rare = hashes, rare
@@ -98,7 +99,7 @@ class SizeLevels:
                 keys = mix(np.add.reduceat(mix(x), first) ^ where)
                 if seed < _RARE_SEEDS:
                     held = np.diff(np.append(first, size))
-                    keys = keys[(held >= least) & (np.add.reduceat(is_rare, first, dtype=int) > 0)]
+                    keys = keys[(held >= self.least[level]) & (np.add.reduceat(is_rare, first, dtype=int) > 0)]
                 out.append(keys)
                 if parts - len(keys) < equal:
                     break
@@ -125,24 +126,37 @@ def widespread_shingles(texts: DataFrame, words: int) -> np.ndarray:
     return np.sort(found["shingle"].to_numpy(np.int64).view(np.uint64))
 
 
-def _describe(words: int, percent: int, shared):
+def _set_id(hashes: np.ndarray) -> int:
+    return int.from_bytes(hashlib.blake2b(hashes.tobytes(), digest_size=8).digest(), "big",
+                          signed=True)
+
+
+def _describe(words: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [shingle_set(text.as_py(), words) for text in batch.column(1)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([len(x) for x in sets], pa.int64()),
+                 pa.array([_set_id(x) for x in sets], pa.int64())],
+                ["doc_id", "n_shingles", "set_id"])
+    return run
+
+
+def _keys(words: int, percent: int, shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels = SizeLevels(percent)
         seen: set[int] = set()  # a copy within this part of the input needs no keys
         for batch in batches:
-            sizes, sets, keys = [], [], []
-            for text in batch.column(1):
+            ids, keys = [], []
+            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 hashes = shingle_set(text.as_py(), words)
-                sizes.append(len(hashes))
-                digest = hashlib.blake2b(hashes.tobytes(), digest_size=8).digest()
-                sets.append(int.from_bytes(digest, "big", signed=True))
-                keys.append(levels.keys(hashes, shared.value).view(np.int64)
-                            if len(hashes) and sets[-1] not in seen else None)
-                seen.add(sets[-1])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(sets, pa.int64()),
-                 pa.array(keys, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "set_id", "keys"])
+                if len(hashes) and (set_id := _set_id(hashes)) not in seen:
+                    seen.add(set_id)
+                    keys.append(levels.keys(hashes, shared.value).view(np.int64))
+                    ids.append(np.full(len(keys[-1]), doc, np.int64))
+            if keys:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(x)) for x in (ids, keys)], ["doc_id", "key"])
     return run
 
 
@@ -239,21 +253,19 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"),
                         F.col(text_col).cast("binary").alias("text"))
-    widespread = docs.sparkSession.sparkContext.broadcast(widespread_shingles(texts, words))
-    described = saved(
-        texts.mapInArrow(_describe(words, percent, widespread),
-                         "doc_id long, n_shingles long, set_id long, keys array<long>"),
-        "shingle-keys")
+    described = saved(texts.mapInArrow(_describe(words), "doc_id long, n_shingles long, set_id long"),
+                      "shingle-sets")
     filled = described.where("n_shingles > 0")
     first = filled.groupBy("set_id").agg(F.min("doc_id").alias("first"),
                                          F.max("n_shingles").alias("n_shingles"))
     first = saved(first, "distinct-sets")
 
-    keyed = filled.select("doc_id", F.explode("keys").alias("key"))
+    widespread = docs.sparkSession.sparkContext.broadcast(widespread_shingles(texts, words))
+    keyed = texts.where("doc_id IS NOT NULL").mapInArrow(_keys(words, percent, widespread),
+                                                         "doc_id long, key long")
     meets = keyed.selectExpr(
         "doc_id AS b", "min(doc_id) OVER (PARTITION BY key ORDER BY doc_id) AS a")
-    to_first = (filled.where("keys IS NOT NULL").join(first.drop("n_shingles"), "set_id")
-                .select("doc_id", "first"))
+    to_first = filled.join(first.drop("n_shingles"), "set_id").select("doc_id", "first")
     meets = (meets.where("a <> b").distinct()
              .join(to_first.toDF("a", "first_a"), "a").join(to_first.toDF("b", "first_b"), "b")
              .select(F.col("first_a").alias("a"), F.col("first_b").alias("b")))
