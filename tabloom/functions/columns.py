@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # year-month-dayThour:minute:secondZ, every field but the year one or two digits wide.
-PAY_DATE_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2})T(\d{1,2}):(\d{1,2}):(\d{1,2})Z$"
+PAY_DATE_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2})T(\d{1,2}):(\d{1,2}):(\d{1,2})Z\z"
 
 
 def parse_literal_z_timestamp(text: Column) -> Column:

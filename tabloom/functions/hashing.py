@@ -18,10 +18,3 @@ def seeded_hash(key: Column | str, *parts: object) -> Column:
     key_col = F.col(key) if isinstance(key, str) else key
     text = F.concat_ws(":", *[F.lit(str(p)) for p in parts], key_col.cast("string"))
     return F.conv(F.substring(F.md5(text), 1, 15), 16, 10).cast("long")
-
-
-def hash_sql(key_sql: str, *parts: object) -> str:
-    """The same hash as DuckDB SQL text, for oracle queries."""
-    prefix = ":".join(str(p) for p in parts)
-    return (f"('0x' || substr(md5('{prefix}:' || CAST({key_sql} AS VARCHAR)), 1, 15))"
-            "::BIGINT")

@@ -115,7 +115,7 @@ def _side_stats(spec: MLPSpec, state: np.ndarray, x: np.ndarray, idx: np.ndarray
         s[1], s[2], s[3] = len(y), row.sum(), row.sum()
         with np.errstate(divide="ignore", invalid="ignore"):
             d = np.log(np.maximum(pred, 1.0)) - np.log(y)
-        s[5] = float(np.nansum(d * d))
+        s[5] = float(np.sum(d * d))  # a diverged network must not look good
     return s
 
 

@@ -1,7 +1,7 @@
 """Order-aware deduplication.
 
 ``dropDuplicates`` keeps an arbitrary row per key.  ``dedupe_first`` keeps the row with
-the smallest ordering value, as one hash aggregate of ``min(struct(order, ...))``: the
+the smallest ordering value, as one hash aggregate of ``min`` and ``min_by``: the
 aggregate is partial (map-side), so a key holding a large share of the rows is reduced
 inside each input partition before the shuffle.
 """
@@ -22,15 +22,9 @@ def dedupe_first(df: DataFrame, keys: Sequence[str], order_col: str,
     """
     columns = list(columns or df.columns)
     carried = [c for c in columns if c not in keys and c != order_col]
-    packed = F.struct(F.col(order_col).alias("o"), *[F.col(c).alias(f"c{i}")
-                                                     for i, c in enumerate(carried)])
-    agg = df.groupBy(*keys).agg(F.min(packed).alias("_first"))
-    out = {order_col: F.col("_first.o")}
-    out.update({c: F.col(f"_first.c{i}") for i, c in enumerate(carried)})
+    agg = df.groupBy(*keys).agg(F.min(order_col).alias("_order"), *[
+        F.min_by(c, order_col).alias(f"_c{i}") for i, c in enumerate(carried)])
+    out = {order_col: F.col("_order")}
+    out.update({c: F.col(f"_c{i}") for i, c in enumerate(carried)})
     out.update({k: F.col(k) for k in keys})
     return agg.select(*[out[c].alias(c) for c in columns])
-
-
-def distinct_by_copy_key(df: DataFrame, key: str) -> DataFrame:
-    """Collapse re-delivered copies: rows equal in ``key`` are whole-row copies."""
-    return df.dropDuplicates([key])

@@ -84,7 +84,8 @@ def schema_profile(df: DataFrame, table_name: str) -> DataFrame:
 
 
 def house_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    parts = [schema_profile(read_table(spark, data_dir, t), t) for t in ORIGINS]
+    """The schemas as stored in the files, not as declared for reading them."""
+    parts = [schema_profile(spark.read.parquet(f"{data_dir}/{t}.parquet"), t) for t in ORIGINS]
     return parts[0].unionByName(parts[1])
 
 
@@ -252,9 +253,10 @@ def feature_table(clean: DataFrame) -> tuple[DataFrame, HouseFeaturizer]:
 
 
 def long_features(wide: DataFrame, names: list[str]) -> DataFrame:
-    cols = [f"x{i}" for i in range(len(names))]
-    pairs = ", ".join(f"'{n.replace(chr(39), chr(39) * 2)}', `{c}`" for n, c in zip(names, cols))
-    return wide.selectExpr(ID, f"stack({len(cols)}, {pairs}) AS (feature, value)")
+    """One row per house and feature; names are data, so any character may stand in them."""
+    pairs = F.array(*[F.struct(F.lit(name).alias("feature"), F.col(f"x{i}").cast("double")
+                               .alias("value")) for i, name in enumerate(names)])
+    return wide.select(ID, F.inline(pairs))
 
 
 def house_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:

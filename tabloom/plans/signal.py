@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.dedupe import dedupe_first
-from ..operators.encoding import indicator_columns, observed_levels
+from ..operators.encoding import indicator_columns
 from ..operators.metrics import binary_logit_loss, binary_metrics
 from ..operators.scaling import ScalerModel, fit_scaler, moments_frame
 from ..operators.splits import assign_batches, shuffled_kfold, stratified_split
@@ -108,13 +108,15 @@ def signal_scaler_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return moments_frame(refined, MEASUREMENTS, ddof=0).select("feature", "n", "mean", "sd")
 
 
-def category_levels(refined: DataFrame) -> dict[str, list]:
-    return {c: observed_levels(refined, c) for c in CATEGORIES}
+def category_levels() -> dict[str, list]:
+    """Both flags are 0 or 1 by definition, whichever values the readings at hand have."""
+    return {c: [0, 1] for c in CATEGORIES}
 
 
-def featurize(refined: DataFrame, scaler: ScalerModel, levels: dict[str, list]) -> DataFrame:
+def featurize(refined: DataFrame, scaler: ScalerModel, levels: dict[str, list],
+              keep: tuple[str, ...] = ()) -> DataFrame:
     """Standardized measurements plus drop-first indicators of ``rat`` and ``CID``."""
-    cols = [F.col("reading_id")]
+    cols = [F.col("reading_id"), *map(F.col, keep)]
     cols += [scaler.scaled(c, F.col(c)).alias(c) for c in MEASUREMENTS]
     for c in CATEGORIES:
         cols += [v.alias(k) for k, v in indicator_columns(c, levels[c], drop_first=True).items()]
@@ -131,7 +133,7 @@ def feature_names(levels: dict[str, list]) -> list[str]:
 
 def signal_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     refined = refined_readings(spark, data_dir)
-    return featurize(refined, fit_signal_scaler(refined), category_levels(refined))
+    return featurize(refined, fit_signal_scaler(refined), category_levels())
 
 
 # ----------------------------------------------------------------------------- splits
@@ -146,6 +148,14 @@ def signal_stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return split.select("reading_id", "ispoor", "split")
 
 
+def signal_train_fit_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features of both parts of the split, standardized by the training readings only."""
+    split, _, _ = split_refined(refined_readings(spark, data_dir))
+    scaler = fit_signal_scaler(split.where("split = 'train'"))
+    features = featurize(split, scaler, category_levels(), keep=("split",))
+    return features.select("reading_id", "split", *features.columns[2:])
+
+
 def class_weights(train: DataFrame, label: str = "ispoor") -> DataFrame:
     """Balanced weights ``m / (k m_c)`` from the training rows (one row per label)."""
     counts = train.groupBy(label).agg(F.count(F.lit(1)).alias("n_rows"))
@@ -273,6 +283,15 @@ train AS (SELECT * FROM split WHERE split = 'train')"""
 
 STRATIFIED_SPLIT_SQL = f"WITH {_SPLIT_CTE} SELECT reading_id, ispoor, split FROM split"
 
+TRAIN_FIT_FEATURES_SQL = f"""WITH {_SPLIT_CTE},
+s AS (SELECT avg(rsrp) m1, coalesce(nullif(stddev_pop(rsrp), 0), 1) s1,
+             avg(rsrq) m2, coalesce(nullif(stddev_pop(rsrq), 0), 1) s2,
+             avg(snr) m3, coalesce(nullif(stddev_pop(snr), 0), 1) s3 FROM train)
+SELECT reading_id, split, (rsrp - m1) / s1 AS rsrp, (rsrq - m2) / s2 AS rsrq,
+       (snr - m3) / s3 AS snr, CASE WHEN rat = 1 THEN 1 ELSE 0 END AS rat_1,
+       CASE WHEN CID = 1 THEN 1 ELSE 0 END AS CID_1, ispoor
+FROM split, s"""
+
 CLASS_WEIGHTS_SQL = f"""WITH {_SPLIT_CTE},
 c AS (SELECT ispoor, count(*) AS n_rows FROM train GROUP BY ispoor)
 SELECT ispoor, n_rows, sum(n_rows) OVER () / (count(*) OVER () * n_rows) AS weight FROM c"""

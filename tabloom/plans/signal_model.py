@@ -65,7 +65,7 @@ def run_signal_job(spark: SparkSession, readings: DataFrame, settings: SignalSet
     refined = materialize(S.publish_refined(spark, readings, refined_path))
     report("signal label counts", S.label_counts(refined))
     scaler = S.fit_signal_scaler(refined)
-    levels = S.category_levels(refined)
+    levels = S.category_levels()
     names = S.feature_names(levels)
     feats = S.featurize(refined, scaler, levels)
     split, counts, quotas = S.split_refined(refined, settings.seed)

@@ -11,6 +11,7 @@ CASES = [
     ("signal_conflicting_labels", S.CONFLICTING_LABELS_SQL, False),
     ("signal_scaler_fit", S.SCALER_FIT_SQL, False),
     ("signal_feature_table", S.FEATURE_TABLE_SQL, False),
+    ("signal_train_fit_features", S.TRAIN_FIT_FEATURES_SQL, False),
     ("signal_stratified_split", S.STRATIFIED_SPLIT_SQL, False),
     ("signal_class_weights", S.CLASS_WEIGHTS_SQL, False),
     ("signal_kfold_assignment", S.KFOLD_ASSIGNMENT_SQL, False),
