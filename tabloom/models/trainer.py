@@ -7,9 +7,9 @@ laid out one shard group per partition.  Each epoch:
 2. ``mapInArrow`` runs on every shard: it first evaluates the incoming state (inference
    mode) on the shard's training and validation rows, then runs seeded mini-batch
    steps over the shard's training rows and emits the updated state cut into chunks.
-3. ``groupBy(model, chunk)`` averages the shard states weighted by row count (weights,
-   optimizer moments and normalization statistics alike), so no single task ever holds
-   more than one chunk from every shard.  The averaged chunks (one model's worth) come
+3. The shard states are averaged chunk by chunk, weighted by row count and in shard order
+   (weights, optimizer moments and normalization statistics alike); a task holds one chunk
+   at a time.  The averaged chunks (one model's worth) come
    back to the driver and become the next broadcast.
 
 With one shard this is the plain sequential mini-batch algorithm; with several it is
@@ -41,8 +41,10 @@ N_STATS = 2 + 2 * SIDE_STATS + 1   # rollup loss*rows, rows, train side, val sid
 
 CHUNK_SCHEMA = T.StructType([
     T.StructField("model", T.IntegerType()), T.StructField("chunk", T.IntegerType()),
-    T.StructField("n", T.LongType()), T.StructField("blob", T.BinaryType()),
-    T.StructField("stats", T.BinaryType())])
+    T.StructField("shard", T.IntegerType()), T.StructField("n", T.LongType()),
+    T.StructField("blob", T.BinaryType()), T.StructField("stats", T.BinaryType())])
+CHUNK_ARROW = pa.schema([("model", pa.int32()), ("chunk", pa.int32()), ("shard", pa.int32()),
+                         ("n", pa.int64()), ("blob", pa.binary()), ("stats", pa.binary())])
 
 
 @dataclass
@@ -77,7 +79,6 @@ class TrainConfig:
     batch_size: int
     seed: int = 42
     rows_per_shard: int = 65_536
-    max_shards: int | None = None
     schedule: PlateauSchedule | None = None
     chunk_floats: int = 1 << 18
     direct_collect_bytes: int = 64 << 20   # above this, shard states are reduced by Spark
@@ -187,6 +188,7 @@ def _train_task(spec_json: str, states_bc, epoch: int, lr: float, seed: int,
                 blob = state[start:start + chunk_floats].tobytes() if do_train else b""
                 yield pa.RecordBatch.from_pydict({
                     "model": pa.array([m], pa.int32()), "chunk": pa.array([c], pa.int32()),
+                    "shard": pa.array([s], pa.int32()),
                     "n": pa.array([n], pa.int64()), "blob": pa.array([blob], pa.binary()),
                     "stats": pa.array([stats.tobytes() if c == 0 else b""], pa.binary())})
                 if not do_train:
@@ -194,32 +196,35 @@ def _train_task(spec_json: str, states_bc, epoch: int, lr: float, seed: int,
     return run
 
 
-def _average_chunks(pdf):
-    """Row-count-weighted mean of one chunk over shards; stats summed, steps maxed."""
-    import pandas as pd
-
-    n = pdf["n"].to_numpy(dtype=np.float64)
-    total = n.sum()
-    acc = None
-    for w, blob in zip(n, pdf["blob"]):
-        if not blob or w == 0:
-            continue
-        arr = np.frombuffer(blob, dtype=np.float32).astype(np.float64)
-        acc = arr * w if acc is None else acc + arr * w
-    out_blob = (acc / total).astype(np.float32).tobytes() if acc is not None else b""
-    stats = None
-    for blob in pdf["stats"]:
-        if blob:
-            s = np.frombuffer(blob, dtype=np.float64)
-            if stats is None:
-                stats = s.copy()
-            else:
-                steps = max(stats[-1], s[-1])
-                stats += s
+def _average_chunks(batches):
+    """Row-weighted means of the shard states, one chunk at a time; stats are summed.
+
+    Rows come sorted by model, chunk and shard, so the sums are always added in that order.
+    """
+    key = None
+
+    def averaged() -> pa.RecordBatch:
+        blob = (sums / total).astype(np.float32).tobytes() if total else b""
+        return pa.RecordBatch.from_pylist([{
+            "model": key[0], "chunk": key[1], "shard": 0, "n": total, "blob": blob,
+            "stats": b"" if stats is None else stats.tobytes()}], CHUNK_ARROW)
+
+    for batch in batches:
+        for row in batch.to_pylist():
+            if (row["model"], row["chunk"]) != key:
+                if key is not None:
+                    yield averaged()
+                key, total, sums, stats = (row["model"], row["chunk"]), 0, 0.0, None
+            if row["n"]:
+                total += row["n"]
+                sums = sums + np.frombuffer(row["blob"], np.float32).astype(np.float64) * row["n"]
+            if row["stats"]:
+                more = np.frombuffer(row["stats"], np.float64)
+                steps = more[-1] if stats is None else max(stats[-1], more[-1])
+                stats = more.copy() if stats is None else stats + more
                 stats[-1] = steps
-    return pd.DataFrame({"model": [int(pdf["model"].iloc[0])], "chunk": [int(pdf["chunk"].iloc[0])],
-                         "n": [int(total)], "blob": [out_blob],
-                         "stats": [stats.tobytes() if stats is not None else b""]})
+    if key is not None:
+        yield averaged()
 
 
 def _metrics(spec: MLPSpec, stats: np.ndarray) -> dict:
@@ -251,9 +256,8 @@ class DataParallelTrainer:
         cfg = self.config
         counts = {r["model"]: r["n"] for r in rows.filter(F.col("role") == "train")
                   .groupBy("model").agg(F.count(F.lit(1)).alias("n")).collect()}
-        max_shards = cfg.max_shards or self.spark.sparkContext.defaultParallelism
-        shards = {m: max(1, min(max_shards, math.ceil(n / cfg.rows_per_shard)))
-                  for m, n in counts.items()}
+        # from the data alone, so that a model does not depend on the cluster
+        shards = {m: max(1, math.ceil(n / cfg.rows_per_shard)) for m, n in counts.items()}
         self.models = sorted(counts)
         self.counts_train = int(sum(counts.values()))
         self.shards = shards
@@ -290,15 +294,15 @@ class DataParallelTrainer:
         chunks = prepared.mapInArrow(fn, CHUNK_SCHEMA)
         shipped = self.n_groups * Layout(self.spec).size * 4 if do_train else 0
         if shipped <= cfg.direct_collect_bytes:
-            # every shard state together is small: average them on the driver
-            import pandas as pd
-
-            rows = pd.DataFrame([r.asDict() for r in chunks.collect()])
-            averaged = [] if rows.empty else [
-                _average_chunks(g).iloc[0] for _, g in rows.groupby(["model", "chunk"])]
+            # all shard states together are small: the same sums without a shuffle
+            rows = sorted((r.asDict() for r in chunks.collect()),
+                          key=lambda r: (r["model"], r["chunk"], r["shard"]))
+            averaged = [r for batch in _average_chunks([pa.RecordBatch.from_pylist(
+                rows, CHUNK_ARROW)]) for r in batch.to_pylist()]
         else:
-            averaged = chunks.groupBy("model", "chunk").applyInPandas(
-                _average_chunks, CHUNK_SCHEMA.simpleString()).collect()
+            averaged = (chunks.repartition("model", "chunk")
+                        .sortWithinPartitions("model", "chunk", "shard")
+                        .mapInArrow(_average_chunks, CHUNK_SCHEMA).collect())
         bc.unpersist()
         new_states, stats = {}, {}
         by_model: dict[int, list] = {}

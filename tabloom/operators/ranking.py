@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.hashing import HASH_BITS, seeded_hash
+from ..session import checkpoint_frame
 
 ROWS_PER_BUCKET = 1 << 20
 MAX_BUCKET_BITS = 16
@@ -75,22 +76,20 @@ def hash_rank(df: DataFrame, key: str, parts: Sequence[object], by: Sequence[str
 
 
 def key_rank(df: DataFrame, order_cols: Sequence[str], rank_col: str = "_rank",
-             by: Sequence[str] = (), n_rows: int | None = None) -> DataFrame:
+             by: Sequence[str] = (), n_rows: int | None = None,
+             rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Position of each row within ``by`` ordered by ``order_cols`` (ascending, unique).
 
-    Buckets are ranges of the leading order column taken from approximate quantiles, so
-    rows are numbered in parallel ranges rather than in one task.
+    Buckets are the partitions of a range partitioning by the leading order column.  They
+    are written to the checkpoint folder, so that counting and numbering see the same ones.
     """
     if n_rows is None:
         n_rows = df.count()
-    lead = order_cols[0]
-    n_buckets = 1 << bucket_bits(n_rows)
-    if n_buckets <= 1:
-        bucket = F.lit(0)
-    else:
-        probs = [i / n_buckets for i in range(1, n_buckets)]
-        cuts = sorted(set(df.approxQuantile(lead, probs, 0.001)))
-        bucket = F.lit(0)
-        for cut in cuts:
-            bucket = bucket + F.when(F.col(lead) > F.lit(cut), 1).otherwise(0)
-    return ranked_by_buckets(df, bucket, [F.col(c) for c in order_cols], by, rank_col)
+    n_buckets = 1 << bucket_bits(n_rows, rows_per_bucket)
+    bucket = F.lit(0)
+    if n_buckets > 1:
+        df = checkpoint_frame(df.repartitionByRange(n_buckets, order_cols[0]).withColumn(
+            "_range", F.spark_partition_id()))
+        bucket = F.col("_range")
+    ranked = ranked_by_buckets(df, bucket, [F.col(c) for c in order_cols], by, rank_col)
+    return ranked.drop("_range")

@@ -23,7 +23,7 @@ def report(name: str, df: DataFrame, max_rows: int = 50) -> list:
     return rows
 
 
-BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_ROWS = 100_000  # rows of a few short columns: some 10 MB
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,

@@ -255,14 +255,17 @@ def equip_quarantine_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def valid_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest into fresh work tables and return the valid table (all columns)."""
-    return ingest_sales(read_table(spark, data_dir, "equip_sales"),
-                        read_table(spark, data_dir, "attr_ranges"),
-                        work_path(spark, "equip-valid"), work_path(spark, "equip-quarantine"))
+    """The valid trades with all columns of the valid table, without writing it."""
+    checked = validate_sales(read_table(spark, data_dir, "equip_sales"),
+                             Encoders(read_table(spark, data_dir, "attr_ranges")))
+    return checked.filter(F.size("reasons") == 0).drop("reasons")
 
 
 def equip_sales_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return valid_sales(spark, data_dir).select(*VALID_COLUMNS)
+    valid = ingest_sales(read_table(spark, data_dir, "equip_sales"),
+                         read_table(spark, data_dir, "attr_ranges"),
+                         work_path(spark, "equip-valid"), work_path(spark, "equip-quarantine"))
+    return valid.select(*VALID_COLUMNS)
 
 
 # ------------------------------------------------------------------------- features
@@ -352,14 +355,12 @@ class IndicatorLayout:
 
 def fit_layout(valid: DataFrame) -> IndicatorLayout:
     """Distinct codes of the valid trades (bounded by the vocabulary), sorted."""
-    codes = valid.select("main_code", "combo_code")
-    mains = sorted(r[0] for r in codes.select("main_code").distinct().collect())
-    combos = sorted(r[0] for r in codes.select("combo_code").distinct().collect())
-    return IndicatorLayout(mains, combos)
+    codes = valid.select("main_code", "combo_code").distinct().collect()
+    return IndicatorLayout(*(sorted({r[i] for r in codes}) for i in (0, 1)))
 
 
 def equip_indicator_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    valid = valid_sales(spark, data_dir)
+    valid = materialize(valid_sales(spark, data_dir).select("sale_id", "main_code", "combo_code"))
     layout = fit_layout(valid)
     return layout.attach(valid).select(
         "sale_id", "main_index", "combo_index", F.lit(layout.width).alias("width"))
@@ -371,11 +372,12 @@ def split_sales(valid: DataFrame, seed: int = SEED) -> DataFrame:
 
 
 def equip_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return split_sales(valid_sales(spark, data_dir)).select("sale_id", "split")
+    valid = materialize(valid_sales(spark, data_dir).select("sale_id"))
+    return split_sales(valid).select("sale_id", "split")
 
 
 def equip_batch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    split = split_sales(valid_sales(spark, data_dir).select("sale_id"))
+    split = split_sales(materialize(valid_sales(spark, data_dir).select("sale_id")))
     train = materialize(split.filter(F.col("split") == "train"))
     plan = assign_batches(train, "sale_id", BATCH_SIZE, epoch=1, seed=SEED)
     return plan.select("sale_id", F.lit(1).cast("int").alias("epoch"), "batch")
@@ -438,9 +440,10 @@ def huber_baseline(features: DataFrame, delta: float = 1.0) -> DataFrame:
     """Huber loss and MSE of the per-(main attribute, level) mean label.
 
     Group means come from a partial hash aggregate, so a hot group is combined
-    map-side; the group table is joined back by the planner's choice.
+    map-side; the small group table goes to the rows, which stay where they are.
     """
-    means = features.groupBy("main_attrs", "equip_level").agg(F.avg("label").alias("_pred"))
+    means = broadcast_if_small(features.groupBy("main_attrs", "equip_level").agg(
+        F.avg("label").alias("_pred")))
     joined = features.join(means, ["main_attrs", "equip_level"], "inner")
     r = F.col("label") - F.col("_pred")
     return joined.agg(F.count(F.lit(1)).alias("n"), F.avg(huber_loss(r, delta)).alias("huber"),
@@ -448,9 +451,8 @@ def huber_baseline(features: DataFrame, delta: float = 1.0) -> DataFrame:
 
 
 def equip_huber_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    valid = valid_sales(spark, data_dir)
-    feats = feature_rows(valid).join(valid.select("sale_id", "main_attrs"), "sale_id")
-    return huber_baseline(feats)
+    return huber_baseline(materialize(valid_sales(spark, data_dir).select(
+        "main_attrs", "equip_level", F.log1p("price").alias("label"))))
 
 
 # ----------------------------------------------------------------------- requests

@@ -109,8 +109,9 @@ def test_ranks_are_dense(spark):
     df = spark.range(0, 5000, 3)
     n = df.count()
     assert sorted(r["_rank"] for r in hash_rank(df, "id", (1,)).collect()) == list(range(n))
-    ranked = key_rank(df, ["id"]).orderBy("id").collect()
-    assert [r["_rank"] for r in ranked] == list(range(n))
+    for rows_per_bucket in (1 << 20, 1):  # one range, and more than a thousand
+        ranked = key_rank(df, ["id"], rows_per_bucket=rows_per_bucket).orderBy("id").collect()
+        assert [r["_rank"] for r in ranked] == list(range(n))
 
 
 def test_metrics_without_predicted_positives_and_extreme_logits(spark):

@@ -68,3 +68,18 @@ def test_several_models_train_independently(spark):
     ts0 = alone.run(alone.prepare(df))
     assert np.array_equal(ts.states[0], ts0.states[0])
     assert not np.array_equal(ts.states[0], ts.states[1])
+
+
+def test_shards_and_averages_do_not_depend_on_the_cluster(spark):
+    rows = spark.range(400).selectExpr(
+        "0 AS model", "'train' AS role", "id AS key", "array(float(id % 7)) AS x",
+        "double(1 + id % 7) AS y")
+    spec = MLPSpec(dense_dim=1, hidden=[4], out_dim=1, dropout=[0.0], loss="mse",
+                   optimizer="adam", lr=0.01, weight_decay=0.0)
+    states = []
+    for direct in (0, 1 << 20):
+        trainer = DataParallelTrainer(spark, spec, TrainConfig(
+            epochs=2, batch_size=16, rows_per_shard=20, direct_collect_bytes=direct))
+        states.append(trainer.run(trainer.prepare(rows)).states[0])
+        assert trainer.shards == {0: 20}
+    assert (states[0] == states[1]).all()
