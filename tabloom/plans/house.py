@@ -259,10 +259,22 @@ def long_features(wide: DataFrame, names: list[str]) -> DataFrame:
     return wide.select(ID, F.inline(pairs))
 
 
+def feature_rows(clean: DataFrame) -> DataFrame:
+    """``(Id, feature, value)`` for every house and feature, for any number of levels."""
+    table = with_total_sf(clean)
+    scaler = fit_scaler(table, numeric_columns(table), ddof=1)
+    scaled = [scaler.scaled(c, F.col(c), zero_sd_as_one=False, fill=0.0).alias(f"x{i}")
+              for i, c in enumerate(scaler.features)]
+    texts = clean.select(ID, F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("text"))
+        for c in _string_columns(clean)])))
+    flags = texts.join(observed_levels_frame(clean), "column_name").select(
+        ID, "feature", F.col("text").eqNullSafe(F.col("level")).cast("double").alias("value"))
+    return long_features(table.select(ID, *scaled), scaler.features).unionByName(flags)
+
+
 def house_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = materialize(load_clean(spark, data_dir))
-    wide, fz = feature_table(clean)
-    return long_features(wide, fz.feature_names)
+    return feature_rows(materialize(load_clean(spark, data_dir)))
 
 
 # ----------------------------------------------------------------------------- folds

@@ -49,3 +49,13 @@ def test_features_fitted_on_training_readings(spark, sf_tiny):
     for column in signal.MEASUREMENTS:
         values = rows[column].dropna()
         assert abs(values.mean()) < 1e-9 and np.isclose(values.std(ddof=0), 1)
+
+
+def test_a_column_may_have_any_number_of_levels(spark):
+    houses = spark.range(20_000).selectExpr(
+        "id AS Id", "'train' AS origin", "concat('z', id) AS Zone", "double(id) AS TotalBsmtSF",
+        "double(1) AS FirstFlrSF", "double(2) AS SecondFlrSF", "double(3) AS SalePrice")
+    found = house.feature_rows(houses).where("Id = 5").toPandas()
+    assert len(found) == 20_000 + 1 + 4
+    flags = found[found.feature.str.startswith("Zone_")]
+    assert flags[flags.value == 1].feature.tolist() == ["Zone_z5"]
