@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ..session import checkpoint_frame
 
@@ -16,6 +17,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return checkpoint_frame(df)
 
 
+def fingerprint(df: DataFrame) -> str:
+    """Row count and sum of row hashes: other rows give another text, their order does not."""
+    digest = F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))
+    return "{}-{}".format(*df.agg(F.count(F.lit(1)), digest).first())
+
+
 def report(name: str, df: DataFrame, max_rows: int = 50) -> list:
     """Log a small result (bounded by ``max_rows``) and return its rows."""
     rows = df.limit(max_rows).collect()
@@ -30,7 +37,5 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
                        n_rows: int | None = None) -> DataFrame:
     """Hint a broadcast only after checking the row count; otherwise leave the choice to
     the planner (a shuffle join, with AQE able to switch or split skewed partitions)."""
-    from pyspark.sql import functions as F
-
     n = df.count() if n_rows is None else n_rows
     return F.broadcast(df) if n <= max_rows else df

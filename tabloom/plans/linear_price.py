@@ -18,7 +18,7 @@ from ..operators.metrics import huber_loss
 from ..session import stable_path, work_path
 from ..sources.tables import read_table
 from . import equipment as E
-from .common import log, materialize
+from .common import fingerprint, log, materialize
 
 CATEGORIES = ["main_attrs", "combo_key"]
 PENALTY = 0.01
@@ -60,9 +60,7 @@ def fit_or_load_prices(rows: DataFrame, folder: str, penalty: float = PENALTY
                        ) -> tuple[PipelineModel, dict, bool]:
     """Model, errors, and whether they were loaded; other sales or settings get a new model."""
     spark = rows.sparkSession
-    n, digest = rows.agg(F.count(F.lit(1)), F.sum(
-        F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first()
-    path = f"{folder}/{n}-{digest}-{penalty}"
+    path = f"{folder}/{fingerprint(rows)}-{penalty}"
     version = P.latest_complete(spark, path)
     if version:
         return PipelineModel.load(f"{version}/model"), P.read_json(spark, f"{version}/errors"), True

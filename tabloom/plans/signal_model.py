@@ -20,7 +20,7 @@ from ..operators.splits import shuffled_kfold
 from ..session import work_path
 from ..sources.tables import read_table
 from . import signal as S
-from .common import materialize, report
+from .common import fingerprint, materialize, report
 
 HIDDEN = 20
 EPOCHS = 50
@@ -121,11 +121,11 @@ def run_signal_job(spark: SparkSession, readings: DataFrame, settings: SignalSet
 
 def signal_run(spark: SparkSession, data_dir: str,
                settings: SignalSettings | None = None) -> SignalRun:
-    """Run the whole job once per session and data folder; later calls reuse it."""
+    """Run the whole job once per session and set of readings; later calls reuse it."""
     settings = settings or SignalSettings()
-    key = (spark.sparkContext.applicationId, data_dir, repr(settings))
+    readings = read_table(spark, data_dir, "signal_readings")
+    key = (spark.sparkContext.applicationId, fingerprint(readings), repr(settings))
     if key not in _RUNS:
-        readings = read_table(spark, data_dir, "signal_readings")
         _RUNS[key] = run_signal_job(spark, readings, settings,
                                     work_path(spark, "signal-refined"))
     return _RUNS[key]

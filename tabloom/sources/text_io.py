@@ -36,35 +36,107 @@ def null_missing_tokens(df: DataFrame, cols: Sequence[str] | None = None,
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a header CSV folder (one part file per partition)."""
-    (df.write.mode(mode).option("header", True).option("emptyValue", "")
-     .option("nullValue", "").csv(path))
+    """Write a header CSV folder (one part file per partition); text is written unchanged."""
+    (df.write.mode(mode).option("header", True).option("emptyValue", "").option("nullValue", "")
+     .option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(path))
+
+
+def _read_text(spark: SparkSession, path: str, tokens: Sequence[str],
+               breaks: bool = True) -> DataFrame:
+    """All columns as text; if cells may hold line ``breaks``, a file is read by one task."""
+    raw = (spark.read.option("header", True).option("inferSchema", False)
+           .option("multiLine", breaks).option("escape", '"').csv(path))
+    return null_missing_tokens(raw, tokens=tokens)
+
+
+def _typed(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    return df.select(*[F.col(f"`{c}`").try_cast(types[c]).alias(c) for c in df.columns])
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
              tokens: Sequence[str] = MISSING_TOKENS) -> DataFrame:
     """Read a header CSV folder or file.
 
-    With ``schema`` the columns are read as text, missing tokens become nulls, then each
-    column is cast to its declared type (ANSI-safe ``try_cast``).  Without it every
-    column stays text with tokens nulled.
+    Missing tokens become nulls, then each column is cast to its type (ANSI-safe
+    ``try_cast``): the one in ``schema``, or without it the one that ``profile_text`` infers.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    clean = null_missing_tokens(raw, tokens=tokens)
-    if schema is None:
-        return clean
-    return clean.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name)
-                          for f in schema.fields])
+    has_text = schema is None or any(isinstance(f.dataType, T.StringType) for f in schema.fields)
+    text = _read_text(spark, path, tokens, breaks=has_text)
+    if schema is not None:
+        return _typed(text.select(*schema.names), {f.name: f.dataType for f in schema.fields})
+    return _typed(text, {r["column_name"]: r["data_type"] for r in profile_text([text]).collect()})
+
+
+WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+
+def profile_text(tables: Sequence[DataFrame]) -> DataFrame:
+    """``(column_name, position, data_type, n_missing, n_distinct)`` of all columns of
+    ``tables``, whose cells are text or null.
+
+    A type holds for a column of all the tables that have it: ``bigint`` when every value is
+    a whole number that fits 64 bits, ``double`` when every value is a number or there is
+    none, else ``string``.  Numbers are distinct as numbers.  Positions are those of the
+    first table with the column.
+    """
+    position: dict[str, int] = {}
+    for table in tables:
+        for i, name in enumerate(table.columns):
+            position.setdefault(name, i)
+    cells = [table.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.lit(position[c]).alias("position"),
+                 F.col(f"`{c}`").alias("value")) for c in table.columns])).alias("cell"))
+        .select("cell.*") for table in tables]
+    key = ["column_name", "position"]
+    stacked = cells[0]
+    for more in cells[1:]:
+        stacked = stacked.union(more)
+    values = stacked.groupBy(*key, "value").agg(F.count(F.lit(1)).alias("n"))
+    value = F.col("value")
+    whole = value.rlike(WHOLE_NUMBER) & value.try_cast("bigint").isNotNull()
+    kinds = values.groupBy(*key).agg(
+        F.when(F.count("value") == 0, "double").when(F.bool_and(F.when(value.isNotNull(), whole)), "bigint")
+        .when(F.bool_and(value.rlike(NUMBER)), "double").otherwise("string").alias("data_type"),
+        F.sum(F.when(value.isNull(), F.col("n")).otherwise(0)).alias("n_missing"))
+    same = (F.when(F.col("data_type") == "bigint", value.try_cast("bigint").cast("string"))
+            .when(F.col("data_type") == "double", (value.try_cast("double") + 0.0).cast("string"))
+            .otherwise(value))
+    # grouped before it is counted, so that a column of unique values isn't counted in one task
+    distinct = (values.where(value.isNotNull()).join(kinds, key).groupBy(*key, same.alias("same"))
+                .count().groupBy(*key).agg(F.count(F.lit(1)).alias("n_distinct")))
+    return kinds.join(distinct, key, "left").select(
+        "column_name", "position", "data_type", "n_missing",
+        F.coalesce("n_distinct", F.lit(0)).cast("long").alias("n_distinct"))
+
+
+def import_csv(spark: SparkSession, paths: dict[str, str], output: str,
+               tokens: Sequence[str] = MISSING_TOKENS) -> DataFrame:
+    """Write the CSV data at each of ``paths`` as a typed table ``<output>/<name>``, and return the
+    profile of their columns, whose types are inferred from all of them together."""
+    tables = {name: _read_text(spark, path, tokens) for name, path in paths.items()}
+    profile = profile_text(list(tables.values())).persist()
+    types = {r["column_name"]: r["data_type"] for r in profile.collect()}
+    for name, table in tables.items():
+        _typed(table, types).write.parquet(f"{output}/{name}")
+    return profile
 
 
 def read_json_records(spark: SparkSession, path: str, schema: T.StructType | None = None,
                       multiline: bool = True) -> DataFrame:
-    """Read a JSON array of flat objects (``multiline``) or JSON Lines (``multiline=False``).
+    """Read JSON arrays of flat objects (``multiline``) or JSON Lines (``multiline=False``).
 
-    A single top-level array cannot be split across tasks, so large inputs should be
-    JSON Lines.
+    One array cannot be split across tasks, so large inputs should be many files or JSON
+    Lines.
     """
     reader = spark.read.option("multiLine", multiline)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)
+
+
+def import_json(spark: SparkSession, path: str, schema: T.StructType, output: str) -> DataFrame:
+    """Write the objects of the JSON arrays below ``path`` as a typed table and return it."""
+    read_json_records(spark, path, schema).write.parquet(output)
+    return spark.read.schema(schema).parquet(output)

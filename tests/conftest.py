@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import sys
@@ -75,6 +76,8 @@ def _norm(v):
         return bytes(v)
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
+    if type(v) is datetime.date:  # DuckDB's data frames hold dates as timestamps
+        return datetime.datetime.combine(v, datetime.time())
     return v
 
 

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from tabloom.plans import equipment as E
 from tabloom.sources.tables import read_table
-from tabloom.sources.text_io import MISSING_TOKENS, read_csv, read_json_records, write_csv
+from tabloom.sources.text_io import (
+    MISSING_TOKENS,
+    profile_text,
+    read_csv,
+    read_json_records,
+    write_csv,
+)
 
 
 def _tmp():
@@ -33,7 +39,29 @@ def test_missing_tokens_and_odd_names(spark):
         fh.write("Id,1stFlr,Zone\n1,10,NA\n2,NA,None\n3,,na\n4,5, NA\n")
     df = read_csv(spark, folder, None).orderBy("Id").collect()
     assert [r["Zone"] for r in df] == [None, None, "na", " NA"]
-    assert [r["1stFlr"] for r in df] == ["10", None, None, "5"]
+    assert [r["1stFlr"] for r in df] == [10, None, None, 5]
+
+
+def test_types_inferred_from_text(spark):
+    # made-up cells: a number beyond 64 bits, equal numbers written differently, no value at all
+    rows = [("1", "1.0", "9223372036854775808", "7", None, "1 "),
+            ("+1", "1e0", "5", "x", None, "1"), ("-3", None, "5", "7", None, "1"),
+            (None, "1", "5", "7", None, "1")]
+    table = spark.createDataFrame(rows, "a string, b string, c string, d string, e string, f string")
+    got = {r["column_name"]: tuple(r)[1:] for r in profile_text([table, table.select("b")]).collect()}
+    assert got == {"a": (0, "bigint", 1, 2), "b": (1, "double", 2, 1), "c": (2, "double", 0, 2),
+                   "d": (3, "string", 0, 2), "e": (4, "double", 4, 0), "f": (5, "string", 0, 2)}
+
+
+def test_csv_keeps_quotes_commas_and_line_breaks(spark):
+    # made-up text that a careless reader would cut
+    text = ['say "x", y', "two\nlines", " blanks ", "back\\slash", 'end"']
+    df = spark.createDataFrame(list(enumerate(text)), "id long, t string")
+    path = _tmp() + "/t"
+    write_csv(df, path)
+    back = read_csv(spark, path)
+    assert back.dtypes == [("id", "bigint"), ("t", "string")]
+    assert [r["t"] for r in back.orderBy("id").collect()] == text
 
 
 def test_json_records(spark):
