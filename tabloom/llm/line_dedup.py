@@ -1,14 +1,15 @@
-"""Removing passages that several documents share, as content-defined chunks of lines.
+"""Removing passages that several documents share, as runs of whole lines.
 
-A rolling hash over the hashes of two lines decides where a chunk ends, so a passage is cut
-alike wherever it stands.  A line as long as a passage is a chunk by itself.  Chunks whose
-hashes occur in more than one document are compared byte by byte, and stay only in the
-document with the smallest id.
+A passage is a run of lines with a minimum number of words.  Every such run is made up of
+windows that reach the minimum and are no longer than needed: the shortest one from each line
+on, and the shortest one up to each line.  A shared run therefore shows as windows with equal
+digests, wherever it stands and whatever surrounds it, and stays only in the document with the
+smallest id.  Digests are 128 bits of SHA-256, so equal digests mean equal lines.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .tables import saved, table
@@ -17,58 +18,74 @@ PASSAGE_WORDS = 50
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def _chunks(texts: DataFrame, passage_words: int) -> DataFrame:
-    """``(doc_id, version, first, last, hash)``: chunks of several lines or a long one."""
-    lines = F.transform(F.split("text", "\n"), lambda x: F.struct(
-        F.xxhash64(x).alias("hash"),
-        # a line with so many words has as many characters and separators
-        F.when(F.length(x) < 2 * passage_words - 1, False)
-        .otherwise(F.regexp_count(x, F.lit(WORD)) >= passage_words).alias("long")))
-    hashed = texts.where("text <> ''").select("doc_id", "version", lines.alias("lines"))
-
-    def ends(i):
-        line, before = F.get("lines", i), F.get("lines", i - 1)
-        after = F.get("lines", i + 1)
-        rolling = F.pmod(F.xxhash64(before["hash"], line["hash"]), F.lit(2)) == 0
-        return line["long"] | F.coalesce(after["long"], F.lit(True)) | rolling
-
-    places = F.filter(F.sequence(F.lit(0), F.size("lines") - 1), ends)
-    cut = hashed.select("*", places.alias("ends"))
-    spans = F.transform("ends", lambda end, k: F.struct(
-        F.coalesce(F.get("ends", k - 1) + 1, F.lit(0)).alias("first"), end.alias("last")))
-    chunks = cut.select("doc_id", "version", "lines", F.explode(spans).alias("c"))
-    whole = (F.col("c.last") > F.col("c.first")) | F.get("lines", F.col("c.first"))["long"]
-    rows = F.slice("lines", F.col("c.first") + 1, F.col("c.last") - F.col("c.first") + 1)
-    return chunks.where(whole).select("doc_id", "version", "c.first", "c.last",
-                                      F.xxhash64(rows).alias("hash"))
+def _windows(texts: DataFrame, passage_words: int) -> DataFrame:
+    """``(doc_id, version, first, last, digest)``: the windows of every text.
+
+    Lines without a word are passed over; those before a window's first line belong to it.
+    """
+    lines = F.filter(F.transform(F.split("text", "\n"), lambda x, i: F.struct(
+        i.alias("at"), F.regexp_count(x, F.lit(WORD)).alias("words"), F.sha2(x, 256).alias("digest"))),
+        lambda x: x["words"] > 0)
+    rows = texts.where("doc_id IS NOT NULL AND text <> ''").select("doc_id", "version", lines.alias("lines"))
+
+    def reach(near: Column) -> Column:
+        """How many of the lines, in order, reach the minimum, and their words."""
+        start = F.struct(F.lit(0).alias("words"), F.lit(0).alias("n"))
+        return F.aggregate(near, start, lambda acc, x: F.when(acc["words"] >= passage_words, acc).otherwise(
+            F.struct((acc["words"] + x["words"]).alias("words"), (acc["n"] + 1).alias("n"))))
+
+    def onward(x: Column, k: Column) -> Column:
+        return F.struct(k.alias("from"), reach(F.slice("lines", k + 1, passage_words)).alias("r"))
+
+    def back(x: Column, k: Column) -> Column:
+        low = F.greatest(k - (passage_words - 1), F.lit(0))
+        found = reach(F.reverse(F.slice("lines", low + 1, k - low + 1)))
+        # without its last line it is too short: then it is also the shortest from its first line on
+        return F.struct((k + 1 - found["n"]).alias("from"), F.struct(
+            (found["words"] - x["words"]).alias("words"), found["n"].alias("n")).alias("r"))
+
+    spans = F.filter(F.concat(F.transform("lines", onward), F.transform("lines", back)),
+                     lambda s: s["r"]["words"] >= passage_words)
+
+    def window(s: Column) -> Column:
+        inside = F.transform(F.slice("lines", s["from"] + 1, s["r"]["n"]), lambda x: x["digest"])
+        return F.struct(
+            F.coalesce(F.get("lines", s["from"] - 1)["at"] + 1, F.lit(0)).alias("first"),
+            F.get("lines", s["from"] + s["r"]["n"] - 1)["at"].alias("last"),
+            F.unhex(F.substring(F.sha2(F.array_join(inside, ""), 256), 1, 32)).alias("digest"))
+
+    return (rows.select("doc_id", "version", F.explode(F.transform(spans, window)).alias("w"))
+            .select("doc_id", "version", "w.*"))
+
+
+def _joined(windows: Column) -> Column:
+    """Runs ``(first, last)`` of overlapping or adjacent windows; a later start never ends earlier."""
+    first = F.filter(windows, lambda x, k: F.coalesce(
+        F.get(windows, k - 1)["last"] + 1 < x["first"], F.lit(True)))
+    last = F.filter(windows, lambda x, k: F.coalesce(
+        F.get(windows, k + 1)["first"] > x["last"] + 1, F.lit(True)))
+    return F.zip_with(first, last, lambda a, b: F.struct(a["first"].alias("first"), b["last"].alias("last")))
 
 
 def drop_shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          passage_words: int = PASSAGE_WORDS) -> DataFrame:
     """``docs`` with the same columns and rows, without repeated passages in the text.
 
-    What is left of a text keeps its lines in order; it may be empty.  A passage repeated
-    within one document only stays.  Null and empty texts, and rows with a null id, stay as
-    they are.  Rows with equal id and text are treated alike.
+    Every run of lines with ``passage_words`` words or more that a document with a smaller id
+    has too is removed whole, with the blank lines in and before it; shorter runs stay.  Blank
+    lines make no difference between passages.  What is left of a text keeps its lines in
+    order; it may be empty.  A passage repeated within one document only stays.  Null and
+    empty texts, and rows with a null id, stay as they are.  Rows with equal id and text are
+    treated alike.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("version"),
                         F.col(text_col).alias("text"))
-    chunks = saved(_chunks(texts, passage_words), "chunks")
-    shared = (chunks.groupBy("hash").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-              .where("low < high").select("hash"))
-    places = (chunks.join(shared, "hash").groupBy("doc_id", "version")
-              .agg(F.collect_set(F.struct("first", "last", "hash")).alias("places")))
-    candidates = (texts.join(places.hint("shuffle_hash"), ["doc_id", "version"])
-                  .select("doc_id", "version", F.split("text", "\n").alias("lines"),
-                          F.explode("places").alias("p"))
-                  .select("doc_id", "version", "p.*", F.array_join(F.slice(
-                      "lines", F.col("p.first") + 1, F.col("p.last") - F.col("p.first") + 1), "\n")
-                      .alias("passage")))
-    candidates = saved(candidates, "shared-passages")
-    kept = candidates.groupBy("hash", "passage").agg(F.min("doc_id").alias("keeper"))
-    drop = (candidates.join(kept, ["hash", "passage"]).where("doc_id > keeper")
-            .groupBy("doc_id", "version")
-            .agg(F.collect_set(F.struct("first", "last")).alias("drop")))
+    windows = saved(_windows(texts, passage_words), "windows")
+    shared = (windows.groupBy("digest").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("high"))
+              .where("keeper < high").select("digest", "keeper"))
+    drop = (windows.join(shared, "digest").where("doc_id > keeper").groupBy("doc_id", "version")
+            .agg(F.array_sort(F.collect_set(F.struct("first", "last"))).alias("windows"))
+            .select("doc_id", "version", _joined(F.col("windows")).alias("drop")))
 
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("doc_id"),
                        F.xxhash64(text_col).alias("version"))

@@ -129,8 +129,42 @@ def test_shared_passages_stay_once(spark):
     assert {i: found[i].body for i in (1, 3, 5, 6, 7, 8, None)} == {
         i: t for i, t in texts if i in (1, 3, 5, 6, 7, 8, None)}
     assert found[4].body == own[5]
-    kept = found[2].body.split("\n")
-    assert kept[0] == own[2] and len(kept) < 8 and found[2].first == "x"
+    assert found[2].body == own[2] and found[2].first == "x"
+
+
+def test_shared_runs_go_whole_and_short_ones_stay(spark):
+    rng = random.Random(9)
+    texts = []
+    pool = [prose(rng, n) for n in (1, 2, 3, 8, 20, 45, 49, 50, 70) for _ in range(3)]
+    lines = [" ".join(x) for x in pool]
+    for i in range(60):
+        text = []
+        for _ in range(rng.randint(1, 5)):
+            at = rng.randrange(len(lines))
+            text += [" ".join(prose(rng, 3)), *lines[at:at + rng.randint(1, 6)]]
+        texts.append((i, "\n".join(text)))
+    split = [t.split("\n") for _, t in texts]
+    want = {}
+    for i, mine in enumerate(split):
+        gone = set()
+        for other in split[:i]:
+            for a in range(len(mine)):
+                for b in range(len(other)):
+                    n = 0
+                    while a + n < len(mine) and b + n < len(other) and mine[a + n] == other[b + n]:
+                        n += 1
+                    if len(" ".join(mine[a:a + n]).split()) >= 50:
+                        gone |= set(range(a, a + n))
+        want[i] = "\n".join(x for k, x in enumerate(mine) if k not in gone)
+    found = line_dedup.drop_shared_passages(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in found.collect()} == want
+
+
+def test_blank_lines_go_with_the_passage_after_them(spark):
+    a, b = (" ".join(prose(random.Random(i), 30)) for i in (1, 2))
+    texts = [(1, f"{a}\n\n{b}"), (2, f"own\n\n{a}\n\n{b}\n\nend"), (3, "}\n}\n\nx"), (4, "}\n}\n\ny")]
+    found = line_dedup.drop_shared_passages(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in found.collect()} == dict(texts) | {2: "own\n\nend"}
 
 
 def test_item_passages_match_a_scan(spark, docs, rows):
