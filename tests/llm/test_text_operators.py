@@ -167,6 +167,13 @@ def test_blank_lines_go_with_the_passage_after_them(spark):
     assert {r.doc_id: r.text for r in found.collect()} == dict(texts) | {2: "own\n\nend"}
 
 
+def test_short_shared_runs_stay(spark):
+    pairs = [f"# Part {i}\n}} {i}" for i in range(30)]
+    texts = [(i, f"own {i}\n" + "\n".join(f"{p}\nown {i} {k}" for k, p in enumerate(pairs))) for i in (1, 2)]
+    found = line_dedup.drop_shared_passages(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in found.collect()} == dict(texts)
+
+
 def test_item_passages_match_a_scan(spark, docs, rows):
     items = [(1, " ".join(rows[20][1].split()[3:25])), (2, "Two, words"), (3, None), (4, "..."),
              (5, rows[-1][1]), (5, rows[-1][1]), (6, "not there at all")]
