@@ -49,7 +49,10 @@ def _pack(rows: int):
 
 def best_of_tile(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, rows: np.ndarray,
                  k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(query_id, vec_id, score)`` of each query's ``k`` best rows, ties to smaller ids."""
+    """``(query_id, vec_id, score)`` of each query's ``k`` best rows, ties to smaller ids.
+
+    Rows with the same id and score count once.
+    """
     exact = np.abs(queries).max(initial=0) * np.abs(rows).max(initial=0) * rows.shape[1]
     if exact < 2.0 ** 53:
         scores = queries @ rows.T
@@ -61,6 +64,12 @@ def best_of_tile(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, ro
                            for row in whole[0] @ whole[1].T], np.int64)
         least = low
     scores[query_ids[:, None] == ids] = least
+    repeated, copies = np.unique(ids, return_counts=True)
+    for i in repeated[copies > 1]:
+        same = np.flatnonzero(ids == i)
+        found = np.sort(scores[:, same], axis=1)
+        found[:, 1:][found[:, 1:] == found[:, :-1]] = least
+        scores[:, same] = found
     k = min(k, len(ids))
     bar = np.partition(scores, len(ids) - k, axis=1)[:, [len(ids) - k]]
     q, v = np.nonzero((scores >= bar) & (scores != least))

@@ -229,6 +229,15 @@ def test_top_products_match_sorting(spark):
     assert {tuple(r) for r in found.collect()} == want
 
 
+def test_repeated_vectors_leave_room_for_others(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(1, 10)]
+    rows += [(9, [9.0, 1.0])] * 6 + [(8, [8.0, 1.0]), (8, [9.0, -8.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(1)
+    queries = spark.createDataFrame([(0, [1.0, 0.0])], "vec_id long, embedding array<double>")
+    found = [(r.rank, r.vec_id, r.score) for r in topk.top_products(vectors, queries).collect()]
+    assert sorted(found) == [(1, 8, 9), (2, 9, 9), (3, 8, 8), (4, 7, 7), (5, 6, 6)]
+
+
 def test_products_beyond_doubles_are_exact():
     big = np.array([[2.0 ** 30, 1.0], [2.0 ** 30, 3.0]])
     _, ids, scores = topk.best_of_tile(np.array([9]), big[:1], np.array([1, 2]), big, 1)
