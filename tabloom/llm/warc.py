@@ -10,6 +10,7 @@ from __future__ import annotations
 import gzip
 from collections.abc import Iterator
 from urllib.parse import quote
+from uuid import uuid4
 
 import pandas as pd
 import pyarrow as pa
@@ -63,16 +64,25 @@ def _record(headers: dict[str, object], block: bytes) -> bytes:
     return b"\r\n".join([*lines, b"Content-Length: %d" % len(block), b"", block])
 
 
-def page_records(key: int, url: str | None, payload: bytes, digest: str, first: int | None,
-                 date: str) -> Iterator[bytes]:
-    """The records of one page; ``first`` is the page whose payload it repeats, if any."""
+def _new_id() -> str:
+    return f"<urn:uuid:{uuid4()}>"
+
+
+def page_records(key: int | None, url: str | None, payload: bytes, digest: str, record: str | None,
+                 first: str | None, date: str) -> Iterator[bytes]:
+    """The records of one page.
+
+    ``record`` is the id of its record if others refer to it, and ``first`` that of the record
+    whose payload it repeats, if any.
+    """
+    record = record or _new_id()
     url = None if url is None else quote(url, safe=":/?#[]@!$&'()*+,;=%")
-    headers = {"WARC-Type": "response", "WARC-Record-ID": f"<urn:page:{key}>", "WARC-Date": date,
-               "WARC-Target-URI": url, "WARC-Payload-Digest": f"sha1:{digest}",
+    headers = {"WARC-Type": "response", "WARC-Record-ID": record, "Page-ID": key,
+               "WARC-Date": date, "WARC-Target-URI": url, "WARC-Payload-Digest": f"sha1:{digest}",
                "Content-Type": "application/http; msgtype=response"}
     if first is not None:
         yield _record(headers | {"WARC-Type": "revisit", "WARC-Profile": PROFILE,
-                                 "WARC-Refers-To": f"<urn:page:{first}>"}, b"")
+                                 "WARC-Refers-To": first}, b"")
         return
     block = (b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
              b"Transfer-Encoding: chunked\r\n\r\n" + chunked(payload))
@@ -83,9 +93,9 @@ def page_records(key: int, url: str | None, payload: bytes, digest: str, first:
     yield _record(headers | {"WARC-Segment-Number": 1}, pieces[0])
     for number, piece in enumerate(pieces[1:], 2):
         yield _record({
-            "WARC-Type": "continuation", "WARC-Record-ID": f"<urn:page:{key}:{number}>",
+            "WARC-Type": "continuation", "WARC-Record-ID": _new_id(),
             "WARC-Date": date, "WARC-Segment-Number": number,
-            "WARC-Segment-Origin-ID": f"<urn:page:{key}>",
+            "WARC-Segment-Origin-ID": record,
             "WARC-Segment-Total-Length": len(block) if number == len(pieces) else None}, piece)
 
 
@@ -113,18 +123,34 @@ def write_warc(pages: DataFrame, path: str, id_col: str = "page_id", url_col: st
     """Archive every row of ``pages`` in gzip files below ``path``, with the html in UTF-8 as its payload.
 
     Of pages with equal payloads of ``REVISIT_BYTES`` or more, the one with the largest id is
-    a response and the others revisit it.  A null html is an empty payload and a null url is
-    left out.  Ids must be unique and not null.
+    a response and the others revisit it.  A null html is an empty payload; a null url or id
+    is left out.  Each row has a record id of its own, also where rows or ids repeat.
     """
     payload = F.coalesce(F.col(html_col), F.lit("")).cast("binary")
     rows = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"),
                         payload.alias("payload"), F.sha1(payload).alias("digest"))
-    sizes = rows.select("id", "digest", F.length("payload").alias("bytes"))
+    sizes = rows.select("id", "url", "digest", F.length("payload").alias("bytes"))
     mean = sizes.agg(F.avg("bytes")).first()[0] or 0
-    kept = (sizes.where(F.col("bytes") >= REVISIT_BYTES).groupBy("digest")
-            .agg(F.max("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
-    records = rows.join(kept, "digest", "left").select(
-        "id", "url", "payload", "digest", F.when(F.col("first") != F.col("id"), F.col("first")))
+    kept = (sizes.where(F.col("bytes") >= REVISIT_BYTES)
+            .groupBy("digest", "id", "url").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("digest").agg(F.max(F.struct("id", "url", "n")).alias("first"), F.sum("n").alias("n"))
+            .where("n > 1").select("digest", "first", F.format_string("<urn:uuid:%s>", F.uuid()).alias("to")))
+    kept = saved(kept, "repeated-payloads")  # the ids are drawn once
+    is_first = (F.col("first").isNotNull() & F.col("id").eqNullSafe(F.col("first.id"))
+                & F.col("url").eqNullSafe(F.col("first.url")))
+    records = (rows.join(kept, "digest", "left").where(~is_first | (F.col("first.n") == 1))
+               .select("id", "url", "payload", "digest", F.when(is_first, F.col("to")).alias("record"),
+                       F.when(~is_first, F.col("to")).alias("refers_to")))
+    several = kept.where("first.n > 1")
+    if not several.isEmpty():  # equal rows: one is the response, the others revisit it
+        none = F.lit(None).cast("string")
+        payloads = rows.join(several.select("digest"), "digest").groupBy("digest").agg(
+            F.max("payload").alias("payload"))
+        responses = several.join(payloads, "digest").select(
+            "first.id", "first.url", "payload", "digest", "to", none)
+        revisits = several.withColumn("copy", F.explode(F.sequence(F.lit(2), "first.n"))).select(
+            "first.id", "first.url", F.lit(b""), "digest", none, "to")
+        records = records.union(responses).union(revisits)
     (records.mapInArrow(_write(date), "value string").write
      .option("lineSep", "\r\n\r\n").option("compression", "gzip").option("maxRecordsPerFile", int(ARCHIVE_BYTES / (mean + 1000)))
      .text(path))
@@ -154,7 +180,7 @@ def http_payload(block: bytes) -> bytes | None:
 
 
 _FIELDS = {"record_id": "warc-record-id", "record_type": "warc-type", "url": "warc-target-uri",
-           "refers_to": "warc-refers-to", "digest": "warc-payload-digest",
+           "page_id": "page-id", "refers_to": "warc-refers-to", "digest": "warc-payload-digest",
            "origin": "warc-segment-origin-id", "segment": "warc-segment-number",
            "total": "warc-segment-total-length"}
 _NUMBERS = ("segment", "total")
@@ -191,8 +217,8 @@ def _join_segments(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """``(record_id, record_type, url, refers_to, digest, payload)`` of every record in the
-    archives below ``path``, plain or gzipped, with segments joined.
+    """``(record_id, record_type, url, page_id, refers_to, digest, payload)`` of every record in
+    the archives below ``path``, plain or gzipped, with segments joined.
 
     The payload is null if a segment is missing, the total length differs or the chunked
     framing is broken.  An archive is read as one value, so it has to fit in memory.
@@ -210,15 +236,13 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, read the archives back and report each page's payload."""
     path = work_path(spark, "archives")
     write_warc(table(spark, data_dir, "pages"), path)
-
-    def page(record: str):
-        return F.regexp_extract(record, r"^<urn:page:(-?\d+)>$", 1).try_cast("long")
-
     read = saved(read_warc(spark, path).select(
-        page("record_id").alias("page_id"), F.length("payload").cast("long").alias("payload_bytes"),
-        F.sha1("payload").alias("payload_digest"), "record_type", page("refers_to").alias("refers_to")),
+        F.col("page_id").cast("long").alias("page_id"), F.length("payload").cast("long").alias("payload_bytes"),
+        F.sha1("payload").alias("payload_digest"), "record_type", "record_id", "refers_to"),
         "archived-pages")
-    first = read.where("record_type = 'response'").select(
-        F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest")
-    revisits = read.where("record_type = 'revisit'").drop("payload_bytes", "payload_digest")
-    return read.where("record_type = 'response'").unionByName(revisits.join(first, "refers_to"))
+    responses = read.where("record_type = 'response'")
+    first = responses.select("record_id", "payload_bytes", "payload_digest", F.col("page_id").alias("refers_to"))
+    revisits = read.where("record_type = 'revisit'").select(
+        "page_id", "record_type", F.col("refers_to").alias("record_id")).join(first, "record_id")
+    return (responses.withColumn("refers_to", F.lit(None).cast("long")).drop("record_id")
+            .unionByName(revisits.drop("record_id")))

@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tempfile
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -251,15 +252,29 @@ def test_archives_return_every_payload(spark):
              (5, "u", "x" * 999), (6, "u", "x" * 999), (7, "u", " ".join(prose(rng, 400)))]
     path = work_path(spark, "test-archives")
     warc.write_warc(spark.createDataFrame(pages, "page_id long, url string, html string"), path)
-    found = {r.record_id: r for r in warc.read_warc(spark, path).collect()}
+    found = {int(r.page_id): r for r in warc.read_warc(spark, path).collect()}
     assert len(found) == len(pages)
     for i, _, html in pages[1:]:
-        assert bytes(found[f"<urn:page:{i}>"].payload) == (html or "").encode()
-    repeat = found["<urn:page:1>"]
-    assert (repeat.record_type, repeat.refers_to) == ("revisit", "<urn:page:2>")
+        assert bytes(found[i].payload) == (html or "").encode()
+    repeat = found[1]
+    assert (repeat.record_type, repeat.refers_to) == ("revisit", found[2].record_id)
     assert repeat.digest == "sha1:" + hashlib.sha1(long.encode()).hexdigest()
 
 
+def test_repeated_pages_and_null_ids_are_archived_row_by_row(spark):
+    rng = random.Random(11)
+    texts = [" ".join(prose(rng, 3000)) for _ in range(4)]
+    pages = [(1, "u", texts[0])] * 3 + [(0, "u", texts[0]), (2, "u", texts[1]), (2, "u", texts[2]),
+             (None, "u", texts[3]), (None, None, texts[3]), (None, "u", "short"), (3, "u", "short"), (3, "u", "short")]
+    folder = tempfile.mkdtemp(prefix="pages-", dir="/tmp")
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{folder}/pages.parquet")
+    found = warc.archived_pages(spark, folder).collect()
+    sha1 = lambda text: hashlib.sha1(text.encode()).hexdigest()
+    assert (Counter((r.page_id, r.payload_bytes, r.payload_digest) for r in found)
+            == Counter((i, len(text), sha1(text)) for i, _, text in pages))
+    assert Counter(r.record_type for r in found if r.payload_digest == sha1(texts[0])) == {"response": 1, "revisit": 3}
+
+
 def test_broken_chunks_are_reported():
     whole = warc.chunked(b"abc" * 4000)
     assert warc.unchunked(whole) == b"abc" * 4000
