@@ -8,7 +8,7 @@
    meet.  Which shingles are widespread is estimated; it affects the work, not the result.
 2. **Candidate groups** are the connected components over equal keys.
 3. **Tiles.**  A group is cut into size bands and each band into blocks of bounded size;
-   only blocks of the same or adjacent bands meet in a tile, since sets whose sizes differ
+   only blocks of the same or near bands meet in a tile, since sets whose sizes differ
    more cannot be similar.  In a tile, hashed bitmaps bound each overlap from above, and the
    pairs that remain are decided by intersecting the sorted shingle arrays.  Documents that
    are already connected are not compared again.
@@ -71,6 +71,11 @@ class SizeLevels:
     def of(self, size: int) -> int:
         return bisect_left(self.upper, size)
 
+    def apart(self) -> int:
+        """How many levels apart two similar sets can be."""
+        most = [100 * x // self.percent for x in self.upper]
+        return max(self.of(x) - level for level, x in enumerate(most) if x <= self.upper[-1])
+
     def keys(self, hashes: np.ndarray, widespread: np.ndarray) -> np.ndarray:
         """The part hashes under which a set meets every set similar but not equal to it.
 
@@ -214,7 +219,8 @@ def _compare(words: int, percent: int):
 
 def _tiles(members: DataFrame, percent: int) -> DataFrame:
     """``(doc_id, tile)`` for ``members (doc_id, n_shingles, component)``."""
-    upper = F.array(*[F.lit(x) for x in SizeLevels(percent).upper])
+    levels = SizeLevels(percent)
+    upper, apart = F.array(*[F.lit(x) for x in levels.upper]), levels.apart()
     sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("n"))
     band = F.when(F.col("n") <= BLOCK_ROWS, 0).otherwise(
         F.size(F.filter(upper, lambda x: x < F.col("n_shingles"))))
@@ -239,7 +245,7 @@ def _tiles(members: DataFrame, percent: int) -> DataFrame:
             "component", F.least(here, place(other, i)), F.greatest(here, place(other, i))))
 
     return (banded.join(blocks, "component").withColumn("mine", mine)
-            .select("doc_id", F.explode(F.concat(*map(tiles_with, (-1, 0, 1)))).alias("tile")))
+            .select("doc_id", F.explode(F.concat(*map(tiles_with, range(-apart, apart + 1)))).alias("tile")))
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -70,6 +70,14 @@ def test_similar_groups_match_all_pairs(docs, rows, words, percent):
     assert len(found) == len(rows)
 
 
+def test_similar_sets_of_very_different_sizes_meet_in_large_groups(spark):
+    words = [f"w{i}" for i in range(114)]
+    texts = [(0, " ".join(words[:81]))] + [(i, " ".join([*words, f"own{i}"])) for i in range(1, 300)]
+    found = jaccard.similar_groups(spark.createDataFrame(texts, "doc_id long, text string"), words=1, percent=70)
+    assert {r.component_id for r in found.collect()} == {0}
+    assert [jaccard.SizeLevels(p).apart() for p in (85, 80)] == [1, 1]
+
+
 def test_every_similar_pair_of_sets_shares_a_key():
     rng = np.random.default_rng(1)
     levels = jaccard.SizeLevels(85)
