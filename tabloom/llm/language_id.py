@@ -6,15 +6,18 @@ a byte never seen there costs the context's escape (method C) and is then coded
 shorter.  The language whose frozen tree gives the whole text the shortest code wins.
 
 As the trees are frozen, the code lengths of every known four-byte string are worked out
-once, for all languages, and scoring is one table lookup for each byte of text.
+once, for all languages, and scoring is one table lookup for each byte of text.  Trees too
+large for one task stay a table of strings, which is joined with the strings of the texts.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,14 +66,20 @@ def _groups(texts: list[bytes]) -> Iterator[list[bytes]]:
 
 
 class ContextTrees:
-    """Code lengths in bits for each language, from counts of four-byte strings."""
+    """Code lengths in bits for each language, from counts of four-byte strings.
+
+    With a lower ``order``, the counts are of strings one byte longer than that.  ``below`` has
+    the lower orders already; the counts then need to be whole only for the longer contexts.
+    """
 
     def __init__(self, languages: list[str], string: np.ndarray, language: np.ndarray,
-                 count: np.ndarray):
+                 count: np.ndarray, order: int = ORDER, below: ContextTrees | None = None):
         self.languages = languages
-        n = len(languages)
-        self.known, self.bits, self.contexts, self.escape = [], [], [], []
-        for order in range(ORDER + 1):
+        n, longest = len(languages), order
+        self.known, self.bits, self.contexts, self.escape = (
+            list(x) for x in ((below.known, below.bits, below.contexts, below.escape)
+                              if below else ([], [], [], [])))
+        for order in range(len(self.known), longest + 1):
             short = string & np.uint32((1 << (8 * (order + 1))) - 1)
             keys, at = np.unique(short, return_inverse=True)
             counts = np.zeros((len(keys), n))
@@ -90,6 +99,8 @@ class ContextTrees:
             self.bits.append(bits)
             self.contexts.append(contexts)
             self.escape.append(escape)
+        if longest < ORDER or below:
+            return
         seen = np.bincount(np.searchsorted(keys, string), count)
         self.slot = np.zeros(1 << _SLOT_BITS, np.int32)
         by_use = np.argsort(seen, kind="stable")  # of strings that share a slot, the commonest
@@ -118,6 +129,11 @@ class ContextTrees:
             out[new] = escape + self._lookup(order - 1, self._shorten(strings[new], order))
         return out
 
+    def string_bits(self, strings: np.ndarray) -> np.ndarray:
+        """Bits that each language needs for the last byte of each four-byte string."""
+        order = len(self.known) - 1
+        return self._lookup(order, self._shorten(strings, order + 1))
+
     def code_lengths(self, texts: list[bytes]) -> np.ndarray:
         """Bits that each language needs for each text."""
         return np.concatenate([self._code_lengths(group) for group in _groups(texts)])
@@ -138,6 +154,15 @@ class ContextTrees:
         return out
 
 
+@dataclass
+class StoredTrees:
+    """Trees as a table ``counts (language, string, n)``, with the shortest contexts in memory."""
+
+    languages: list[str]
+    counts: DataFrame
+    shorter: ContextTrees
+
+
 def _count(languages: list[str]):
     index = {x: i for i, x in enumerate(languages)}
 
@@ -167,11 +192,11 @@ def _count(languages: list[str]):
 
 
 def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
-                  max_strings: int = MAX_STRINGS) -> ContextTrees | None:
+                  max_strings: int = MAX_STRINGS) -> ContextTrees | StoredTrees | None:
     """Learn the trees from every row with a text and a language; None if there is none.
 
-    Counts cover all rows.  The trees keep about the ``max_strings`` commonest four-byte
-    strings over all languages, which bounds what the driver and each task hold.
+    Counts cover all rows and strings.  With more than ``max_strings`` pairs of a language and
+    a four-byte string the trees stay a table, which bounds what the driver and each task hold.
     """
     known = docs.select(F.col(text_col).cast("binary").alias("text"),
                         F.col(lang_col).cast("string").alias("lang")
@@ -181,13 +206,16 @@ def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
         return None
     counts = saved(known.mapInArrow(_count(languages), "language int, string long, n long")
                    .groupBy("language", "string").agg(F.sum("n").alias("n")), "string-counts")
-    rows = counts.count()
-    if rows > max_strings:
-        rare = counts.approxQuantile("n", [1 - max_strings / rows], 0.001)[0]
-        counts = counts.where(F.col("n") > rare)
-    counts = counts.orderBy("string", "language").toPandas()
-    return ContextTrees(languages, counts["string"].to_numpy(np.uint32),
-                        counts["language"].to_numpy(np.int64), counts["n"].to_numpy(np.float64))
+    if counts.count() <= max_strings:
+        return ContextTrees(languages, *_arrays(counts.orderBy("string", "language").toPandas()))
+    pairs = counts.groupBy("language", F.col("string").bitwiseAND(0xFFFF).alias("string")).agg(
+        F.sum("n").alias("n"))
+    return StoredTrees(languages, counts, ContextTrees(languages, *_arrays(pairs.toPandas()), order=1))
+
+
+def _arrays(counts: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return (counts["string"].to_numpy(np.uint32), counts["language"].to_numpy(np.int64),
+            counts["n"].to_numpy(np.float64))
 
 
 def _score(shared):
@@ -211,8 +239,53 @@ def _score(shared):
     return run
 
 
-def identify_languages(docs: DataFrame, trees: ContextTrees | None, keep: list[str | Column],
-                       text_col: str = "text") -> DataFrame:
+def _text_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            if text and _HAS_LETTER.search(text.decode("utf-8", "replace")):
+                strings, n = np.unique(byte_strings([text])[0], return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(n), row), pa.int64()), pa.array(strings, pa.int64()),
+                     pa.array(n, pa.int64())], ["_row", "string", "times"])
+
+
+def _string_bits(shared):
+    def run(counts: pd.DataFrame, strings: pd.DataFrame) -> pd.DataFrame:
+        trees = shared.value
+        if len(counts) and len(strings):
+            trees = ContextTrees(trees.languages, *_arrays(counts), below=trees)
+        bits = trees.string_bits(strings["string"].to_numpy(np.uint32))
+        return pd.DataFrame({"string": strings["string"], "bits": list(bits)})
+    return run
+
+
+def _identify_by_join(rows: DataFrame, trees: StoredTrees) -> DataFrame:
+    """Like ``_score``, with the strings of the texts joined to the table of strings.
+
+    Strings with the same two bytes in the middle have all that their contexts of two and
+    three bytes need, so the code lengths are worked out for each such group alone.
+    """
+    rows = saved(rows.withColumn("_row", F.monotonically_increasing_id()), "texts")
+    strings = rows.select("_row", "_text").mapInArrow(_text_strings, "_row long, string long, times long")
+    middle = F.shiftright("string", 8).bitwiseAND(0xFFFF)
+    shorter = rows.sparkSession.sparkContext.broadcast(trees.shorter)
+    bits = saved(trees.counts.groupBy(middle.alias("middle")).cogroup(
+        strings.select("string").distinct().groupBy(middle.alias("middle")))
+        .applyInPandas(_string_bits(shorter), "string long, bits array<double>"), "string-bits")
+    sums = strings.join(bits, "string").groupBy("_row").agg(F.array(*[
+        F.sum(F.col("times") * F.col("bits")[i]) for i in range(len(trees.languages))]).alias("_bits"))
+    least = F.array_min("_bits")
+    odds = F.aggregate("_bits", F.lit(0.0), lambda total, x: total + F.pow(
+        F.lit(2.0), F.greatest(least - x, F.lit(-1000.0))))
+    name = F.element_at(F.array(*map(F.lit, trees.languages)), F.array_position("_bits", least).cast("int"))
+    return rows.join(sums, "_row", "left").select(
+        *[c for c in rows.columns if c not in ("_row", "_text")],
+        F.when(F.col("_bits").isNull(), "und").otherwise(name).alias("lang_pred"),
+        F.when(F.col("_bits").isNull(), 0.0).otherwise(1 / odds).alias("score"))
+
+
+def identify_languages(docs: DataFrame, trees: ContextTrees | StoredTrees | None,
+                       keep: list[str | Column], text_col: str = "text") -> DataFrame:
     """The ``keep`` columns of every row with ``lang_pred`` and ``score``.
 
     ``score`` is the posterior probability of the language among those learned.  A text
@@ -220,6 +293,8 @@ def identify_languages(docs: DataFrame, trees: ContextTrees | None, keep: list[s
     was learned.
     """
     rows = docs.select(*keep, F.col(text_col).cast("binary").alias("_text"))
+    if isinstance(trees, StoredTrees):
+        return _identify_by_join(rows, trees)
     out = rows.drop("_text").withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)})
     return rows.mapInArrow(_score(docs.sparkSession.sparkContext.broadcast(trees)), out.schema)
 

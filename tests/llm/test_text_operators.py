@@ -304,6 +304,21 @@ def test_languages_are_told_apart(spark):
     assert {r.lang_pred for r in language_id.identify_languages(docs, nothing, ["doc_id"]).collect()} == {"und"}
 
 
+def test_trees_kept_as_a_table_give_the_same_languages(spark):
+    rng = random.Random(12)
+    letters = {"hot": "abcdefghijklmnop", "rare": "ijklmnop"}
+    rows = [(i, " ".join("".join(rng.choices(letters[k], k=5)) for _ in range(30)), k)
+            for i, k in enumerate(["hot"] * 60 + ["rare"] * 3)]
+    more = [(100, None, None), (101, "12 !?", None), (102, "Ünseen wörds", None), (103, "qrst mnrs", None)]
+    docs = spark.createDataFrame(rows + more, "doc_id long, text string, lang string")
+    whole, stored = ({r.doc_id: r for r in language_id.identify_languages(
+        docs, language_id.fit_languages(docs, max_strings=n), ["doc_id"]).collect()} for n in (10 ** 6, 50))
+    assert len(stored) == len(rows) + len(more)
+    assert {i: r.lang_pred for i, r in stored.items()} == {i: r.lang_pred for i, r in whole.items()}
+    assert all(stored[i].score == pytest.approx(r.score, rel=1e-3) for i, r in whole.items())
+    assert all(stored[i].lang_pred == "rare" for i in (60, 61, 62))
+
+
 def test_code_lengths_follow_the_escape_rule():
     strings, starts = language_id.byte_strings([b"abab", b"ba"])
     assert list(starts) == [0, 4]
