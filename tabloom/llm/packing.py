@@ -39,11 +39,16 @@ class Tokens:
     """
 
     def __init__(self, definition: str):
-        self.definition = definition
-        self.encoder = None
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
+        from tokenizers import Tokenizer
 
-    def __getstate__(self) -> dict:
-        return {"definition": self.definition, "encoder": None}
+        self.encoder = Tokenizer.from_str(definition)
+        self.encoder.no_truncation()
+        self.encoder.no_padding()
+        self.known: dict[bytes, bytes] = {}
+        self.held = 0
+        apart = self._encode([b"a", b"b"])
+        self.by_word = self._encode([b" a \n\tb "]) == [b"".join(apart)]
 
     def _encode(self, texts: list[bytes]) -> list[bytes]:
         found = self.encoder.encode_batch_fast([t.decode("utf-8", "replace") for t in texts],
@@ -51,17 +56,6 @@ class Tokens:
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
     def __call__(self, text: bytes) -> bytes:
-        if self.encoder is None:
-            os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
-            from tokenizers import Tokenizer
-
-            self.encoder = Tokenizer.from_str(self.definition)
-            self.encoder.no_truncation()
-            self.encoder.no_padding()
-            self.known: dict[bytes, bytes] = {}
-            self.held = 0
-            apart = self._encode([b"a", b"b"])
-            self.by_word = self._encode([b" a \n\tb "]) == [b"".join(apart)]
         if not self.by_word:
             return self._encode([text])[0]
         words = text.split()
@@ -79,7 +73,10 @@ class Tokens:
 
 def _tokenize(shared, end_id: int, capacity: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, end = shared.value, np.array([end_id], "<u4").tobytes()
+        # a worker keeps the broadcast value, and so the words, for its next task
+        if "tokens" not in shared.value:
+            shared.value["tokens"] = Tokens(shared.value["definition"])
+        tokens, end = shared.value["tokens"], np.array([end_id], "<u4").tobytes()
         part = TaskContext.get().partitionId()
         windows, seen = 0, np.zeros(capacity, np.int64)
         for batch in batches:
@@ -183,7 +180,7 @@ def _cut(shared, capacity: int):
     kinds = [pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        plan = shared.value
+        plan = Plan(*shared.value)
         for batch in batches:
             rest = batch.column("rest").to_numpy().astype(np.int64)
             places = np.zeros(len(rest), np.int64)
@@ -226,7 +223,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, en
     """
     sc = docs.sparkSession.sparkContext
     with open(tokenizer, encoding="utf-8") as f:
-        shared = sc.broadcast(Tokens(f.read()))
+        shared = sc.broadcast({"definition": f.read()})
     rows = docs.select(F.col(id_col).alias("doc_id"),
                        F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
@@ -236,14 +233,15 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, en
 
     counts = saved(tokens.where("rest > 0").groupBy("part", "rest").count(), "remains")
     numbers = {r["rest"]: r["n"] for r in counts.groupBy("rest").agg(F.sum("count").alias("n")).collect()}
-    plan = sc.broadcast(plan_windows(numbers, capacity, max_slack))
+    plan = plan_windows(numbers, capacity, max_slack)
+    shared_plan = sc.broadcast((plan.length, plan.first, plan.times, plan.start, capacity))
     before = Window.partitionBy("rest").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     earlier = saved(counts.select("part", "rest", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("earlier")),
                     "remains-before")
     placed = tokens.join(earlier, ["part", "rest"], "left").select(
         "doc_id", "ids", "part", "windows", "rest",
         (F.coalesce("earlier", F.lit(0)) + F.col("place")).alias("number"))
-    return placed.mapInArrow(_cut(plan, capacity), f"doc_id {kind}, start long, ids binary, doc_tokens long, "
+    return placed.mapInArrow(_cut(shared_plan, capacity), f"doc_id {kind}, start long, ids binary, doc_tokens long, "
                                                    "sequence_id long, offset long")
 
 

@@ -180,11 +180,10 @@ def fit_whitening(rows: DataFrame, components: int = COMPONENTS) -> dict[int, Wh
     return fits
 
 
-def _whiten(shared):
+def _whiten(fits: dict[int, Whitening]):
     names = ["vec_id", "component", "n", "deviation", "whitened", "explained", "identity_error"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fits = shared.value
         for batch in batches:
             for ids, x in _by_length(batch.column(0), batch.column(1)):
                 fit = fits[x.shape[1]]
@@ -219,9 +218,9 @@ def whiten(vectors: DataFrame, components: int = COMPONENTS, id_col: str = "vec_
     rows = vectors.select(F.col(id_col).alias("vec_id"), F.col(vector_col).cast("array<long>").alias("x")).where(
         (F.size("x") > 0) & F.forall("x", lambda v: v.isNotNull()))
     kind = rows.schema["vec_id"].dataType.simpleString()
-    shared = vectors.sparkSession.sparkContext.broadcast(fit_whitening(rows, components))
-    return rows.mapInArrow(_whiten(shared), f"vec_id {kind}, component int, n long, deviation long, "
-                                            "whitened double, explained double, identity_error double")
+    return rows.mapInArrow(_whiten(fit_whitening(rows, components)),
+                           f"vec_id {kind}, component int, n long, deviation long, whitened double, "
+                           "explained double, identity_error double")
 
 
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
