@@ -75,6 +75,7 @@ class Layout:
         self.n_buffers = sum(math.prod(s) for _, s in self.buffers)
         # state = [params | adam m | adam v | buffers]
         self.size = 3 * self.n_params + self.n_buffers
+        self.gradients: dict[int, dict] = {}   # views of work arrays, by the array's id
 
     def views(self, state: np.ndarray) -> tuple[dict, dict, dict, dict]:
         """Named array views (no copies) of params, m, v and buffers."""
@@ -235,18 +236,16 @@ def train_step(spec: MLPSpec, lay: Layout, state: np.ndarray, step: int, lr: flo
         if i == 0:
             gw = G["W0"]
             gw[:spec.dense_dim] = a_in.T @ g
-            if sparse:
+            if idx is not None and idx.size:
                 # gradient rows of the one-hot block: only rows hit in this batch
                 rows, inverse = np.unique(idx, return_inverse=True)
-                inverse = inverse.reshape(idx.shape)
-                g_rows = np.zeros((len(rows), g.shape[1]), dtype=gw.dtype)
-                for j in range(idx.shape[1]):
-                    np.add.at(g_rows, inverse[:, j], g)
-            elif spec.sparse_width:
+                hits = np.zeros((len(rows), len(idx)), dtype=gw.dtype)
+                np.add.at(hits, (inverse.ravel(), np.repeat(np.arange(len(idx)), idx.shape[1])), 1)
+                g_rows = hits @ g
+            if spec.sparse_width and not sparse:
                 gw[spec.dense_dim:].fill(0.0)
                 if idx is not None and idx.size:
-                    for j in range(idx.shape[1]):
-                        np.add.at(gw, spec.dense_dim + idx[:, j], g)
+                    gw[spec.dense_dim + rows] = g_rows
         else:
             G[f"W{i}"][...] = a_in.T @ g
             g = g @ W.T
@@ -317,20 +316,16 @@ def _adam(w, mm, vv, g, lr, wd, optimizer, c1, c2) -> None:
     w -= tmp
 
 
-_VIEWS: dict = {}
-
-
 def _param_views(lay: Layout, flat: np.ndarray) -> dict:
-    """Named views of a parameter-sized flat array (cached per layout and buffer)."""
-    key = (id(lay), id(flat))
-    d = _VIEWS.get(key)
+    """Named views of a parameter-sized flat work array, which must outlive the layout."""
+    d = lay.gradients.get(id(flat))
     if d is None:
         d, base = {}, 0
         for name, shape in lay.params:
             k = math.prod(shape)
             d[name] = flat[base:base + k].reshape(shape)
             base += k
-        _VIEWS[key] = d
+        lay.gradients[id(flat)] = d
     return d
 
 

@@ -1,32 +1,32 @@
-"""Data-parallel training of :mod:`tabloom.models.mlp` networks, one Spark job per epoch.
-
-Training rows are hashed into shards of bounded size (``rows_per_shard``) per model and
-laid out one shard group per partition.  Each epoch:
-
-1. The current network states are broadcast.
-2. ``mapInArrow`` runs on every shard: it first evaluates the incoming state (inference
-   mode) on the shard's training and validation rows, then runs seeded mini-batch
-   steps over the shard's training rows and emits the updated state cut into chunks.
-3. The shard states are averaged chunk by chunk, weighted by row count and in shard order
-   (weights, optimizer moments and normalization statistics alike); a task holds one chunk
-   at a time.  The averaged chunks (one model's worth) come
-   back to the driver and become the next broadcast.
-
-With one shard this is the plain sequential mini-batch algorithm; with several it is
-model averaging.  Several independent models (cross-validation folds) train in the same
-jobs, each on its own shard groups.  The evaluation of epoch ``e`` rides in the job of
-epoch ``e + 1``; only when a plateau schedule could change the rate at the end of epoch
-``e`` does a separate evaluation job run first.
+"""Mini-batch training of :mod:`tabloom.models.mlp` networks in true batch order.
+
+The rows are hashed into shards of bounded size (``rows_per_shard``), which stay where they
+are, and a network travels from shard to shard.  On each it takes one optimizer step per batch;
+rows that don't fill a batch travel on with it, so that an epoch makes the same steps as one
+process that reads all shards in that order.  Several networks (cross-validation folds, other
+losses or rates) train at once, each on another shard.  All epochs run in one Spark job:
+
+* One shard: every network gets a task of its own with the rows it needs.
+* Several shards: a barrier stage, whose tasks pass the networks on after every round.  A round
+  takes about a second besides the training, so shards should be large.
+
+Which shards there are follows from the data alone, so a network doesn't depend on the cluster.
+A job that loses an executor starts again; ``epochs_per_job`` says how often the state returns
+to the driver, which may save it.
 """
 
 from __future__ import annotations
 
+import base64
 import math
+import pickle
 import time
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterator
+from dataclasses import asdict, dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark import BarrierTaskContext, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,16 +35,16 @@ from ..functions.hashing import seeded_hash
 from ..session import checkpoint_frame
 from .mlp import Layout, MLPSpec, forward_eval, init_state, loss_and_grad_out, train_step
 
+EVAL_ROWS = 8192
+BLOCK_ROWS = 64
+CHUNK_BYTES = 1 << 20
+
+# what a network's batches add up in an epoch: loss * rows, rows; then the seconds it took
+EPOCH_STATS = 3
 # per side: n, sum w, sum w*loss, sum loss, correct, sum squared log error
 SIDE_STATS = 6
-N_STATS = 2 + 2 * SIDE_STATS + 1   # rollup loss*rows, rows, train side, val side, steps
 
-CHUNK_SCHEMA = T.StructType([
-    T.StructField("model", T.IntegerType()), T.StructField("chunk", T.IntegerType()),
-    T.StructField("shard", T.IntegerType()), T.StructField("n", T.LongType()),
-    T.StructField("blob", T.BinaryType()), T.StructField("stats", T.BinaryType())])
-CHUNK_ARROW = pa.schema([("model", pa.int32()), ("chunk", pa.int32()), ("shard", pa.int32()),
-                         ("n", pa.int64()), ("blob", pa.binary()), ("stats", pa.binary())])
+RESULT = "model int, epoch int, shard int, part int, stats binary, state binary"
 
 
 @dataclass
@@ -68,20 +68,37 @@ class PlateauSchedule:
             return lr * self.factor
         return lr
 
-    def to_dict(self) -> dict:
-        return {"factor": self.factor, "patience": self.patience, "threshold": self.threshold,
-                "best": self.best, "bad_epochs": self.bad_epochs}
-
 
 @dataclass
 class TrainConfig:
     epochs: int
     batch_size: int
     seed: int = 42
-    rows_per_shard: int = 65_536
+    rows_per_shard: int = 1 << 18
+    schedule: PlateauSchedule | None = None
+    epochs_per_job: int = 1 << 30
+    max_tasks: int | None = None   # tasks that can run at once; by default, the session's
+
+
+@dataclass
+class Network:
+    """One network in training: its state and what it carries from shard to shard."""
+
+    state: np.ndarray
+    lr: float
+    step: int = 0
     schedule: PlateauSchedule | None = None
-    chunk_floats: int = 1 << 18
-    direct_collect_bytes: int = 64 << 20   # above this, shard states are reduced by Spark
+    waiting: tuple | None = None   # x, idx and y of rows that don't fill a batch yet
+    stats: np.ndarray = field(default_factory=lambda: np.zeros(EPOCH_STATS))
+
+    def packed(self) -> bytes:
+        """Only built-in types and arrays, so that workers need not have this package."""
+        return pickle.dumps({**vars(self), "schedule": self.schedule and asdict(self.schedule)})
+
+    @classmethod
+    def unpacked(cls, data: bytes) -> "Network":
+        values = pickle.loads(data)
+        return cls(**{**values, "schedule": values["schedule"] and PlateauSchedule(**values["schedule"])})
 
 
 @dataclass
@@ -89,300 +106,301 @@ class TrainState:
     """Everything needed to continue a run after a completed epoch."""
 
     epoch: int
-    states: dict[int, np.ndarray]
-    steps: dict[int, int]
-    lr: float
-    schedule: dict | None = None
+    networks: dict[int, Network]
     history: list[dict] = field(default_factory=list)
 
+    @property
+    def states(self) -> dict[int, np.ndarray]:
+        return {m: n.state for m, n in self.networks.items()}
+
+    def progress(self) -> dict:
+        """All but the weights, for saving as JSON."""
+        return {"epoch": self.epoch, "history": self.history, "networks": {
+            str(m): {"lr": n.lr, "step": n.step, "schedule": n.schedule and asdict(n.schedule)}
+            for m, n in self.networks.items()}}
+
+    @classmethod
+    def restored(cls, progress: dict, states: dict[int, np.ndarray]) -> "TrainState":
+        return cls(int(progress["epoch"]), {int(m): Network(
+            states[int(m)], n["lr"], n["step"], n["schedule"] and PlateauSchedule(**n["schedule"]))
+            for m, n in progress["networks"].items()}, progress["history"])
+
+
+# ------------------------------------------------------------------------- in a task
+
+def batch_bounds(n: int, size: int, at_end: bool, merge_single: bool) -> list[tuple[int, int]]:
+    """Ranges of the next batches among ``n`` waiting rows.
+
+    Before the end, only batches that the rest of the epoch cannot change are returned.  A last
+    batch of one row joins the one before it if ``merge_single`` (normalization needs two rows).
+    """
+    if not at_end:
+        whole = max(0, (n - 2) // size if merge_single else n // size)
+        return [(i * size, (i + 1) * size) for i in range(whole)]
+    starts = list(range(0, n, size))
+    if merge_single and len(starts) > 1 and n - starts[-1] == 1:
+        starts.pop()
+    return list(zip(starts, [*starts[1:], n]))
+
+
+@dataclass
+class Shard:
+    x: np.ndarray
+    idx: np.ndarray | None
+    y: np.ndarray
+    fold: np.ndarray   # -1: in no fold
 
-def _side_stats(spec: MLPSpec, state: np.ndarray, x: np.ndarray, idx: np.ndarray | None,
-                y: np.ndarray) -> np.ndarray:
+    def side(self, held_out: int | None, train: bool) -> np.ndarray:
+        if held_out is None:
+            return np.arange(len(self.y) if train else 0)
+        return np.flatnonzero((self.fold >= 0) & ((self.fold != held_out) == train))
+
+    def rows(self, at: np.ndarray) -> tuple:
+        return self.x[at], None if self.idx is None else self.idx[at], self.y[at]
+
+
+def _joined(a: tuple, b: tuple) -> tuple:
+    return tuple(None if v is None else np.concatenate([u, v]) for u, v in zip(a, b)) if len(b[2]) else a
+
+
+def train_on_shard(spec: MLPSpec, net: Network, shard: Shard, held_out: int | None, batch_size: int,
+                   seed: list[int], at_end: bool) -> None:
+    """Continue the network's epoch with the rows of one shard, in a seeded order."""
+    rng = np.random.default_rng(seed)
+    order = rng.permutation(shard.side(held_out, train=True))
+    before = 0 if net.waiting is None else len(net.waiting[2])
+    bounds = batch_bounds(before + len(order), batch_size, at_end, any(spec.batchnorm))
+    layout = Layout(spec)
+    views = layout.views(net.state)
+
+    def rows(a: int, b: int) -> tuple:
+        found = shard.rows(order[max(0, a - before):max(0, b - before)])
+        return found if a >= before else _joined(tuple(v if v is None else v[a:b] for v in net.waiting), found)
+
+    for a, b in bounds:
+        x, idx, y = rows(a, b)
+        net.step += 1
+        loss = train_step(spec, layout, net.state, net.step, net.lr, x, idx, y, rng, views)
+        net.stats[:2] += loss * (b - a), b - a
+    done = bounds[-1][1] if bounds else 0
+    net.waiting = None if at_end else rows(done, before + len(order))
+
+
+def side_stats(spec: MLPSpec, state: np.ndarray, shard: Shard, at: np.ndarray) -> np.ndarray:
     """Inference-mode sums over rows: n, sum w, sum w*loss, sum loss, correct, sq-log."""
     s = np.zeros(SIDE_STATS)
-    if len(y) == 0:
-        return s
-    out = forward_eval(spec, state, x, idx)
-    _, _, row = loss_and_grad_out(spec, out, y.astype(out.dtype))
-    s[0] = len(y)
-    if spec.loss == "ce":
-        yi = y.astype(np.int64)
-        w = (np.asarray(spec.class_weights)[yi] if spec.class_weights is not None
-             else np.ones(len(y)))
-        s[1], s[2], s[3] = w.sum(), (w * row).sum(), row.sum()
-        s[4] = float((np.argmax(out, axis=1) == yi).sum())
-    else:
-        pred = out[:, 0]
-        s[1], s[2], s[3] = len(y), row.sum(), row.sum()
-        with np.errstate(divide="ignore", invalid="ignore"):
-            d = np.log(np.maximum(pred, 1.0)) - np.log(y)
-        s[5] = float(np.sum(d * d))  # a diverged network must not look good
+    for start in range(0, len(at), EVAL_ROWS):
+        x, idx, y = shard.rows(at[start:start + EVAL_ROWS])
+        out = forward_eval(spec, state, x, idx)
+        _, _, row = loss_and_grad_out(spec, out.copy(), y.astype(out.dtype))
+        if spec.loss == "ce":
+            yi = y.astype(np.int64)
+            w = np.asarray(spec.class_weights)[yi] if spec.class_weights is not None else np.ones(len(y))
+            s += len(y), w.sum(), (w * row).sum(), row.sum(), (np.argmax(out, axis=1) == yi).sum(), 0.0
+        else:
+            with np.errstate(divide="ignore", invalid="ignore"):
+                d = np.log(np.maximum(out[:, 0], 1.0)) - np.log(y)
+            # a diverged network must not look good
+            s += len(y), len(y), row.sum(), row.sum(), 0.0, np.sum(d * d)
     return s
 
 
-def _arrays(table: pa.Table, dense_dim: int, has_idx: bool):
-    n = table.num_rows
-    x = np.asarray(table.column("x").combine_chunks().values, dtype=np.float32)
-    x = x.reshape(n, dense_dim) if n else np.zeros((0, dense_dim), np.float32)
-    idx = None
-    if has_idx:
-        raw = np.asarray(table.column("idx").combine_chunks().values, dtype=np.int64)
-        idx = raw.reshape(n, -1) if n else np.zeros((0, 0), np.int64)
-    y = np.asarray(table.column("y").to_numpy(zero_copy_only=False), dtype=np.float64)
-    return x, idx, y
+@dataclass
+class Tour:
+    """Which task holds which shard, and when which network visits it.
 
+    Tasks form ``rings`` that hold every shard once each; a network stays in its ring.
+    """
 
-def _batches(order: np.ndarray, size: int, merge_single: bool) -> list[np.ndarray]:
-    parts = [order[i:i + size] for i in range(0, len(order), size)]
-    if merge_single and len(parts) > 1 and len(parts[-1]) == 1:
-        parts[-2] = np.concatenate([parts[-2], parts[-1]])
-        parts.pop()
-    return parts
+    specs: dict[int, MLPSpec]
+    held_out: dict[int, int | None]
+    shards: int
+    rings: int
+    tasks: int
+
+    def ring(self, model: int) -> int:
+        return sorted(self.specs).index(model) // -(-len(self.specs) // self.rings)
+
+    def task(self, ring, shard):
+        """Also for columns."""
+        return (ring * self.shards + shard) % self.tasks
+
+    def visit(self, model: int, epoch: int, turn: int) -> int:
+        return (sorted(self.specs).index(model) + epoch + turn) % self.shards
+
+
+def _read_shards(batches: Iterator[pa.RecordBatch], dense_dim: int) -> dict[tuple[int, int], Shard]:
+    batches = [b for b in batches if b.num_rows]
+    if not batches:
+        return {}
+    table = pa.Table.from_batches(batches).sort_by([("ring", "ascending"), ("shard", "ascending"), ("key", "ascending")])
+    at = np.stack([table.column(c).to_numpy() for c in ("ring", "shard")], axis=1)
+    first = np.flatnonzero(np.r_[True, (at[1:] != at[:-1]).any(axis=1)])
+    out = {}
+    for a, b in zip(first, [*first[1:], len(at)]):
+        part = table.slice(a, b - a).combine_chunks()
+        idx = None
+        if "idx" in table.column_names:
+            idx = part.column("idx").combine_chunks().flatten().to_numpy().astype(np.int64).reshape(b - a, -1)
+        out[tuple(at[a].tolist())] = Shard(
+            part.column("x").combine_chunks().flatten().to_numpy().astype(np.float32).reshape(b - a, dense_dim), idx,
+            part.column("y").to_numpy().astype(np.float64), part.column("fold").to_numpy())
+    return out
+
+
+def _train_task(tour: Tour, cfg: TrainConfig, shared, first: int, last: int):
+    together = tour.shards > 1
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        context = BarrierTaskContext.get() if together else TaskContext.get()
+        me = context.partitionId()
+        some = next(iter(tour.specs.values()))
+        parts = _read_shards(batches, some.dense_dim)
+        none = Shard(np.zeros((0, some.dense_dim), np.float32), None, np.zeros(0), np.zeros(0, int))
+        mine = {(r, s) for r in range(tour.rings) for s in range(tour.shards) if tour.task(r, s) == me}
+        rings = {r for r, _ in mine}
+        nets = {m: Network.unpacked(n) for m, n in shared.value.items() if tour.ring(m) in rings}
+
+        def told(message: dict) -> list[dict]:
+            if not together:
+                return [message]
+            text = base64.b64encode(pickle.dumps(message)).decode()
+            return [pickle.loads(base64.b64decode(t)) for t in context.allGather(text)]
+
+        for epoch in range(first, last + 1):
+            began = time.time()
+            for net in nets.values():
+                net.stats = np.zeros(EPOCH_STATS)
+            for turn in range(tour.shards):
+                trained = {}
+                for m, net in nets.items():
+                    shard = tour.visit(m, epoch, turn)
+                    if (tour.ring(m), shard) in mine:
+                        train_on_shard(tour.specs[m], net, parts.get((tour.ring(m), shard), none), tour.held_out[m],
+                                       cfg.batch_size, [cfg.seed, epoch, m, shard], turn == tour.shards - 1)
+                        trained[m] = net.packed()
+                for message in told(trained) if together else ():
+                    nets.update((m, Network.unpacked(n)) for m, n in message.items()
+                                if m in nets and m not in trained)
+            losses: dict[int, np.ndarray] = {}
+            for m, net in nets.items():
+                for r, s in sorted(mine):
+                    if r == tour.ring(m):
+                        part = parts.get((r, s), none)
+                        sides = [side_stats(tour.specs[m], net.state, part, part.side(tour.held_out[m], train))
+                                 for train in (True, False)]
+                        losses[m] = losses.get(m, 0) + sides[1][[0, 3]]
+                        home = s == tour.visit(m, epoch, tour.shards - 1)
+                        own = np.r_[net.stats[:2], time.time() - began] if home else np.zeros(EPOCH_STATS)
+                        yield _result(m, epoch, s, 0, np.concatenate([own, [net.lr if home else 0.0], *sides]), b"")
+            if cfg.schedule is not None:
+                messages = told(losses)
+                for m, net in nets.items():
+                    n, total = sum(message[m] for message in messages if m in message)
+                    if n:
+                        net.lr = net.schedule.step(float(total / n), net.lr)
+        for m, net in nets.items():
+            home = tour.visit(m, last, tour.shards - 1)
+            if (tour.ring(m), home) in mine:
+                data = net.packed()
+                for part, start in enumerate(range(0, len(data), CHUNK_BYTES)):
+                    yield _result(m, last, home, part, np.zeros(0), data[start:start + CHUNK_BYTES])
+    return run
 
 
-def _train_task(spec_json: str, states_bc, epoch: int, lr: float, seed: int,
-                batch_size: int, chunk_floats: int, has_idx: bool, do_train: bool,
-                evaluate: bool = True):
-    spec = MLPSpec.from_json(spec_json)
-    lay = Layout(spec)
-    merge_single = any(spec.batchnorm)
+def _result(model: int, epoch: int, shard: int, part: int, stats: np.ndarray, state: bytes) -> pa.RecordBatch:
+    small = [pa.array([v], pa.int32()) for v in (model, epoch, shard, part)]
+    return pa.RecordBatch.from_arrays([*small, pa.array([stats.tobytes()]), pa.array([state])],
+                                      ["model", "epoch", "shard", "part", "stats", "state"])
 
-    def run(batches):
-        batches = list(batches)
-        if not batches:
-            return
-        table = pa.Table.from_batches(batches)
-        states, steps = states_bc.value
-        models = table.column("model").to_numpy()
-        shards = table.column("shard").to_numpy()
-        for m, s in sorted(set(zip(models.tolist(), shards.tolist()))):
-            part = table.filter(pa.compute.and_(
-                pa.compute.equal(table.column("model"), m),
-                pa.compute.equal(table.column("shard"), s)))
-            part = part.sort_by([("key", "ascending")])
-            x, idx, y = _arrays(part, spec.dense_dim, has_idx)
-            is_train = pa.compute.equal(part.column("role"), "train").to_numpy(
-                zero_copy_only=False)
-            state = states[m].copy()
-            stats = np.zeros(N_STATS)
-            tr, va = np.flatnonzero(is_train), np.flatnonzero(~is_train)
-            sub = (lambda rows: idx[rows] if idx is not None else None)
-            if evaluate:
-                stats[2:2 + SIDE_STATS] = _side_stats(spec, state, x[tr], sub(tr), y[tr])
-                stats[2 + SIDE_STATS:2 + 2 * SIDE_STATS] = _side_stats(
-                    spec, state, x[va], sub(va), y[va])
-            step = steps[m]
-            if do_train and len(tr):
-                rng = np.random.default_rng([seed, epoch, m, s])
-                order = tr[rng.permutation(len(tr))]
-                views = lay.views(state)
-                for b in _batches(order, batch_size, merge_single):
-                    step += 1
-                    loss = train_step(spec, lay, state, step, lr, x[b],
-                                      idx[b] if idx is not None else None, y[b], rng, views)
-                    stats[0] += loss * len(b)
-                    stats[1] += len(b)
-            stats[-1] = step
-            n = len(tr) if do_train else 0
-            for c, start in enumerate(range(0, lay.size, chunk_floats)):
-                blob = state[start:start + chunk_floats].tobytes() if do_train else b""
-                yield pa.RecordBatch.from_pydict({
-                    "model": pa.array([m], pa.int32()), "chunk": pa.array([c], pa.int32()),
-                    "shard": pa.array([s], pa.int32()),
-                    "n": pa.array([n], pa.int64()), "blob": pa.array([blob], pa.binary()),
-                    "stats": pa.array([stats.tobytes() if c == 0 else b""], pa.binary())})
-                if not do_train:
-                    break
-    return run
+
+# ------------------------------------------------------------------------- the trainer
+
+def _history(spec: MLPSpec, model: int, epoch: int, stats: np.ndarray) -> dict:
+    def side(name: str, s: np.ndarray) -> dict:
+        n, weight, weighted, loss, correct, squares = s
+        if not n:
+            return {f"{name}_loss": None, f"{name}_acc": None, f"{name}_log_rmse": None, f"n_{name}": 0}
+        return {f"{name}_loss": float(weighted / weight), f"{name}_acc": float(correct / n), f"n_{name}": int(n),
+                f"{name}_log_rmse": float(math.sqrt(squares / n)) if spec.loss != "ce" else None}
+
+    loss, rows, seconds, lr = stats[:EPOCH_STATS + 1]
+    train, val = stats[EPOCH_STATS + 1:].reshape(2, SIDE_STATS)
+    return {"model": model, "epoch": epoch, "lr": float(lr), "seconds": float(seconds),
+            "rollup_loss": float(loss / rows) if rows else None, **side("train", train), **side("val", val)}
 
 
-def _average_chunks(batches):
-    """Row-weighted means of the shard states, one chunk at a time; stats are summed.
+class Trainer:
+    """Trains networks on one table, each without the fold that is held out for it.
 
-    Rows come sorted by model, chunk and shard, so the sums are always added in that order.
+    ``specs`` and ``held_out`` have an entry per network; with None it learns from all rows.
+    The networks may differ in loss, rate and size, but not in their input.
     """
-    key = None
-
-    def averaged() -> pa.RecordBatch:
-        blob = (sums / total).astype(np.float32).tobytes() if total else b""
-        return pa.RecordBatch.from_pylist([{
-            "model": key[0], "chunk": key[1], "shard": 0, "n": total, "blob": blob,
-            "stats": b"" if stats is None else stats.tobytes()}], CHUNK_ARROW)
-
-    for batch in batches:
-        for row in batch.to_pylist():
-            if (row["model"], row["chunk"]) != key:
-                if key is not None:
-                    yield averaged()
-                key, total, sums, stats = (row["model"], row["chunk"]), 0, 0.0, None
-            if row["n"]:
-                total += row["n"]
-                sums = sums + np.frombuffer(row["blob"], np.float32).astype(np.float64) * row["n"]
-            if row["stats"]:
-                more = np.frombuffer(row["stats"], np.float64)
-                steps = more[-1] if stats is None else max(stats[-1], more[-1])
-                stats = more.copy() if stats is None else stats + more
-                stats[-1] = steps
-    if key is not None:
-        yield averaged()
-
-
-def _metrics(spec: MLPSpec, stats: np.ndarray) -> dict:
-    def side(off):
-        n, sw, swl, sl, correct, sq = stats[off:off + SIDE_STATS]
-        if n == 0:
-            return {"loss": None, "acc": None, "log_rmse": None, "n": 0}
-        loss = swl / sw if spec.loss == "ce" else sl / n
-        return {"loss": float(loss), "acc": float(correct / n), "n": int(n),
-                "log_rmse": float(math.sqrt(sq / n)) if spec.loss != "ce" else None}
-    roll = float(stats[0] / stats[1]) if stats[1] else None
-    return {"rollup_loss": roll, "train": side(2), "val": side(2 + SIDE_STATS)}
-
-
-class DataParallelTrainer:
-    """Trains one network per model id on a prepared table (see :meth:`prepare`)."""
-
-    def __init__(self, spark: SparkSession, spec: MLPSpec, config: TrainConfig):
-        self.spark, self.spec, self.config = spark, spec, config
-
-    # ------------------------------------------------------------------ preparation
+
+    def __init__(self, spark: SparkSession, specs: dict[int, MLPSpec], held_out: dict[int, int | None],
+                 config: TrainConfig):
+        self.spark, self.specs, self.held_out, self.config = spark, specs, held_out, config
+
     def prepare(self, rows: DataFrame) -> DataFrame:
-        """Assign shards and lay out one shard group per partition, then checkpoint.
+        """Number the shards and write the rows once.
 
-        ``rows`` has columns ``model`` (int), ``role`` ('train'/'val'), ``key`` (long,
-        unique per model), ``x`` (array<float>), optional ``idx`` (array<int>) and
-        ``y`` (double).
+        ``rows`` has ``key`` (unique), ``fold`` (int; null: held out from all networks that
+        leave out a fold), ``x`` (array<float>), optional ``idx`` (array<int>) and ``y`` (double).
         """
-        cfg = self.config
-        counts = {r["model"]: r["n"] for r in rows.filter(F.col("role") == "train")
-                  .groupBy("model").agg(F.count(F.lit(1)).alias("n")).collect()}
-        # from the data alone, so that a model does not depend on the cluster
-        shards = {m: max(1, math.ceil(n / cfg.rows_per_shard)) for m, n in counts.items()}
-        self.models = sorted(counts)
-        self.counts_train = int(sum(counts.values()))
-        self.shards = shards
-        offsets, total = {}, 0
-        for m in self.models:
-            offsets[m], total = total, total + shards[m]
-        n_shards = F.lit(1)
-        offset = F.lit(0)
-        for m in self.models:
-            n_shards = F.when(F.col("model") == m, F.lit(shards[m])).otherwise(n_shards)
-            offset = F.when(F.col("model") == m, F.lit(offsets[m])).otherwise(offset)
-        shard = F.pmod(seeded_hash("key", cfg.seed, "shard"), n_shards).cast("int")
-        laid = rows.withColumn("shard", shard).withColumn("_group", offset + F.col("shard"))
-        # twice as many range partitions as groups: every group value becomes a range
-        # bound, so each shard group lands in a partition of its own
-        laid = laid.repartitionByRange(max(2 * total, 1), "_group").drop("_group")
-        self.has_idx = "idx" in rows.columns
-        self.n_groups = total
-        return checkpoint_frame(laid)
-
-    # --------------------------------------------------------------------- running
+        self.n_rows = rows.count()
+        self.shards = max(1, math.ceil(self.n_rows / self.config.rows_per_shard))
+        shard = F.pmod(seeded_hash("key", self.config.seed, "shard"), F.lit(self.shards)).cast("int")
+        return checkpoint_frame(rows.withColumn("fold", F.coalesce(F.col("fold").cast("int"), F.lit(-1)))
+                                .withColumn("shard", shard))
+
     def initial(self) -> TrainState:
-        states = {m: init_state(self.spec, [self.config.seed, m]) for m in self.models}
-        sched = self.config.schedule.to_dict() if self.config.schedule else None
-        return TrainState(0, states, {m: 0 for m in self.models}, self.spec.lr, sched, [])
-
-    def _job(self, prepared: DataFrame, ts: TrainState, epoch: int, do_train: bool,
-             evaluate: bool = True):
-        sc = self.spark.sparkContext
-        bc = sc.broadcast((ts.states, ts.steps))
-        cfg = self.config
-        fn = _train_task(self.spec.to_json(), bc, epoch, ts.lr, cfg.seed, cfg.batch_size,
-                         cfg.chunk_floats, self.has_idx, do_train, evaluate)
-        chunks = prepared.mapInArrow(fn, CHUNK_SCHEMA)
-        shipped = self.n_groups * Layout(self.spec).size * 4 if do_train else 0
-        if shipped <= cfg.direct_collect_bytes:
-            # all shard states together are small: the same sums without a shuffle
-            rows = sorted((r.asDict() for r in chunks.collect()),
-                          key=lambda r: (r["model"], r["chunk"], r["shard"]))
-            averaged = [r for batch in _average_chunks([pa.RecordBatch.from_pylist(
-                rows, CHUNK_ARROW)]) for r in batch.to_pylist()]
-        else:
-            averaged = (chunks.repartition("model", "chunk")
-                        .sortWithinPartitions("model", "chunk", "shard")
-                        .mapInArrow(_average_chunks, CHUNK_SCHEMA).collect())
-        bc.unpersist()
-        new_states, stats = {}, {}
-        by_model: dict[int, list] = {}
-        for r in averaged:
-            by_model.setdefault(r["model"], []).append(r)
-        for m, rs in by_model.items():
-            rs.sort(key=lambda r: r["chunk"])
-            if do_train:
-                new_states[m] = np.frombuffer(b"".join(r["blob"] for r in rs),
-                                              dtype=np.float32).copy()
-            stats[m] = np.frombuffer(rs[0]["stats"], dtype=np.float64)
-        return new_states, stats
-
-    def run(self, prepared: DataFrame, ts: TrainState | None = None, on_epoch=None,
-            until: int | None = None) -> TrainState:
-        """Train to ``config.epochs``; ``on_epoch(ts)`` runs after every finished epoch.
-
-        ``ts.history`` gets one dict per (model, epoch): rollup training loss (train
-        mode, before each step) and inference-mode metrics of both sides after the
-        epoch, plus the learning rate used and the epoch's wall time.
-
-        The evaluation of epoch ``e`` normally rides in the training job of epoch
-        ``e + 1`` (it evaluates the broadcast state before stepping).  With a plateau
-        schedule that is exact as long as the rate cannot change at the end of epoch
-        ``e``, i.e. while fewer than ``patience`` epochs are bad; otherwise a separate
-        evaluation job settles the rate before epoch ``e + 1`` trains.
+        schedule = self.config.schedule
+        return TrainState(0, {m: Network(init_state(spec, [self.config.seed, m]), spec.lr,
+                                         schedule=schedule and replace(schedule)) for m, spec in self.specs.items()})
+
+    def _tour(self) -> Tour:
+        """Enough rings for all networks to train at once, as far as tasks can run at once."""
+        models, free = len(self.specs), self.config.max_tasks or self.spark.sparkContext.defaultParallelism
+        if self.shards == 1:
+            return Tour(self.specs, self.held_out, 1, models, models)
+        rings = max(1, min(math.ceil(models / self.shards), free // self.shards))
+        return Tour(self.specs, self.held_out, self.shards, rings, min(rings * self.shards, free))
+
+    def _job(self, prepared: DataFrame, ts: TrainState, last: int) -> TrainState:
+        tour = self._tour()
+        shared = self.spark.sparkContext.broadcast({m: n.packed() for m, n in ts.networks.items()})
+        rings = F.explode(F.array(*map(F.lit, range(tour.rings))))
+        placed = prepared.withColumn("ring", rings)
+        placed = placed.repartitionById(tour.tasks, tour.task(F.col("ring"), F.col("shard")).cast("int"))
+        found = placed.mapInArrow(_train_task(tour, self.config, shared, ts.epoch + 1, last), RESULT,
+                                  barrier=tour.shards > 1).collect()
+        shared.unpersist()
+        stats, states = {}, {}
+        for r in sorted(found, key=lambda r: r[:4]):
+            if r["state"]:
+                states[r["model"]] = states.get(r["model"], b"") + r["state"]
+            else:
+                key = r["epoch"], r["model"]
+                stats[key] = stats.get(key, 0) + np.frombuffer(r["stats"])
+        history = [_history(self.specs[m], m, epoch, s) for (epoch, m), s in sorted(stats.items())]
+        return TrainState(last, {m: Network.unpacked(data) for m, data in states.items()}, ts.history + history)
+
+    def run(self, prepared: DataFrame, ts: TrainState | None = None,
+            on_job: Callable[[TrainState], None] | None = None, until: int | None = None) -> TrainState:
+        """Train to ``config.epochs``, or to epoch ``until``; ``on_job`` gets the state after each job.
+
+        The history has a row per network and epoch: the loss of its batches before each step
+        (``rollup_loss``), the measures of both sides after the epoch in inference mode, the
+        rate used and the seconds taken.
         """
-        cfg = self.config
         ts = ts or self.initial()
-        schedule = None
-        if cfg.schedule is not None:
-            schedule = PlateauSchedule(**(ts.schedule or cfg.schedule.to_dict()))
-        pending: dict | None = None
-        last = cfg.epochs if until is None else min(until, cfg.epochs)
-        for epoch in range(ts.epoch + 1, last + 1):
-            if (pending is not None and schedule is not None
-                    and schedule.bad_epochs >= schedule.patience):
-                _, ev = self._job(prepared, ts, epoch - 1, do_train=False)
-                self._close(pending, ev, ts, schedule, on_epoch)
-                pending = None
-            t0 = time.time()
-            states, stats = self._job(prepared, ts, epoch, do_train=True,
-                                      evaluate=pending is not None)
-            if pending is not None:
-                self._close(pending, stats, ts, schedule, on_epoch)
-            rows = [{"model": m, "epoch": epoch, "lr": ts.lr,
-                     "rollup_loss": _metrics(self.spec, stats[m])["rollup_loss"],
-                     "seconds": time.time() - t0} for m in self.models]
-            ts.states = {**ts.states, **states}
-            ts.steps = {**ts.steps, **{m: int(stats[m][-1]) for m in self.models}}
-            ts.epoch = epoch
-            pending = {"rows": rows, "epoch": epoch, "states": ts.states, "steps": ts.steps}
-        if pending is not None:
-            _, ev = self._job(prepared, ts, ts.epoch, do_train=False)
-            self._close(pending, ev, ts, schedule, on_epoch)
+        end = self.config.epochs if until is None else min(until, self.config.epochs)
+        while ts.epoch < end:
+            ts = self._job(prepared, ts, min(end, ts.epoch + self.config.epochs_per_job))
+            if on_job is not None:
+                on_job(ts)
         return ts
 
-    def _close(self, pending: dict, stats: dict, ts: TrainState,
-               schedule: PlateauSchedule | None, on_epoch) -> None:
-        """Record the metrics of a trained epoch, step the schedule, checkpoint it."""
-        self._finish(pending, stats)
-        ts.history.extend(pending["rows"])
-        if schedule is not None:
-            val = [r["val_loss"] for r in pending["rows"] if r["val_loss"] is not None]
-            if val:
-                ts.lr = schedule.step(sum(val) / len(val), ts.lr)
-            ts.schedule = schedule.to_dict()
-        if on_epoch is not None:
-            on_epoch(TrainState(pending["epoch"], pending["states"], pending["steps"], ts.lr,
-                                ts.schedule, list(ts.history)))
-
-    def _finish(self, pending: dict, stats: dict) -> None:
-        for r in pending["rows"]:
-            met = _metrics(self.spec, stats[r["model"]])
-            r.update({"train_loss": met["train"]["loss"], "val_loss": met["val"]["loss"],
-                      "train_acc": met["train"]["acc"], "val_acc": met["val"]["acc"],
-                      "train_log_rmse": met["train"]["log_rmse"],
-                      "val_log_rmse": met["val"]["log_rmse"],
-                      "n_train": met["train"]["n"], "n_val": met["val"]["n"]})
-
 
 # ------------------------------------------------------------------------ scoring
 
@@ -391,8 +409,9 @@ def score(df: DataFrame, spec: MLPSpec, state: np.ndarray, x_col: str = "x",
           out_col: str = "out") -> DataFrame:
     """Append the network output (``array<double>``) to every row, in inference mode.
 
-    The state is broadcast once; rows are scored in Arrow batches independently of one
-    another, so a row's output does not depend on the other rows.
+    The state is broadcast once, and rows are scored in Arrow batches.  These are filled up to
+    whole blocks of rows, because matrix products round a last part block differently: so a
+    row's output does not depend on the other rows.
     """
     spark = df.sparkSession
     bc = spark.sparkContext.broadcast(state)
@@ -415,7 +434,8 @@ def score(df: DataFrame, spec: MLPSpec, state: np.ndarray, x_col: str = "x",
             if idx_col is not None:
                 idx = np.asarray(tbl.column(idx_col).combine_chunks().values,
                                  dtype=np.int64).reshape(n, -1)
-            out = forward_eval(sp, st, x, idx)
+            fill = ((0, -n % BLOCK_ROWS), (0, 0))
+            out = forward_eval(sp, st, np.pad(x, fill), None if idx is None else np.pad(idx, fill))[:n]
             cols = {c: tbl.column(c) for c in keep}
             flat = pa.array(out.reshape(-1), pa.float64())
             offsets = pa.array(np.arange(0, n * out.shape[1] + 1, out.shape[1], dtype=np.int32))

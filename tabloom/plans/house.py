@@ -9,16 +9,12 @@ observed level plus a missing-value indicator.  The regressor jobs live in
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators.encoding import MAX_LEVELS
-from ..operators.metrics import log_rmse_value
 from ..operators.ranking import key_rank
-from ..operators.scaling import ScalerModel, fit_scaler, moments_frame
+from ..operators.scaling import fit_scaler, moments_frame
 from ..operators.splits import contiguous_kfold
 from ..session import work_path
 from ..sources.tables import HOUSE_SALES, read_table
@@ -131,19 +127,21 @@ def house_stacked_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return stacked_positions(stacked).select(ID, "origin", "position")
 
 
-def slice_positions(df: DataFrame, n: int, start: int | None, stop: int | None,
-                    position_col: str = "position") -> DataFrame:
-    """Rows at positions ``start <= p < stop``; negative bounds count from the end."""
-    lo, hi, _ = slice(start, stop).indices(n)
-    return df.filter((F.col(position_col) >= lo) & (F.col(position_col) < hi))
+def last_positions(stacked: DataFrame, start: int, stop: int | None) -> DataFrame:
+    """The rows at positions ``start`` to ``stop``, both counted from the end (negative), with
+    their ``position``; as many as there are."""
+    n = stacked.count()
+    order = [F.desc(F.col("origin") == "test"), F.desc(ID)]
+    last = stacked.orderBy(*order).limit(-start)
+    back = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*order))
+    return last.withColumn("position", (F.lit(n) - back).cast("long")).filter(
+        F.col("position") < n + (stop or 0))
 
 
 def house_stacked_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    stacked = materialize(stack_tables(read_table(spark, data_dir, "house_sales"),
-                                       read_table(spark, data_dir, "house_listings")))
-    n = stacked.count()
-    positioned = stacked_positions(stacked)
-    return slice_positions(positioned, n, -4, -1).select(
+    stacked = stack_tables(read_table(spark, data_dir, "house_sales"),
+                           read_table(spark, data_dir, "house_listings"))
+    return last_positions(stacked, -4, -1).select(
         "position", ID, "origin", "Zone", "LotArea").orderBy("position")
 
 
@@ -175,8 +173,8 @@ def observed_levels_frame(clean: DataFrame) -> DataFrame:
     pairs = ", ".join(f"'{c}', `{c}`" for c in strings)
     values = clean.selectExpr(f"stack({len(strings)}, {pairs}) AS (column_name, level)")
     levels = values.filter(F.col("level").isNotNull()).distinct()
-    w = Window.partitionBy("column_name").orderBy("level")
-    ranked = levels.withColumn("position", (F.row_number().over(w) - 1).cast("int"))
+    ranked = key_rank(levels, ["level"], rank_col="position", by=["column_name"]).withColumn(
+        "position", F.col("position").cast("int"))
     names = clean.sparkSession.createDataFrame([(c,) for c in strings], "column_name string")
     n_levels = ranked.groupBy("column_name").agg(F.count(F.lit(1)).alias("k"))
     nan_rows = names.join(n_levels, "column_name", "left").select(
@@ -192,64 +190,28 @@ def house_observed_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return observed_levels_frame(load_clean(spark, data_dir))
 
 
-@dataclass
-class HouseFeaturizer:
-    """Fitted numeric statistics and categorical levels of the house tables."""
-
-    scaler: ScalerModel
-    levels: dict[str, list[str]]
-
-    @property
-    def feature_names(self) -> list[str]:
-        names = list(self.scaler.features)
-        for c, lv in self.levels.items():
-            names += [f"{c}_{v}" for v in lv] + [f"{c}_nan"]
-        return names
-
-    def columns(self) -> list[Column]:
-        """Feature expressions in order; column names are positional (``x0``, ``x1``...)
-        because level names can differ only in case, which Spark names cannot."""
-        cols = [self.scaler.scaled(c, F.col(c), zero_sd_as_one=False, fill=0.0)
-                for c in self.scaler.features]
-        for c, lv in self.levels.items():
-            cols += [F.when(F.col(c) == F.lit(v), 1.0).otherwise(0.0) for v in lv]
-            cols.append(F.when(F.col(c).isNull(), 1.0).otherwise(0.0))
-        return [col.alias(f"x{i}") for i, col in enumerate(cols)]
+def model_inputs(clean: DataFrame) -> tuple[DataFrame, int, int]:
+    """Features of every house as a network reads them, and how many there are of each kind.
 
-    def transform(self, clean: DataFrame, keep: tuple[str, ...] = (ID, "origin", LABEL)) -> DataFrame:
-        table = with_total_sf(clean)
-        return table.select(*[F.col(k) for k in keep], *self.columns())
-
-    def to_dict(self) -> dict:
-        return {"scaler": self.scaler.to_dict(), "levels": self.levels}
-
-    @classmethod
-    def from_dict(cls, d: dict) -> "HouseFeaturizer":
-        return cls(ScalerModel.from_dict(d["scaler"]), {k: list(v) for k, v in d["levels"].items()})
-
-
-def fit_featurizer(clean: DataFrame, max_levels: int = MAX_LEVELS) -> HouseFeaturizer:
-    """Fit statistics on both tables together (sample deviation) and collect levels.
-
-    The level list is a distinct per string column; ``max_levels`` caps how many
-    indicator columns may be generated and raises beyond it.
+    ``x`` holds the standardized numeric features, and ``idx`` for each categorical column the
+    position of its one indicator that is 1, among the indicators of all columns.  So a column
+    may have any number of levels.
     """
     table = with_total_sf(clean)
     scaler = fit_scaler(table, numeric_columns(table), ddof=1)
-    rows = observed_levels_frame(clean).filter(F.col("level").isNotNull()).limit(
-        max_levels + 1).collect()
-    if len(rows) > max_levels:
-        raise ValueError(f"more than {max_levels} categorical levels")
-    levels: dict[str, list[str]] = {c: [] for c in _string_columns(clean)}
-    for r in sorted(rows, key=lambda r: (r["column_name"], r["position"])):
-        levels[r["column_name"]].append(r["level"])
-    return HouseFeaturizer(scaler, levels)
-
-
-def feature_table(clean: DataFrame) -> tuple[DataFrame, HouseFeaturizer]:
-    """Wide positional feature table (Id, origin, SalePrice, x0..x{d-1}) and its fit."""
-    fz = fit_featurizer(clean)
-    return fz.transform(clean), fz
+    levels = materialize(observed_levels_frame(clean))
+    sizes = {r["column_name"]: r["count"] for r in levels.groupBy("column_name").count().collect()}
+    x = F.array(*[scaler.scaled(c, F.col(c), zero_sd_as_one=False, fill=0.0).cast("float")
+                  for c in scaler.features])
+    rows, width = table.withColumn("x", x), 0
+    strings = _string_columns(clean)
+    for i, c in enumerate(strings):
+        places = levels.filter(F.col("column_name") == c).select(
+            F.col("level").alias(f"_level{i}"), (F.col("position") + width).alias(f"_at{i}"))
+        rows = rows.join(places, F.col(c).eqNullSafe(F.col(f"_level{i}")))
+        width += sizes[c]
+    idx = F.array(*[F.col(f"_at{i}") for i in range(len(strings))])
+    return rows.select(ID, "origin", LABEL, "x", idx.alias("idx")), len(scaler.features), width
 
 
 def long_features(wide: DataFrame, names: list[str]) -> DataFrame:
@@ -287,34 +249,38 @@ def house_contiguous_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     return sold_folds(read_table(spark, data_dir, "house_sales")).select(ID, "fold")
 
 
-def fold_baselines(folded: DataFrame, k: int = N_FOLDS) -> DataFrame:
+def fold_baselines(folded: DataFrame) -> DataFrame:
     """Per fold, error of predicting the other folds' mean price.
 
-    Each row is scored against the k per-fold predictions (k is fixed), tagged as a
-    training row of fold i (fold != i) or a validation row (fold == i), then summed.
+    Means and variances per fold are all that is needed: the squared distances of values to
+    ``c`` add up to ``n * (variance + (mean - c)**2)``.  Prices that are missing or not positive
+    have no logarithm and take no part in the log errors.
     """
-    sums = folded.groupBy("fold").agg(F.count(F.lit(1)).alias("n"), F.sum(LABEL).alias("s"))
-    everything = Window.partitionBy()
-    preds = sums.select(
-        F.col("fold").alias("i"),
-        ((F.sum("s").over(everything) - F.col("s"))
-         / (F.sum("n").over(everything) - F.col("n"))).alias("pred"))
-    every_fold = F.explode(F.array(*[F.lit(i) for i in range(k)])).alias("i")
-    scored = folded.select("fold", LABEL, every_fold).join(F.broadcast(preds), "i")
-    is_val = F.col("fold") == F.col("i")
-    sq_log = log_rmse_value(F.col("pred"), F.col(LABEL))
-    per = scored.groupBy("i").agg(
-        F.first("pred").alias("pred"),
-        F.count_if(~is_val).alias("n_train"), F.count_if(is_val).alias("n_val"),
-        F.sum(F.when(~is_val, sq_log)).alias("sl_train"),
-        F.sum(F.when(is_val, sq_log)).alias("sl_val"),
-        F.sum(F.when(is_val, (F.col("pred") - F.col(LABEL)) ** 2)).alias("se_val"))
-    return per.select(
-        F.col("i").cast("int").alias("fold"), F.col("n_train").cast("long"),
-        F.col("n_val").cast("long"), "pred",
-        F.sqrt(F.col("sl_train") / F.col("n_train")).alias("train_log_rmse"),
-        F.sqrt(F.col("sl_val") / F.col("n_val")).alias("val_log_rmse"),
-        (F.col("se_val") / F.col("n_val")).alias("val_mse")).orderBy("fold")
+    price, log_price = F.col(LABEL), F.when(F.col(LABEL) > 0, F.log(LABEL))
+    sums = materialize(folded.groupBy("fold").agg(
+        F.count(F.lit(1)).alias("rows"), *[f(c).alias(f"{name}_{kind}") for kind, c in
+                                           (("price", price), ("log", log_price))
+                                           for name, f in (("n", F.count), ("mean", F.avg), ("var", F.var_pop))]))
+
+    def squares(kind: str, to: Column) -> Column:
+        """Added up over the rows of a fold; 0 for a fold without values."""
+        return F.coalesce(F.col(f"n_{kind}") * (F.col(f"var_{kind}") + (F.col(f"mean_{kind}") - to) ** 2), F.lit(0.0))
+
+    others = sums.alias("a").join(sums.alias("b"), F.col("a.fold") != F.col("b.fold"))
+    preds = others.groupBy("a.fold").agg(
+        (F.sum(F.col("b.n_price") * F.col("b.mean_price")) / F.sum("b.n_price")).alias("pred")).toDF("i", "pred")
+    pairs = preds.join(sums).withColumn("own", F.col("fold") == F.col("i"))  # a row per pair of folds
+    log_pred = F.log(F.greatest("pred", F.lit(1.0)))
+
+    def mean(kind: str, to: Column, own: Column) -> Column:
+        return F.try_divide(F.sum(F.when(own, squares(kind, to))), F.sum(F.when(own, F.col(f"n_{kind}"))))
+
+    own = F.col("own")
+    return pairs.groupBy(F.col("i").cast("int").alias("fold")).agg(
+        F.sum(F.when(~own, F.col("rows"))).alias("n_train"), F.sum(F.when(own, F.col("rows"))).alias("n_val"),
+        F.first("pred").alias("pred"), F.sqrt(mean("log", log_pred, ~own)).alias("train_log_rmse"),
+        F.sqrt(mean("log", log_pred, own)).alias("val_log_rmse"),
+        mean("price", F.col("pred"), own).alias("val_mse")).orderBy("fold")
 
 
 def house_fold_baselines(spark: SparkSession, data_dir: str) -> DataFrame:

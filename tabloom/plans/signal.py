@@ -16,7 +16,7 @@ from ..operators.encoding import indicator_columns
 from ..operators.metrics import binary_logit_loss, binary_metrics
 from ..operators.scaling import ScalerModel, fit_scaler, moments_frame
 from ..operators.splits import assign_batches, shuffled_kfold, stratified_split
-from ..session import work_path
+from ..session import published_path
 from ..sources.tables import SIGNAL_READINGS, read_table
 from ..sources.text_io import read_csv, write_csv
 from .common import materialize, report
@@ -65,7 +65,7 @@ def refined_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def signal_refine_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refine the readings, publish them as CSV, reread them and report label counts."""
-    path = work_path(spark, "signal-refined")
+    path = published_path(spark, "signal-refined", data_dir)
     refined = publish_refined(spark, read_table(spark, data_dir, "signal_readings"), path)
     report("signal label counts", label_counts(refined))
     return refined
@@ -78,15 +78,16 @@ def signal_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def conflicting_labels(readings: DataFrame) -> DataFrame:
     """Measurement keys whose readings disagree on the label, with the label kept.
 
-    Counts are of distinct ``reading_id`` so re-sent copies count once; the distinct
-    aggregation groups by (key, reading_id) first, which also splits a hot key.
+    Counts are of distinct ``reading_id``, so re-sent copies count once: they are grouped
+    first, which also splits a hot key.
     """
     rid, y = F.col("reading_id"), F.col("ispoor")
-    grouped = readings.groupBy(*KEY).agg(
-        F.count_distinct(rid).alias("n_readings"),
-        F.count_distinct(F.when(y == 1, rid)).alias("n_poor"),
-        F.count_distinct(F.when(y == 0, rid)).alias("n_ok"),
+    single = readings.groupBy(*KEY, "reading_id").agg(
+        F.max(y == 1).alias("poor"), F.max(y == 0).alias("ok"),
         F.min(F.struct(rid.alias("r"), y.alias("y"))).alias("_kept"))
+    grouped = single.groupBy(*KEY).agg(
+        F.count("reading_id").alias("n_readings"), F.count_if("poor").alias("n_poor"),
+        F.count_if("ok").alias("n_ok"), F.min("_kept").alias("_kept"))
     return grouped.filter((F.col("n_poor") > 0) & (F.col("n_ok") > 0)).select(
         *KEY, F.col("n_readings").cast("long"), F.col("n_poor").cast("long"),
         F.col("n_ok").cast("long"), F.col("_kept.r").alias("kept_reading_id"),

@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..models.mlp import MLPSpec
-from ..models.trainer import DataParallelTrainer, TrainConfig, score
+from ..models.trainer import TrainConfig, Trainer, score
 from ..operators.metrics import binary_metrics, cv_summary_all
 from ..operators.ranking import hash_rank
 from ..operators.splits import shuffled_kfold
-from ..session import work_path
+from ..session import published_path
 from ..sources.tables import read_table
 from . import signal as S
 from .common import fingerprint, materialize, report
@@ -35,7 +35,7 @@ class SignalSettings:
     hidden: int = HIDDEN
     seed: int = S.SEED
     folds: int = S.N_FOLDS
-    rows_per_shard: int = 4096
+    rows_per_shard: int = 1 << 18
 
 
 def _spec(n_features: int, weights: list[float], st: SignalSettings) -> MLPSpec:
@@ -79,25 +79,15 @@ def run_signal_job(spark: SparkSession, readings: DataFrame, settings: SignalSet
         weights[int(r["ispoor"])] = float(r["weight"])
     spec = _spec(len(names), weights, settings)
 
-    # models 0..k-1 are the cross-validation folds (model f trains on folds != f and is
-    # evaluated on fold f); model k is the final fit on the whole training part.  They
-    # are independent, so all of them train in the same epoch jobs.
-    folds = shuffled_kfold(train, "reading_id", settings.folds, settings.seed)
+    # models 0..k-1 are the cross-validation folds (model f learns from the others and is
+    # evaluated on fold f); model k is the final fit on the whole training part
     k = settings.folds
-    per_model = F.explode(F.array(*[F.struct(F.lit(f).alias("model"), F.when(
-        F.col("fold") == f, F.lit("val")).otherwise(F.lit("train")).alias("role"))
-        for f in range(k)])).alias("mr")
-    cv_rows = folds.select(F.col("reading_id").alias("key"), _vector(names),
-                           F.col("ispoor").cast("double").alias("y"), per_model).select(
-        F.col("mr.model").cast("int").alias("model"), F.col("mr.role").alias("role"),
-        "key", "x", "y")
-    fit_rows = train.select(F.lit(k).alias("model"), F.lit("train").alias("role"),
-                            F.col("reading_id").alias("key"), _vector(names),
-                            F.col("ispoor").cast("double").alias("y"))
-    cfg = TrainConfig(epochs=settings.epochs, batch_size=settings.batch_size,
-                      seed=settings.seed, rows_per_shard=settings.rows_per_shard)
-    trainer = DataParallelTrainer(spark, spec, cfg)
-    state = trainer.run(trainer.prepare(cv_rows.unionByName(fit_rows)))
+    rows = shuffled_kfold(train, "reading_id", k, settings.seed).select(
+        F.col("reading_id").alias("key"), "fold", _vector(names), F.col("ispoor").cast("double").alias("y"))
+    trainer = Trainer(spark, dict.fromkeys(range(k + 1), spec), {**{f: f for f in range(k)}, k: None},
+                      TrainConfig(epochs=settings.epochs, batch_size=settings.batch_size, seed=settings.seed,
+                                  rows_per_shard=settings.rows_per_shard))
+    state = trainer.run(trainer.prepare(rows))
     hist = [(h["model"], h["epoch"], h["train_loss"], h["val_loss"], h["train_acc"],
              h["val_acc"]) for h in state.history if h["model"] < k]
     history = spark.createDataFrame(hist, "fold int, epoch int, train_loss double, "
@@ -127,7 +117,7 @@ def signal_run(spark: SparkSession, data_dir: str,
     key = (spark.sparkContext.applicationId, fingerprint(readings), repr(settings))
     if key not in _RUNS:
         _RUNS[key] = run_signal_job(spark, readings, settings,
-                                    work_path(spark, "signal-refined"))
+                                    published_path(spark, "signal-job-refined", data_dir))
     return _RUNS[key]
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -73,6 +74,11 @@ def stable_path(spark: SparkSession, name: str) -> str:
     return os.path.join(base.rstrip("/"), "tabloom-state", name)
 
 
+def published_path(spark: SparkSession, name: str, data_dir: str) -> str:
+    """The folder of the files that a job publishes for ``data_dir``; a rerun overwrites them."""
+    return stable_path(spark, f"{name}-{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}")
+
+
 def checkpoint_frame(df: DataFrame) -> DataFrame:
     """Cut lineage by writing ``df`` to the reliable folder named by the session's
     ``spark.checkpoint.dir`` (never a machine-local folder of this process)."""
