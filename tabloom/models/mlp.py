@@ -21,6 +21,8 @@ import numpy as np
 
 BETA1, BETA2, ADAM_EPS = 0.9, 0.999, 1e-8
 BN_MOMENTUM, BN_EPS = 0.1, 1e-5
+# Weights without a gradient, and their moments, shrink to numbers that processors are slow with.
+TINY, FLUSH_STEPS = 1e-30, 100
 
 
 @dataclass
@@ -121,21 +123,21 @@ def _first_layer(W: np.ndarray, b: np.ndarray, x: np.ndarray, idx: np.ndarray |
     return z
 
 
-def forward_eval(spec: MLPSpec, state: np.ndarray, x: np.ndarray,
-                 idx: np.ndarray | None = None) -> np.ndarray:
-    """Inference: no dropout, BatchNorm with running statistics; float64 arithmetic."""
+def forward_eval(spec: MLPSpec, state: np.ndarray, x: np.ndarray, idx: np.ndarray | None = None,
+                 dtype: type = np.float64) -> np.ndarray:
+    """Inference: no dropout, BatchNorm with running statistics."""
     lay = Layout(spec)
     p, _, _, buf = lay.views(state)
     n_hidden = len(spec.hidden)
-    a = x.astype(np.float64)
+    a = x.astype(dtype, copy=False)
     for i in range(n_hidden + 1):
-        W, b = p[f"W{i}"].astype(np.float64), p[f"b{i}"].astype(np.float64)
+        W, b = p[f"W{i}"].astype(dtype, copy=False), p[f"b{i}"].astype(dtype, copy=False)
         z = _first_layer(W, b, a, idx, spec.dense_dim) if i == 0 else a @ W + b
         if i == n_hidden:
             return z
         a = np.maximum(z, 0.0)
         if spec.batchnorm[i]:
-            rm, rv = buf[f"rm{i}"].astype(np.float64), buf[f"rv{i}"].astype(np.float64)
+            rm, rv = buf[f"rm{i}"].astype(dtype, copy=False), buf[f"rv{i}"].astype(dtype, copy=False)
             a = (a - rm) / np.sqrt(rv + BN_EPS) * p[f"g{i}"] + p[f"beta{i}"]
     return a
 
@@ -249,6 +251,8 @@ def train_step(spec: MLPSpec, lay: Layout, state: np.ndarray, step: int, lr: flo
         else:
             G[f"W{i}"][...] = a_in.T @ g
             g = g @ W.T
+    if step % FLUSH_STEPS == 0:
+        state[np.abs(state) < TINY] = 0.0
     c1 = 1.0 - BETA1 ** step
     c2 = 1.0 - BETA2 ** step
     wd = spec.weight_decay
@@ -284,35 +288,33 @@ def train_step(spec: MLPSpec, lay: Layout, state: np.ndarray, step: int, lr: flo
     m1[hit] += (1 - BETA1) * g_rows
     v1[hit] += (1 - BETA2) * (g_rows * g_rows)
     tmp = _scratch(("adam-rows",) + w1.shape, state.dtype)
-    np.divide(v1, c2, out=tmp)
-    np.sqrt(tmp, out=tmp)
-    tmp += ADAM_EPS
+    np.sqrt(v1, out=tmp)
+    tmp += ADAM_EPS * math.sqrt(c2)
     np.divide(m1, tmp, out=tmp)
-    tmp *= lr / c1
+    tmp *= lr * math.sqrt(c2) / c1
     w1 -= tmp
     return loss
 
 
 def _adam(w, mm, vv, g, lr, wd, optimizer, c1, c2) -> None:
-    """Adam (weight decay added to the gradient) or AdamW (decoupled), in place."""
+    """Adam (weight decay added to the gradient) or AdamW (decoupled), in place; ``g`` is used up."""
     if wd and optimizer == "adamw":
         w *= (1.0 - lr * wd)
     elif wd:
         g += wd * w
     tmp = _scratch(("adam", len(w)), w.dtype)
-    # m = b1 m + (1 - b1) g;  v = b2 v + (1 - b2) g^2;  w -= lr m^ / (sqrt(v^) + eps)
-    np.multiply(g, 1 - BETA1, out=tmp)
-    mm *= BETA1
+    # m += (1 - b1) (g - m);  v += (1 - b2) (g^2 - v);  w -= lr m^ / (sqrt(v^) + eps)
+    np.subtract(g, mm, out=tmp)
+    tmp *= 1 - BETA1
     mm += tmp
-    np.multiply(g, g, out=tmp)
-    tmp *= 1 - BETA2
-    vv *= BETA2
-    vv += tmp
-    np.divide(vv, c2, out=tmp)
-    np.sqrt(tmp, out=tmp)
-    tmp += ADAM_EPS
+    g *= g
+    g -= vv
+    g *= 1 - BETA2
+    vv += g
+    np.sqrt(vv, out=tmp)
+    tmp += ADAM_EPS * math.sqrt(c2)
     np.divide(mm, tmp, out=tmp)
-    tmp *= lr / c1
+    tmp *= lr * math.sqrt(c2) / c1
     w -= tmp
 
 

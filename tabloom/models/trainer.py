@@ -191,8 +191,8 @@ def side_stats(spec: MLPSpec, state: np.ndarray, shard: Shard, at: np.ndarray) -
     s = np.zeros(SIDE_STATS)
     for start in range(0, len(at), EVAL_ROWS):
         x, idx, y = shard.rows(at[start:start + EVAL_ROWS])
-        out = forward_eval(spec, state, x, idx)
-        _, _, row = loss_and_grad_out(spec, out.copy(), y.astype(out.dtype))
+        out = forward_eval(spec, state, x, idx, np.float32).astype(np.float64)
+        _, _, row = loss_and_grad_out(spec, out, y)
         if spec.loss == "ce":
             yi = y.astype(np.int64)
             w = np.asarray(spec.class_weights)[yi] if spec.class_weights is not None else np.ones(len(y))
