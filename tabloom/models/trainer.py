@@ -41,8 +41,9 @@ CHUNK_BYTES = 1 << 20
 
 # what a network's batches add up in an epoch: loss * rows, rows; then the seconds it took
 EPOCH_STATS = 3
-# per side: n, sum w, sum w*loss, sum loss, correct, sum squared log error
-SIDE_STATS = 6
+# per side: n, sum w, sum w*loss, sum loss, correct, sum squared log error; of two classes also
+# the rows of class 1, those predicted as such, and those that are both
+SIDE_STATS = 9
 
 RESULT = "model int, epoch int, shard int, part int, stats binary, state binary"
 
@@ -187,7 +188,7 @@ def train_on_shard(spec: MLPSpec, net: Network, shard: Shard, held_out: int | No
 
 
 def side_stats(spec: MLPSpec, state: np.ndarray, shard: Shard, at: np.ndarray) -> np.ndarray:
-    """Inference-mode sums over rows: n, sum w, sum w*loss, sum loss, correct, sq-log."""
+    """Inference-mode sums over rows, in the order given for ``SIDE_STATS``."""
     s = np.zeros(SIDE_STATS)
     for start in range(0, len(at), EVAL_ROWS):
         x, idx, y = shard.rows(at[start:start + EVAL_ROWS])
@@ -196,12 +197,14 @@ def side_stats(spec: MLPSpec, state: np.ndarray, shard: Shard, at: np.ndarray) -
         if spec.loss == "ce":
             yi = y.astype(np.int64)
             w = np.asarray(spec.class_weights)[yi] if spec.class_weights is not None else np.ones(len(y))
-            s += len(y), w.sum(), (w * row).sum(), row.sum(), (np.argmax(out, axis=1) == yi).sum(), 0.0
+            found = np.argmax(out, axis=1)
+            s += (len(y), w.sum(), (w * row).sum(), row.sum(), (found == yi).sum(), 0.0,
+                  (yi == 1).sum(), (found == 1).sum(), (found * yi == 1).sum())
         else:
             with np.errstate(divide="ignore", invalid="ignore"):
                 d = np.log(np.maximum(out[:, 0], 1.0)) - np.log(y)
             # a diverged network must not look good
-            s += len(y), len(y), row.sum(), row.sum(), 0.0, np.sum(d * d)
+            s[:6] += len(y), len(y), row.sum(), row.sum(), 0.0, np.sum(d * d)
     return s
 
 
@@ -318,10 +321,11 @@ def _result(model: int, epoch: int, shard: int, part: int, stats: np.ndarray, st
 
 def _history(spec: MLPSpec, model: int, epoch: int, stats: np.ndarray) -> dict:
     def side(name: str, s: np.ndarray) -> dict:
-        n, weight, weighted, loss, correct, squares = s
+        n, weight, weighted, loss, correct, squares, *ones = s
         if not n:
-            return {f"{name}_loss": None, f"{name}_acc": None, f"{name}_log_rmse": None, f"n_{name}": 0}
-        return {f"{name}_loss": float(weighted / weight), f"{name}_acc": float(correct / n), f"n_{name}": int(n),
+            return {f"{name}_loss": None, f"{name}_acc": None, f"{name}_log_rmse": None, f"n_{name}": 0,
+                    f"{name}_ones": [0, 0, 0]}
+        return {f"{name}_ones": [int(v) for v in ones], f"{name}_loss": float(weighted / weight), f"{name}_acc": float(correct / n), f"n_{name}": int(n),
                 f"{name}_log_rmse": float(math.sqrt(squares / n)) if spec.loss != "ce" else None}
 
     loss, rows, seconds, lr = stats[:EPOCH_STATS + 1]
