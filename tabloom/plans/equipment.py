@@ -440,11 +440,13 @@ def huber_baseline(features: DataFrame, delta: float = 1.0) -> DataFrame:
     """Huber loss and MSE of the per-(main attribute, level) mean label.
 
     Group means come from a partial hash aggregate, so a hot group is combined
-    map-side; the small group table goes to the rows, which stay where they are.
+    map-side; the small group table goes to the rows, which stay where they are.  Rows
+    without a level or attribute are a group like any other.
     """
     means = broadcast_if_small(features.groupBy("main_attrs", "equip_level").agg(
-        F.avg("label").alias("_pred")))
-    joined = features.join(means, ["main_attrs", "equip_level"], "inner")
+        F.avg("label").alias("_pred")).withColumnsRenamed({"main_attrs": "_main", "equip_level": "_level"}))
+    joined = features.join(means, F.col("main_attrs").eqNullSafe(F.col("_main"))
+                           & F.col("equip_level").eqNullSafe(F.col("_level")))
     r = F.col("label") - F.col("_pred")
     return joined.agg(F.count(F.lit(1)).alias("n"), F.avg(huber_loss(r, delta)).alias("huber"),
                       F.avg(r * r).alias("mse"))
@@ -488,32 +490,41 @@ def equip_request_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------------- upsert
 
+ROWS_PER_BUCKET = 1 << 20
+
+
 def merge_by_key(spark: SparkSession, target_path: str, batch: DataFrame, key: str,
-                 latest_col: str, n_buckets: int = 16) -> DataFrame:
-    """Merge ``batch`` into the Parquet table at ``target_path`` on ``key``.
+                 latest_col: str) -> DataFrame:
+    """Merge ``batch`` into the table that ``create_bucketed_table`` wrote to ``target_path``.
 
-    The target is partitioned by ``bucket = pmod(hash(key), n_buckets)``.  Only the
-    buckets the batch touches are read, merged (known keys replaced by the batch row with
-    the latest ``latest_col``, new keys inserted) and rewritten with dynamic partition
-    overwrite, so untouched buckets stay as they are.  Applying a batch twice is a no-op.
+    Only the buckets the batch touches are read, merged (known keys replaced by the batch
+    row with the latest ``latest_col``, new keys inserted) and rewritten with dynamic
+    partition overwrite, so untouched buckets stay as they are.  Applying a batch twice is
+    a no-op.
     """
-    bucket = F.pmod(F.hash(F.col(key)), F.lit(n_buckets)).alias("bucket")
-    cols = [c for c in batch.columns if c != "bucket"]
+    target = spark.read.parquet(target_path)
+    buckets = target.select("buckets").first()["buckets"]
+    cols = [c for c in batch.columns if c not in ("buckets", "bucket")]
     latest = batch.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(latest_col)).alias("_r"))
-    latest = latest.select("_r.*").withColumn("bucket", bucket)
-    latest = materialize(latest)
+    latest = materialize(_with_bucket(latest.select("_r.*"), key, buckets))
     touched = [r[0] for r in latest.select("bucket").distinct().collect()]
-    current = spark.read.parquet(target_path).filter(F.col("bucket").isin(touched))
+    current = target.filter(F.col("bucket").isin(touched))
     merged = current.join(latest.select(key), key, "left_anti").unionByName(latest)
     merged = materialize(merged)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(target_path))
+     .partitionBy("buckets", "bucket").parquet(target_path))
     return spark.read.parquet(target_path)
 
 
-def create_bucketed_table(df: DataFrame, path: str, key: str, n_buckets: int = 16) -> None:
-    bucket = F.pmod(F.hash(F.col(key)), F.lit(n_buckets))
-    df.withColumn("bucket", bucket).write.mode("overwrite").partitionBy("bucket").parquet(path)
+def _with_bucket(df: DataFrame, key: str, buckets: int) -> DataFrame:
+    return df.withColumns({"buckets": F.lit(buckets), "bucket": F.pmod(F.hash(key), F.lit(buckets))})
+
+
+def create_bucketed_table(df: DataFrame, path: str, key: str,
+                          rows_per_bucket: int = ROWS_PER_BUCKET) -> None:
+    """Write ``df`` in buckets by a hash of ``key``, as many as its size asks for."""
+    buckets = max(16, -(-df.count() // rows_per_bucket))
+    _with_bucket(df, key, buckets).write.mode("overwrite").partitionBy("buckets", "bucket").parquet(path)
 
 
 UPSERT_CUTOFF = "2024-07-01 00:00:00"

@@ -22,8 +22,10 @@ def comparable_sales(requests: DataFrame, valid: DataFrame) -> DataFrame:
 
     Comparable sales have the request's main attribute, level and kind.  Sales and requests
     are put on one time line per such group and each request takes the running count and
-    the running latest sale, so no request is paired with every sale of its group.
+    the running latest sale, so no request is paired with every sale of its group.  Sales
+    that lack one of the three are comparable with nothing.
     """
+    valid = valid.dropna(subset=COMPARABLE_BY)
     sale = F.struct("pay_ts", "sale_id", "price")
     sales = valid.select(*COMPARABLE_BY, F.col("pay_ts").alias("at"), F.lit(1).alias("n"),
                          sale.alias("latest"), F.lit(None).cast("long").alias("request_id"))
@@ -53,12 +55,13 @@ def price_trend(valid: DataFrame) -> DataFrame:
         .groupBy(*TREND_BY, "price").agg(F.count(F.lit(1)).alias("n")))
     block = F.floor(8 * F.log1p(F.greatest("price", F.lit(0.0))))
     counted = running_totals(prices, TREND_BY, block, ["price"], sums=["n"])
-    sizes = prices.groupBy(*TREND_BY).agg(F.sum("n").alias("n_sales"))
+    sizes = prices.groupBy(*[F.col(c).alias(f"_{c}") for c in TREND_BY]).agg(F.sum("n").alias("n_sales"))
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in TREND_BY]
 
     def at(place: str):
         return F.max(F.when(F.expr(f"n_upto >= {place} AND n_upto - n < {place}"), F.col("price")))
 
-    medians = counted.join(sizes, TREND_BY).groupBy(*TREND_BY, "n_sales").agg(
+    medians = counted.join(sizes, same).groupBy(*TREND_BY, "n_sales").agg(
         ((at("(n_sales + 1) DIV 2") + at("n_sales DIV 2 + 1")) / 2).alias("median_price"))
     months = Window.partitionBy("main_attrs", "equip_level").orderBy("month")
     is_next = F.lag("month").over(months) == F.add_months("month", -1)
@@ -123,8 +126,8 @@ PRICE_TREND_SQL = f"""WITH {E._BASE_CTE},
 months AS (SELECT CAST(date_trunc('month', pay_ts) AS DATE) AS month, main_attrs, equip_level,
                   count(*) AS n_sales, median(price) AS median_price FROM valid GROUP BY ALL)
 SELECT m.*, CASE WHEN b.median_price <> 0 THEN m.median_price / b.median_price - 1 END AS change
-FROM months m LEFT JOIN months b ON b.main_attrs = m.main_attrs AND b.equip_level = m.equip_level
-     AND b.month = m.month - INTERVAL 1 MONTH"""
+FROM months m LEFT JOIN months b ON b.main_attrs IS NOT DISTINCT FROM m.main_attrs
+     AND b.equip_level IS NOT DISTINCT FROM m.equip_level AND b.month = m.month - INTERVAL 1 MONTH"""
 
 COMPARABLE_HOUSES_SQL = f"""WITH
 sold AS (SELECT *, TotalBsmtSF + FirstFlrSF + SecondFlrSF AS sf FROM house_sales

@@ -39,3 +39,26 @@ def test_nearest_houses_with_ties_and_few_candidates(spark):
     got = M.comparable_houses(sold, listed).orderBy("Id", "rank").collect()
     assert [(r["Id"], r["rank"], r["sold_id"], r["sf_gap"]) for r in got] == [
         (20, 1, 0, 10.0), (20, 2, 1, 10.0), (20, 3, 2, 10.0), (21, 1, 9, 830.0)]
+
+
+def _sales(spark):
+    """Made-up sales, some without a level or kind."""
+    rows = [(1, "might", 60, 1, "2024-01-02", 10.0), (2, "might", None, 1, "2024-01-03", 20.0),
+            (3, "might", None, 1, "2024-01-04", 40.0), (4, "might", 60, None, "2024-01-05", 30.0)]
+    return spark.createDataFrame(rows, "sale_id long, main_attrs string, equip_level long, kindid long, "
+                                       "at string, price double").withColumn("pay_ts", F.to_timestamp_ntz("at"))
+
+
+def test_requests_without_a_level_or_kind_have_no_comparable_sales(spark):
+    asked = spark.createDataFrame([(1, "might", None, 1), (2, "might", 60, None), (3, "might", 60, 1)],
+                                  "request_id long, main_attrs string, equip_level long, kindid long")
+    asked = asked.withColumn("requested_at", F.lit("2024-01-05 12:00:00").cast("timestamp_ntz"))
+    found = M.comparable_sales(asked, _sales(spark)).orderBy("request_id").collect()
+    assert [(r["n_comparable"], r["sale_id"]) for r in found] == [(0, None), (0, None), (1, 1)]
+
+
+def test_sales_without_a_level_count_in_trend_and_baseline(spark):
+    trend = M.price_trend(_sales(spark)).collect()
+    assert {(r["equip_level"], r["n_sales"], r["median_price"]) for r in trend} == {(60, 2, 20.0), (None, 2, 30.0)}
+    rows = _sales(spark).withColumn("label", F.col("price"))
+    assert M.E.huber_baseline(rows).first()["n"] == 4
