@@ -12,7 +12,6 @@ large for one task stay a table of strings, which is joined with the strings of
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -31,7 +30,11 @@ _STEP = 1 << 20
 _GROUP_BYTES = 2 << 20
 _FOLD = np.arange(256, dtype=np.uint32)
 _FOLD[ord("A"):ord("Z") + 1] += 32
-_HAS_LETTER = re.compile(r"[^\W\d_]")
+
+
+def has_letter(text: bytes) -> bool:
+    """Whether a character is a letter in Unicode; signs for numbers such as ½ are none."""
+    return any(map(str.isalpha, text.decode("utf-8", "replace")))
 
 
 def byte_strings(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -224,7 +227,7 @@ def _score(shared):
         for batch in batches:
             texts = batch.column("_text").to_pylist()
             rows = [i for i, t in enumerate(texts)
-                    if t and _HAS_LETTER.search(t.decode("utf-8", "replace"))]
+                    if t and has_letter(t)]
             names, scores = ["und"] * len(texts), [0.0] * len(texts)
             if rows and trees:
                 bits = trees.code_lengths([texts[i] for i in rows])
@@ -242,7 +245,7 @@ def _score(shared):
 def _text_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            if text and _HAS_LETTER.search(text.decode("utf-8", "replace")):
+            if text and has_letter(text):
                 strings, n = np.unique(byte_strings([text])[0], return_counts=True)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(n), row), pa.int64()), pa.array(strings, pa.int64()),
@@ -290,9 +293,9 @@ def identify_languages(docs: DataFrame, trees: ContextTrees | StoredTrees | None
 
     ``score`` is the posterior probability of the language among those learned.  A text
     that is null or has no letter is ``und`` with score 0, as is every text when nothing
-    was learned.
+    was learned.  Kept columns of these two names are replaced.
     """
-    rows = docs.select(*keep, F.col(text_col).cast("binary").alias("_text"))
+    rows = docs.select(*keep, F.col(text_col).cast("binary").alias("_text")).drop("lang_pred", "score")
     if isinstance(trees, StoredTrees):
         return _identify_by_join(rows, trees)
     out = rows.drop("_text").withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)})

@@ -184,9 +184,10 @@ def score_quality(docs: DataFrame, model: QualityModel | None, keep: list[str],
                   text_col: str = "text") -> DataFrame:
     """The ``keep`` columns of every row with ``score``, the probability of label 1.
 
-    Null texts score like empty ones.  Without a model every score is 0.5.
+    Null texts score like empty ones.  Without a model every score is 0.5.  A kept column
+    ``score`` is replaced.
     """
-    rows = docs.select(*keep, F.col(text_col).cast("binary").alias("_text"))
+    rows = docs.select(*keep, F.col(text_col).cast("binary").alias("_text")).drop("score")
     schema = rows.drop("_text").withColumn("score", F.lit(0.0)).schema
     return rows.mapInArrow(_score(docs.sparkSession.sparkContext.broadcast(model)), schema)
 

@@ -206,9 +206,10 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon, keep: list[str],
                    text_col: str = "text") -> DataFrame:
     """The ``keep`` columns of every row with ``score``, the probability of being toxic.
 
-    Whole texts are scored; a null or empty text scores like one without any term.
+    Whole texts are scored; a null or empty text scores like one without any term.  A kept
+    column ``score`` is replaced.
     """
-    rows = docs.select(*keep, folded(F.col(text_col)).alias("_text"))
+    rows = docs.select(*keep, folded(F.col(text_col)).alias("_text")).drop("score")
     schema = rows.drop("_text").withColumn("score", F.lit(0.0)).schema
     return rows.mapInArrow(_score(docs.sparkSession.sparkContext.broadcast(lexicon)), schema)
 
