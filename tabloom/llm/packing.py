@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ CAPACITY = 4096
 END_ID = 2
 TOKENIZER = "word_bpe_49k.json"
 CACHE_BYTES = 200 << 20        # of words whose ids a Python worker remembers
+GROUP_BYTES = 4 << 20          # of texts tokenized together
 RESULT_BYTES = 16 << 20        # of token ids per returned batch
 WHOLE_WINDOWS = 1 << 40        # sequence ids from here on are windows cut off one document
 
@@ -55,22 +57,34 @@ class Tokens:
                                                add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
-    def __call__(self, text: bytes) -> bytes:
+    def __call__(self, texts: list[bytes]) -> list[bytes]:
         if not self.by_word:
-            return self._encode([text])[0]
-        words = text.split()
-        new = list(set(words).difference(self.known))
-        if new:
-            ids = self._encode(new)
-            self.known.update(zip(new, ids))
-            self.held += sum(map(len, new)) + sum(map(len, ids)) + 150 * len(new)
-        out = b"".join(map(self.known.__getitem__, words))
+            return self._encode(texts)
+        words = [t.split() for t in texts]
+        new = list(set(chain.from_iterable(words)).difference(self.known))
+        ids = self._encode(new)
+        self.known.update(zip(new, ids))
+        self.held += sum(map(len, new)) + sum(map(len, ids)) + 150 * len(new)
+        out = [b"".join(map(self.known.__getitem__, w)) for w in words]
         if self.held > CACHE_BYTES:
             self.known.clear()
             self.held = 0
         return out
 
 
+def _groups(texts: pa.Array) -> Iterator[list[bytes]]:
+    """The texts in runs of about ``GROUP_BYTES``."""
+    group, size = [], 0
+    for text in texts:
+        group.append(text.as_py())
+        size += len(group[-1])
+        if size > GROUP_BYTES:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
+
+
 def _tokenize(shared, end_id: int, capacity: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # a worker keeps the broadcast value, and so the words, for its next task
@@ -80,20 +94,19 @@ def _tokenize(shared, end_id: int, capacity: int):
         part = TaskContext.get().partitionId()
         windows, seen = 0, np.zeros(capacity, np.int64)
         for batch in batches:
-            first, held, rows = 0, 0, []
-            for i, text in enumerate(batch.column(1)):
-                ids = tokens(text.as_py()) + end
-                whole, rest = divmod(len(ids) // 4, capacity)
-                rows.append((ids, part, windows, rest, int(seen[rest])))
-                windows += whole
-                seen[rest] += 1
-                held += len(ids)
-                if held > RESULT_BYTES or i + 1 == batch.num_rows:
-                    kinds = [pa.binary(), pa.int32(), pa.int64(), pa.int32(), pa.int64()]
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).slice(first, len(rows)), *map(pa.array, zip(*rows), kinds)],
-                        ["doc_id", "ids", "part", "windows", "rest", "place"])
-                    first, held, rows = i + 1, 0, []
+            first = 0
+            for texts in _groups(batch.column(1)):
+                rows = []
+                for ids in tokens(texts):
+                    whole, rest = divmod(len(ids) // 4 + 1, capacity)
+                    rows.append((ids + end, part, windows, rest, int(seen[rest])))
+                    windows += whole
+                    seen[rest] += 1
+                kinds = [pa.binary(), pa.int32(), pa.int64(), pa.int32(), pa.int64()]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(first, len(rows)), *map(pa.array, zip(*rows), kinds)],
+                    ["doc_id", "ids", "part", "windows", "rest", "place"])
+                first += len(rows)
     return run
 
 
