@@ -179,7 +179,8 @@ class NetworkClassifier(_Classifying, Estimator, DefaultParamsReadable, DefaultP
         return [sum(n.values()) / (2 * n[c]) if c in n else 1.0 for c in (0, 1)]
 
     def rows(self, df: DataFrame, fold: str = "NULL") -> DataFrame:
-        return df.select(F.col(self["idCol"]).alias("key"), F.expr(fold).cast("int").alias("fold"), self.features().alias("x"),
+        return df.select(F.col(self["idCol"]).alias("key"), F.expr(fold).cast("int").alias("fold"),
+                         self.features().alias("x"),
                          F.col(self["labelCol"]).cast("double").alias("y"))
 
     def config(self, **options) -> TrainConfig:

@@ -325,7 +325,8 @@ def _history(spec: MLPSpec, model: int, epoch: int, stats: np.ndarray) -> dict:
         if not n:
             return {f"{name}_loss": None, f"{name}_acc": None, f"{name}_log_rmse": None, f"n_{name}": 0,
                     f"{name}_ones": [0, 0, 0]}
-        return {f"{name}_ones": [int(v) for v in ones], f"{name}_loss": float(weighted / weight), f"{name}_acc": float(correct / n), f"n_{name}": int(n),
+        return {f"{name}_ones": [int(v) for v in ones], f"n_{name}": int(n),
+                f"{name}_loss": float(weighted / weight), f"{name}_acc": float(correct / n),
                 f"{name}_log_rmse": float(math.sqrt(squares / n)) if spec.loss != "ce" else None}
 
     loss, rows, seconds, lr = stats[:EPOCH_STATS + 1]

@@ -23,8 +23,8 @@ def running_totals(rows: DataFrame, by: list[str], block: Column, order: list[st
     names = [(c, F.sum) for c in sums] + [(c, F.max) for c in maxima]
     totals = keyed.groupBy(*by, "_block").agg(*[total(c).alias(c) for c, total in names])
     keys = [*by, "_block"]
-    earlier = totals.select(*[F.col(c).alias(f"_key{i}") for i, c in enumerate(keys)], *[total(c).over(before).alias(f"_{c}_before")
-                                             for c, total in names])
+    earlier = totals.select(*[F.col(c).alias(f"_key{i}") for i, c in enumerate(keys)],
+                            *[total(c).over(before).alias(f"_{c}_before") for c, total in names])
     joined = keyed.withColumns({f"{c}_upto": total(c).over(upto) for c, total in names}).join(
         earlier, [F.col(c).eqNullSafe(F.col(f"_key{i}")) for i, c in enumerate(keys)], "left")
     merged = {f"{c}_upto": F.col(f"{c}_upto") + F.coalesce(f"_{c}_before", F.lit(0)) for c in sums}

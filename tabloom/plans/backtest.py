@@ -60,8 +60,14 @@ class PriceSums:
         n, inputs, price = table[:, 0] + PENALTY, table[:, 1:-1], table[:, -1]
         left = self.squares[:, :-1] - (inputs / n[:, None]).T @ inputs
         right = self.squares[:, -1] - inputs.T @ (price / n)
-        scale = np.sqrt(np.maximum(np.diag(self.squares), 1e-12))   # inputs differ much in size
-        self.weights = np.linalg.lstsq(left / np.outer(scale, scale), right / scale, rcond=1e-10)[0] / scale
+        # standardized inputs; one that never changed so far, such as the first month, gets no weight
+        count, means = self.squares[0, 0], self.squares[0, :-1] / self.squares[0, 0]
+        spread = np.sqrt(np.maximum(np.diag(self.squares) / count - means ** 2, 0))
+        varies = spread > 1e-6 * (1 + np.abs(means))
+        shape = np.diag(np.where(varies, 1 / np.where(varies, spread, 1), 0.0))
+        shape[0] = -means @ shape
+        shape[0, 0] = 1
+        self.weights = shape @ np.linalg.lstsq(shape.T @ left @ shape, shape.T @ right, rcond=1e-10)[0]
         self.effects = dict(zip(codes, ((price - inputs @ self.weights) / n).tolist()))
 
 

@@ -39,17 +39,18 @@ def test_beats_group_means_month_by_month(spark, sf_small):
 def test_sums_give_the_least_squares_fit():
     """With all prices near the model, the weights are those of one penalized fit to all rows."""
     rng = np.random.default_rng(1)
-    x = np.column_stack([np.ones(300), rng.normal(size=(300, 2)) * [1, 500]])
+    x = np.column_stack([np.ones(300), rng.normal(size=(300, 2)) * [1, 500], np.full(300, 2024.0)])
     codes = rng.integers(0, 5, 300)
-    y = x @ [3, 0.2, 0.001] + codes * 0.05 + rng.normal(size=300) * 0.01
-    model = B.PriceSums(3)
+    y = x @ [3, 0.2, 0.001, 0] + codes * 0.05 + rng.normal(size=300) * 0.01
+    model = B.PriceSums(4)
     for part in (slice(0, 100), slice(100, 300)):
         rows = np.column_stack([np.ones(len(y[part])), x[part], y[part]])
         sums = {B.WHOLE: (x[part].T @ rows[:, 1:]).ravel()}
         sums |= {int(c): rows[codes[part] == c].sum(axis=0) for c in np.unique(codes[part])}
         model.add(sums)
     flags = np.eye(5)[codes]
-    design = np.vstack([np.hstack([x, flags]), np.hstack([np.zeros((5, 3)), np.eye(5) * math.sqrt(B.PENALTY)])])
+    design = np.vstack([np.hstack([x[:, :3], flags]), np.hstack([np.zeros((5, 3)), np.eye(5) * math.sqrt(B.PENALTY)])])
     want = np.linalg.lstsq(design, np.concatenate([y, np.zeros(5)]), rcond=None)[0]
-    assert np.allclose(model.weights, want[:3], rtol=1e-6)
+    assert np.allclose(model.weights[:3], want[:3], rtol=1e-6)
+    assert model.weights[3] == 0  # an input that never changes says nothing about other values of it
     assert np.allclose([model.effects[c] for c in range(5)], want[3:], atol=1e-8)
