@@ -9,7 +9,6 @@ import hashlib
 import os
 import random
 import re
-import zlib
 from collections import Counter
 
 import numpy as np
