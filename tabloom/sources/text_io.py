@@ -8,6 +8,7 @@ then are columns typed.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -123,17 +124,43 @@ def import_csv(spark: SparkSession, paths: dict[str, str], output: str,
     return profile
 
 
-def read_json_records(spark: SparkSession, path: str, schema: T.StructType | None = None,
-                      multiline: bool = True) -> DataFrame:
+def read_json_records(spark: SparkSession, path: str, schema: T.StructType | str | None = None,
+                      multiline: bool = True, split_bytes: int = 128 << 20) -> DataFrame:
     """Read JSON arrays of flat objects (``multiline``) or JSON Lines (``multiline=False``).
 
-    One array cannot be split across tasks, so large inputs should be many files or JSON
-    Lines.
+    Several tasks share an array of more than ``split_bytes`` if the schema is given.
     """
     reader = spark.read.option("multiLine", multiline)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.json(path)
+    if schema is None:
+        return reader.json(path)
+    if multiline:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+        if (files.agg(F.max("length")).first()[0] or 0) > split_bytes:
+            rows = _split_arrays(spark, path, spark.createDataFrame([], schema).schema)
+            if rows is not None:
+                return rows
+    return reader.schema(schema).json(path)
+
+
+def _split_arrays(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """The objects of JSON arrays, read as text that is cut between objects.
+
+    What stands between the first two objects, such as ``}, {``, serves as the line separator,
+    so that Spark splits files by bytes.  If it also occurs inside a text or files differ, some
+    pieces are no objects: then the result is None.
+    """
+    pieces = [r["value"] for r in spark.read.option("lineSep", "}").text(path).head(2)]
+    between = re.match(r"\s*,\s*\{", pieces[1]) if len(pieces) > 1 else None
+    if between is None:
+        return None
+    text = spark.read.option("lineSep", "}" + between[0]).text(path).where(r"value NOT RLIKE '^\\s*\\[\\s*\\]\\s*$'")
+    inside = F.regexp_replace(F.regexp_replace("value", r"^\s*\[\s*\{", ""), r"\}\s*\]\s*$", "")
+    checked = T.StructType([*schema.fields, T.StructField("_broken", T.StringType())])
+    row = F.from_json(F.concat(F.lit("{"), inside, F.lit("}")), checked, {"columnNameOfCorruptRecord": "_broken"})
+    rows = text.select(row.alias("row"), *[c for c in text.columns if c != "value"])
+    if rows.where("row IS NULL OR row._broken IS NOT NULL").limit(1).count():
+        return None
+    return rows.select("row.*", *rows.columns[1:]).drop("_broken")
 
 
 def import_json(spark: SparkSession, path: str, schema: T.StructType, output: str) -> DataFrame:

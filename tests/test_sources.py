@@ -4,6 +4,7 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tabloom.plans import equipment as E
@@ -108,3 +109,25 @@ def test_folder_digests_against_a_manifest(spark):
     got = {r["file_name"]: r["status"] for r in
            verify_manifest(manifest, folder_digests(spark, folder)).collect()}
     assert got == {"cache/a.csv": "ok", "cache/b.csv": "mismatch", "cache/gone.csv": "missing"}
+
+
+@pytest.mark.parametrize("layout, odd_text, tasks", [
+    ({}, "a } b, { c", True), ({"indent": 1}, "x", True), ({"separators": (",", ":")}, "x", True),
+    ({}, "the separator }, { in a text", False)])
+def test_several_tasks_read_one_json_array(spark, layout, odd_text, tasks):
+    """The texts are made up: quotes, brackets, backslashes and other scripts."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    texts = ["plain", None, "", 'qu"ote', "back\\slash\\", "}]", "[{", "漢字", "two\nlines", odd_text]
+    rows = [{"a": i, "b": texts[i % 10], "c": i / 4} for i in range(3000)]
+    with open(f"{folder}/rows.json", "w") as fh:
+        json.dump(rows, fh, **layout)
+    with open(f"{folder}/none.json", "w") as fh:
+        fh.write("[]")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "9999b")
+    try:
+        found = read_json_records(spark, folder, "a long, b string, c double", split_bytes=1000)
+        assert (found.select(F.spark_partition_id()).distinct().count() > 5) == tasks
+        assert sorted(map(tuple, found.collect())) == [(r["a"], r["b"], r["c"]) for r in rows]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
