@@ -376,6 +376,22 @@ def equip_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_sales(valid).select("sale_id", "split")
 
 
+def equip_train_fit_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model inputs of every valid sale, fitted on the training part of the holdout split.
+
+    ``scaled`` holds the standardized features in order; the positions of codes that no
+    training sale has are null.
+    """
+    valid = materialize(valid_sales(spark, data_dir))
+    rows = materialize(valid.join(split_sales(valid.select("sale_id")), "sale_id"))
+    train = rows.where("split = 'train'")
+    scaler, layout = fit_equip_scaler(feature_rows(train)), fit_layout(train)
+    scaled = F.array(*[scaler.scaled(name, c) for name, c in numeric_features(rows).items()])
+    return layout.attach(rows).select(
+        "sale_id", "split", scaled.alias("scaled"), "main_index", "combo_index",
+        F.lit(layout.width).alias("width"), F.log1p("price").alias("label"))
+
+
 def equip_batch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     split = split_sales(materialize(valid_sales(spark, data_dir).select("sale_id")))
     train = materialize(split.filter(F.col("split") == "train"))

@@ -221,16 +221,21 @@ def long_features(wide: DataFrame, names: list[str]) -> DataFrame:
     return wide.select(ID, F.inline(pairs))
 
 
-def feature_rows(clean: DataFrame) -> DataFrame:
-    """``(Id, feature, value)`` for every house and feature, for any number of levels."""
+def feature_rows(clean: DataFrame, fitted_on: DataFrame | None = None) -> DataFrame:
+    """``(Id, feature, value)`` for every house and feature, for any number of levels.
+
+    Means, deviations and levels come from the houses in ``fitted_on``, by default all; a level
+    that none of them has leaves the indicators of its column at 0.
+    """
+    fitted_on = clean if fitted_on is None else fitted_on
     table = with_total_sf(clean)
-    scaler = fit_scaler(table, numeric_columns(table), ddof=1)
+    scaler = fit_scaler(with_total_sf(fitted_on), numeric_columns(table), ddof=1)
     scaled = [scaler.scaled(c, F.col(c), zero_sd_as_one=False, fill=0.0).alias(f"x{i}")
               for i, c in enumerate(scaler.features)]
     texts = clean.select(ID, F.inline(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).alias("text"))
         for c in _string_columns(clean)])))
-    flags = texts.join(observed_levels_frame(clean), "column_name").select(
+    flags = texts.join(observed_levels_frame(fitted_on), "column_name").select(
         ID, "feature", F.col("text").eqNullSafe(F.col("level")).cast("double").alias("value"))
     return long_features(table.select(ID, *scaled), scaler.features).unionByName(flags)
 
@@ -239,6 +244,12 @@ def house_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_rows(materialize(load_clean(spark, data_dir)))
 
 
+def house_train_fit_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features of all houses, fitted on the sold ones, so that listings influence no other row."""
+    clean = materialize(load_clean(spark, data_dir))
+    return feature_rows(clean, clean.where("origin = 'train'"))
+
+
 # ----------------------------------------------------------------------------- folds
 
 def sold_folds(sold: DataFrame, k: int = N_FOLDS) -> DataFrame:
@@ -365,8 +376,10 @@ SCALER_FIT_SQL = f"WITH {_FEATURES_CTE} " + " UNION ALL ".join(
     f"SELECT '{c}' AS feature, count({c}) AS n, avg({c}) AS mean, stddev_samp({c}) AS sd FROM feat"
     for c in _SCALED)
 
-_LEVELS_CTE = ", vals AS (" + " UNION ALL ".join(
-    f"SELECT '{c}' AS column_name, {c} AS level FROM clean" for c in _STRING_COLUMNS) + """),
+def _levels_cte(fitted_on: str) -> str:
+    return ", vals AS (" + " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, {c} AS level FROM clean WHERE {fitted_on}"
+        for c in _STRING_COLUMNS) + """),
 lv AS (SELECT column_name, level, CAST(row_number() OVER (PARTITION BY column_name ORDER BY level)
                                        - 1 AS INTEGER) AS position
        FROM (SELECT DISTINCT column_name, level FROM vals WHERE level IS NOT NULL)),
@@ -377,17 +390,25 @@ levels AS (SELECT column_name, level, column_name || '_' || level AS feature, po
                   CAST(coalesce((SELECT count(*) FROM lv WHERE lv.column_name = n.column_name), 0)
                        AS INTEGER) FROM names n)"""
 
-OBSERVED_LEVELS_SQL = f"WITH {_CLEAN_CTE}{_LEVELS_CTE} SELECT * FROM levels"
 
-FEATURE_TABLE_SQL = f"WITH {_FEATURES_CTE}{_LEVELS_CTE}, st AS (SELECT " + ", ".join(
-    f"avg({c}) AS m_{c}, stddev_samp({c}) AS s_{c}" for c in _SCALED) + " FROM feat) " + \
-    " UNION ALL ".join(
+OBSERVED_LEVELS_SQL = f"WITH {_CLEAN_CTE}{_levels_cte('true')} SELECT * FROM levels"
+
+
+def _feature_table_sql(fitted_on: str) -> str:
+    moments = ", ".join(f"avg({c}) AS m_{c}, stddev_samp({c}) AS s_{c}" for c in _SCALED)
+    return (
+        f"WITH {_FEATURES_CTE}{_levels_cte(fitted_on)}, st AS (SELECT {moments} FROM feat WHERE {fitted_on}) "
+    ) + " UNION ALL ".join(
         f"SELECT Id, '{c}' AS feature, coalesce(({c} - m_{c}) / nullif(s_{c}, 0), 0) AS value "
         f"FROM feat, st" for c in _SCALED) + " UNION ALL " + " UNION ALL ".join(
         f"SELECT f.Id, l.feature, CASE WHEN l.level IS NULL THEN CAST(f.{c} IS NULL AS DOUBLE) "
         f"ELSE CAST(coalesce(f.{c} = l.level, false) AS DOUBLE) END FROM feat f JOIN levels l "
         f"ON l.column_name = '{c}'" for c in _STRING_COLUMNS)
 
+
+FEATURE_TABLE_SQL = _feature_table_sql("true")
+TRAIN_FIT_FEATURES_SQL = _feature_table_sql("origin = 'train'")
+
 _FOLDS_CTE = """folds AS (
   SELECT Id, SalePrice, CAST((row_number() OVER (ORDER BY Id) - 1)
                              // (SELECT count(*) // 5 FROM house_sales) AS INTEGER) AS fold

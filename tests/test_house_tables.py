@@ -20,6 +20,7 @@ CASES = [
     ("house_scaler_fit", H.SCALER_FIT_SQL, False),
     ("house_observed_levels", H.OBSERVED_LEVELS_SQL, False),
     ("house_feature_table", H.FEATURE_TABLE_SQL, False),
+    ("house_train_fit_features", H.TRAIN_FIT_FEATURES_SQL, False),
     ("house_contiguous_folds", H.CONTIGUOUS_FOLDS_SQL, False),
     ("house_fold_baselines", H.FOLD_BASELINES_SQL, True),
     ("house_level_counts", H.LEVEL_COUNTS_SQL, True),

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tabloom.functions.columns import parse_literal_z_timestamp
-from tabloom.plans import house, signal
+from tabloom.plans import equipment, house, signal
 from tabloom.session import work_path
 from tabloom.sources.tables import read_table
 from tabloom.streaming import jobs
@@ -59,3 +59,21 @@ def test_a_column_may_have_any_number_of_levels(spark):
     assert len(found) == 20_000 + 1 + 4
     flags = found[found.feature.str.startswith("Zone_")]
     assert flags[flags.value == 1].feature.tolist() == ["Zone_z5"]
+
+
+def test_equipment_features_are_fitted_on_training_sales(spark, sf_tiny):
+    rows = equipment.equip_train_fit_features(spark, sf_tiny).toPandas().set_index("sale_id")
+    sales = equipment.valid_sales(spark, sf_tiny)
+    raw = equipment.feature_rows(sales).toPandas().set_index("sale_id").loc[rows.index]
+    codes = sales.select("sale_id", "main_code", "combo_code").toPandas().set_index("sale_id").loc[rows.index]
+    train = (rows["split"] == "train").to_numpy()
+    assert train.sum() == len(rows) - -(-len(rows) // 5)
+    x = raw[equipment.NUMERIC_FEATURES].to_numpy(float)
+    sd = x[train].std(axis=0)
+    assert np.allclose(np.array(rows.scaled.tolist()), (x - x[train].mean(axis=0)) / np.where(sd == 0, 1, sd))
+    before = 0
+    for code, index in (("main_code", "main_index"), ("combo_code", "combo_index")):
+        places = {c: before + i for i, c in enumerate(sorted(set(codes[code][train])))}
+        before += len(places)
+        assert [places.get(c) for c in codes[code]] == [None if np.isnan(i) else i for i in rows[index]]
+    assert set(rows.width) == {before} and np.allclose(rows.label, raw.label)
