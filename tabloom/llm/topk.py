@@ -18,6 +18,7 @@ from .tables import saved, table
 
 QUERY_ROWS = 1024
 CANDIDATE_ROWS = 8192
+HELD_ENTRIES = 1 << 20   # of the lists that a task merges before it passes them on
 
 
 def _pack(rows: int):
@@ -81,8 +82,23 @@ def best_of_tile(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, ro
     return query_ids[q[top]], ids[v[top]], found[top].astype(np.int64)
 
 
+def merge_lists(lists: list[tuple[np.ndarray, ...]], k: int) -> tuple[np.ndarray, ...]:
+    """One list ``(query_id, vec_id, score)`` with each query's ``k`` best entries, equal ones once."""
+    queries, ids, scores = map(np.concatenate, zip(*lists))
+    order = np.lexsort((ids, -scores, queries))
+    rows = np.stack([queries, ids, scores])[:, order]
+    rows = rows[:, np.r_[True, (rows[:, 1:] != rows[:, :-1]).any(axis=0)][:rows.shape[1]]]
+    rank = np.arange(rows.shape[1]) - np.searchsorted(rows[0], rows[0])
+    return tuple(rows[:, rank < k])
+
+
 def _multiply(k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def batch_of(lists: list[tuple]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in merge_lists(lists, k)],
+                                              ["query_id", "vec_id", "score"])
+
+        lists, held = [], 0
         for batch in batches:
             for pair in batch.to_pylist():
                 dims = pair["dims"]
@@ -91,9 +107,16 @@ def _multiply(k: int):
                 ids = [np.frombuffer(pair[c], np.int64) for c in ("q_ids", "ids")]
                 rows = [np.frombuffer(pair[c], np.float64).reshape(-1, dims)
                         for c in ("q_rows", "rows")]
-                found = best_of_tile(ids[0], rows[0], ids[1], rows[1], k)
-                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in found],
-                                                 ["query_id", "vec_id", "score"])
+                lists.append(best_of_tile(ids[0], rows[0], ids[1], rows[1], k))
+                held += len(lists[-1][0])
+                if held > HELD_ENTRIES:
+                    lists = [merge_lists(lists, k)]
+                    held = len(lists[0][0])
+                    if held > HELD_ENTRIES // 2:  # too many queries for one task to keep
+                        yield batch_of(lists)
+                        lists, held = [], 0
+        if lists:
+            yield batch_of(lists)
     return run
 
 

@@ -247,6 +247,25 @@ def test_repeated_vectors_leave_room_for_others(spark):
     assert sorted(found) == [(1, 8, 9), (2, 9, 9), (3, 8, 8), (4, 7, 7), (5, 6, 6)]
 
 
+@pytest.mark.parametrize("held", [1, 40, 1 << 20])
+def test_lists_of_tiles_are_merged_in_tasks(monkeypatch, held):
+    monkeypatch.setattr(topk, "HELD_ENTRIES", held)
+    rng = np.random.default_rng(held)
+    ids, rows = np.arange(90) % 80, rng.integers(-3, 4, (90, 2)).astype(float)
+    rows[80:] = rows[:10]
+
+    def pair(tile: slice) -> dict:
+        return {"dims": 2, "q_dims": 2, "q_ids": ids[:7].tobytes(), "q_rows": rows[:7].tobytes(),
+                "ids": ids[tile].tobytes(), "rows": rows[tile].tobytes()}
+
+    tiles = topk.pa.RecordBatch.from_pylist([pair(slice(i, i + 9)) for i in range(0, 90, 9)])
+    out = [tuple(r.values()) for batch in topk._multiply(5)([tiles]) for r in batch.to_pylist()]
+    for q in range(7):
+        want = sorted({(-int(rows[q] @ r), int(i)) for i, r in zip(ids, rows) if i != q})[:5]
+        assert sorted({(-s, i) for query, i, s in out if query == q})[:5] == want
+    assert held < 1 << 20 or len(out) == 35
+
+
 def test_products_beyond_doubles_are_exact():
     big = np.array([[2.0 ** 30, 1.0], [2.0 ** 30, 3.0]])
     _, ids, scores = topk.best_of_tile(np.array([9]), big[:1], np.array([1, 2]), big, 1)
