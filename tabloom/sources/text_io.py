@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,27 +43,91 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
      .option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
-def _read_text(spark: SparkSession, path: str, tokens: Sequence[str],
-               breaks: bool = True) -> DataFrame:
-    """All columns as text; if cells may hold line ``breaks``, a file is read by one task."""
+SPLIT_BYTES = 128 << 20
+
+
+def _largest_file(spark: SparkSession, path: str) -> int:
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return files.agg(F.max("length")).first()[0] or 0
+
+
+def _read_text(spark: SparkSession, path: str, tokens: Sequence[str], breaks: bool = True,
+               split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """All columns as text.  If cells may hold line ``breaks``, Spark reads a file in one task;
+    files of more than ``split_bytes`` are then shared among tasks by ``_split_records``."""
     raw = (spark.read.option("header", True).option("inferSchema", False)
            .option("multiLine", breaks).option("escape", '"').csv(path))
+    if breaks and _largest_file(spark, path) > split_bytes:
+        split = _split_records(spark, path, raw.columns)
+        raw = raw if split is None else split
     return null_missing_tokens(raw, tokens=tokens)
 
 
+def _numbered_lines(lines: DataFrame) -> DataFrame:
+    """``lines`` with ``record``, the number of the record in its file that a line belongs to,
+    and ``whole``, true if the line is all of it.
+
+    A line starts a record if the quotes before it in the file are even in number.  Every block of
+    a file counts its lines for both cases, and sums over the blocks then tell which one holds.
+    """
+    block = Window.partitionBy("file", "block").orderBy("line")
+    before = F.coalesce(F.sum("odd").over(block.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) % 2
+    upto = block.rowsBetween(Window.unboundedPreceding, 0)
+    lines = lines.withColumn("before", before).withColumns({
+        "even_starts": F.sum(1 - F.col("before")).over(upto), "odd_starts": F.sum("before").over(upto)})
+
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy("file", "block").agg(
+        F.sum("odd").alias("odds"), F.max("even_starts").alias("even"), F.max("odd_starts").alias("odd"))
+    blocks = blocks.withColumn("open", F.coalesce(F.sum("odds").over(earlier), F.lit(0)) % 2)
+    starts = F.when(F.col("open") == 0, F.col("even")).otherwise(F.col("odd"))
+    blocks = blocks.withColumn("starts", starts).select(
+        "file", "block", "open", F.coalesce(F.sum("starts").over(earlier), F.lit(0)).alias("records"))
+
+    own = F.when(F.col("open") == 0, F.col("even_starts")).otherwise(F.col("odd_starts"))
+    return lines.join(blocks, ["file", "block"]).select(
+        "file", "block", "line", "value", (F.col("records") + own).alias("record"),
+        ((F.col("before") == F.col("open")) & (F.col("odd") == 0)).alias("whole"))
+
+
+def _split_records(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame | None:
+    """The records of header CSV files, whose lines several tasks read.
+
+    The result is None if quotes don't enclose whole cells somewhere, since the number of quotes
+    then doesn't tell where records start, and for folders that hold partition columns.
+    """
+    text = spark.read.option("lineSep", "\n").text(path)
+    if text.columns != ["value"]:
+        return None
+    lines = _numbered_lines(text.select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"), (F.regexp_count("value", F.lit('"')) % 2).alias("odd")))
+    parts = F.array_sort(F.collect_list(F.struct("block", "line", "value")))
+    broken = lines.where("NOT whole").groupBy("file", "record").agg(
+        F.array_join(F.transform(parts, lambda x: x["value"]), "\n").alias("value"))
+    records = (lines.where("whole").select("file", "record", "value").union(broken).where("record > 1")
+               .select(F.regexp_replace("value", r"\r\z", "").alias("value")).where("value <> ''"))
+    # every quoted stretch as one sign, which may only stand next to commas and its like
+    cells = F.regexp_replace("value", '"[^"]*+"', "\x01")
+    if records.where(cells.rlike('"|[^,\x01]\x01|\x01[^,\x01]')).limit(1).count():
+        return None
+    schema = ", ".join(f"`{c.replace('`', '``')}` string" for c in names)
+    return records.select(F.from_csv("value", schema, {"escape": '"', "multiLine": "true"}).alias("row")).select("row.*")
+
+
 def _typed(df: DataFrame, types: dict[str, str]) -> DataFrame:
     return df.select(*[F.col(f"`{c}`").try_cast(types[c]).alias(c) for c in df.columns])
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             tokens: Sequence[str] = MISSING_TOKENS) -> DataFrame:
-    """Read a header CSV folder or file.
+             tokens: Sequence[str] = MISSING_TOKENS, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """Read a header CSV folder or file.  Several tasks share a file of more than ``split_bytes``.
 
     Missing tokens become nulls, then each column is cast to its type (ANSI-safe
     ``try_cast``): the one in ``schema``, or without it the one that ``profile_text`` infers.
     """
     has_text = schema is None or any(isinstance(f.dataType, T.StringType) for f in schema.fields)
-    text = _read_text(spark, path, tokens, breaks=has_text)
+    text = _read_text(spark, path, tokens, has_text, split_bytes)
     if schema is not None:
         return _typed(text.select(*schema.names), {f.name: f.dataType for f in schema.fields})
     return _typed(text, {r["column_name"]: r["data_type"] for r in profile_text([text]).collect()})
@@ -125,7 +189,7 @@ def import_csv(spark: SparkSession, paths: dict[str, str], output: str,
 
 
 def read_json_records(spark: SparkSession, path: str, schema: T.StructType | str | None = None,
-                      multiline: bool = True, split_bytes: int = 128 << 20) -> DataFrame:
+                      multiline: bool = True, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """Read JSON arrays of flat objects (``multiline``) or JSON Lines (``multiline=False``).
 
     Several tasks share an array of more than ``split_bytes`` if the schema is given.
@@ -134,8 +198,7 @@ def read_json_records(spark: SparkSession, path: str, schema: T.StructType | str
     if schema is None:
         return reader.json(path)
     if multiline:
-        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-        if (files.agg(F.max("length")).first()[0] or 0) > split_bytes:
+        if _largest_file(spark, path) > split_bytes:
             rows = _split_arrays(spark, path, spark.createDataFrame([], schema).schema)
             if rows is not None:
                 return rows

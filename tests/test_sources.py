@@ -1,16 +1,19 @@
 """Readers and writers: CSV round trips, missing tokens, JSON records, merge idempotence."""
 
+import csv
 import json
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tabloom.plans import equipment as E
 from tabloom.sources.tables import read_table
 from tabloom.sources.text_io import (
     MISSING_TOKENS,
+    _split_records,
     profile_text,
     read_csv,
     read_json_records,
@@ -131,3 +134,26 @@ def test_several_tasks_read_one_json_array(spark, layout, odd_text, tasks):
         assert sorted(map(tuple, found.collect())) == [(r["a"], r["b"], r["c"]) for r in rows]
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+@pytest.mark.parametrize("end, odd_text, tasks", [("\n", "x", True), ("\r\n", "x", True), ("\n", None, False)])
+def test_several_tasks_read_one_csv_file(spark, end, odd_text, tasks):
+    """The texts are made up: quotes, commas, missing cells and many line breaks in a cell."""
+    folder = _tmp()
+    texts = ["plain", None, 'say "x", y', "two\nlines", '"', "\n\n", "漢字,", "long\n" * 900, 'end"\n"', " b "]
+    rows = [(i, texts[i % 10] if i % 10 != 7 or i % 500 == 7 else "short", str(i)) for i in range(3000)]
+    with open(f"{folder}/rows.csv", "w", newline="") as fh:
+        writer = csv.writer(fh, lineterminator=end)
+        writer.writerows([("id", "a text", "c"), *rows])
+        if odd_text is None:  # a quote inside a bare cell
+            fh.write('3000,5" pipe,3000\n')
+            rows.append((3000, '5" pipe', "3000"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3333b")
+    schema = T.StructType().add("id", "long").add("a text", "string").add("c", "string")
+    try:
+        assert (_split_records(spark, folder, schema.names) is not None) == tasks
+        found = read_csv(spark, folder, schema, split_bytes=1000)
+        assert sorted(map(tuple, found.collect())) == rows
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
