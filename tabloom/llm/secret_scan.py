@@ -7,12 +7,15 @@ are then joined to every path and version that holds the text.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .tables import saved, table
+from ..models.persistence import list_dirs, path_exists
+from ..session import published_path
+from .tables import table
 
 
 @dataclass(frozen=True)
@@ -32,6 +35,8 @@ RULES = (
     Rule("hex", r"[0-9a-f]{24,}"),
 )
 RULE_VERSION = "1"
+LEDGER = ("blob_id string, rule_version string, "
+          "spans array<struct<start: bigint, rank: int, kind: string, end: bigint>>")
 
 
 def _blob(text: str) -> Column:
@@ -82,6 +87,23 @@ def scan_unseen(versions: DataFrame, ledger: DataFrame | None = None, path_col:
         F.array_sort(F.collect_list("span")).alias("spans"))
 
 
+def update_ledger(versions: DataFrame, path: str, path_col: str = "path", text_col: str = "text",
+                  rules: tuple[Rule, ...] = RULES, rule_version: str = RULE_VERSION) -> DataFrame:
+    """Scan the texts that the ledger in the folder ``path`` lacks, add them to it and return it.
+
+    Every run adds a part of its own, which counts once it is written as a whole, so a run that
+    breaks off leaves the ledger as it was.  Texts that two runs scanned at the same time stand in
+    two parts and are returned once.
+    """
+    spark = versions.sparkSession
+    parts = [f"{path}/{name}" for name in list_dirs(spark, path) if path_exists(spark, f"{path}/{name}/_SUCCESS")]
+    known = spark.read.schema(LEDGER).parquet(*parts) if parts else None
+    added = f"{path}/part-{uuid.uuid4().hex}"
+    scan_unseen(versions, known, path_col, text_col, rules, rule_version).write.parquet(added)
+    ledger = spark.read.schema(LEDGER).parquet(*parts, added)
+    return ledger.dropDuplicates(["blob_id", "rule_version"]) if parts else ledger
+
+
 def findings(versions: DataFrame, ledger: DataFrame, keep: list[str], text_col: str = "text",
              rule_version: str = RULE_VERSION) -> DataFrame:
     """The ``keep`` columns of every path and version with the ``spans`` of its text."""
@@ -91,9 +113,12 @@ def findings(versions: DataFrame, ledger: DataFrame, keep: list[str], text_col:
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Passwords, access keys and long hexadecimal tokens in every document."""
+    """Passwords, access keys and long hexadecimal tokens in every document.
+
+    The ledger of ``data_dir`` is kept, so a later run scans only texts that are new since.
+    """
     docs = table(spark, data_dir, "documents")
-    ledger = saved(scan_unseen(docs, path_col="doc_id"), "secret-ledger")
+    ledger = update_ledger(docs, published_path(spark, "secret-ledger", data_dir), path_col="doc_id")
     found = findings(docs, ledger, ["doc_id"])
     text = F.array_join(F.transform("spans", lambda x: F.concat_ws(
         ":", x["kind"], x["start"].cast("string"), x["end"].cast("string"))), ",")

@@ -17,7 +17,7 @@ import pytest
 from tabloom.llm import (decontaminate, jaccard, language_id, line_dedup, mixing, quality,
                          secret_scan, topk, toxicity, warc)
 from tabloom.llm.components import components
-from tabloom.session import work_path
+from tabloom.session import published_path, work_path
 
 WORDS = [a + b for a in "ba ne ti so lu ka re mo".split() for b in "n r s l mi to va pe".split()]
 DOCS = "doc_id long, text string, source string, row string, version int"
@@ -225,6 +225,39 @@ def test_secrets_are_found_once_per_text(spark):
     assert secret_scan.scan_unseen(later, ledger, rule_version="2").count() == 5
 
 
+def test_later_runs_scan_only_new_texts(spark):
+    """Keys, passwords and tokens are made up, whole or a character short."""
+    rng = random.Random(4)
+    bits = ["AKIA" + "Q7" * 8, "AKIA" + "Q7" * 7 + "Q", "PassWord: 'abc12", "token=ab_c-1.2",
+            "api_key = \"Zz+/9=", "apikey:x", "0a" * 12, "f" * 23, "secret", "==", "é", "\U0001f600", "\n",
+            "' ", "AKIAAKIA" + "B" * 13, "passwd:token=secret:12345678"]
+    texts = [None, "", *("".join(rng.choice(bits) + rng.choice(["", " ", "="]) for _ in range(n % 12))
+                         for n in range(300))]
+    patterns = {"assign": (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?"""
+                           r"([A-Za-z0-9+/_.=-]+)", 2, 6),
+                "access": (r"AKIA[A-Z0-9]+", 0, 20), "hex": (r"[0-9a-f]+", 0, 24)}
+
+    def expected(doc_id: int, text: str | None) -> tuple:
+        spans = sorted((m.start(), rank, kind, m.end())
+                       for rank, (kind, (pattern, group, least)) in enumerate(patterns.items())
+                       for m in re.finditer(pattern, text or "", re.ASCII) if len(m[group]) >= least)
+        joined = ",".join(f"{kind}:{start}:{end}" for start, _, kind, end in spans)
+        counts = (sum(x[2] == kind for x in spans) for kind in patterns)
+        return (doc_id, *counts, hashlib.sha256(joined.encode()).hexdigest(), joined)
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = list(enumerate(texts))
+    scanned = []
+    for now in (rows[:200], rows[:200], rows):
+        docs = spark.createDataFrame(now, "doc_id long, text string")
+        docs.write.mode("overwrite").parquet(f"{folder}/documents.parquet")
+        found = secret_scan.document_secrets(spark, folder).collect()
+        assert sorted(map(tuple, found)) == [expected(*row) for row in now]
+        ledger = spark.read.option("recursiveFileLookup", True).schema(secret_scan.LEDGER)
+        scanned.append(ledger.parquet(published_path(spark, "secret-ledger", folder)).count())
+    assert scanned == [len({t or "" for t in texts[:200]})] * 2 + [len({t or "" for t in texts})]
+
+
 def test_top_products_match_sorting(spark):
     rng = np.random.default_rng(2)
     rows = [(i, [float(x) for x in rng.integers(-3, 4, 5)]) for i in range(300)]
