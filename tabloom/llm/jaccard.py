@@ -7,7 +7,8 @@
    are passed over, so that unrelated texts with a line or passage in common hardly ever
    meet.  Which shingles are widespread is estimated; it affects the work, not the result.
 2. **Candidate groups** are the connected components over equal keys.
-3. **Tiles.**  A group is cut into size bands and each band into blocks of bounded size;
+3. **Tiles.**  A group is cut into size bands and each band into blocks of a bounded number
+   of shingles, so that a tile fits into memory and few texts are needed in several tiles;
    only blocks of the same or near bands meet in a tile, since sets whose sizes differ
    more cannot be similar.  In a tile, hashed bitmaps bound each overlap from above, and the
    pairs that remain are decided by intersecting the sorted shingle arrays.  Documents that
@@ -31,10 +32,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .components import components
-from .tables import saved, table
+from .tables import saved, split_by_ids, table
 from .word_hash import mix, shingle_set
 
-BLOCK_ROWS = 256
+BLOCK_SHINGLES = 1 << 21
 LEVEL_RATIO = 1.4
 SAMPLE_ROWS = 10_000
 WIDESPREAD_ROWS = 3
@@ -157,7 +158,8 @@ def _keys(words: int, percent: int, shared):
                 hashes = shingle_set(text.as_py(), words)
                 if len(hashes) and (set_id := _set_id(hashes)) not in seen:
                     seen.add(set_id)
-                    keys.append(levels.keys(hashes, shared.value).view(np.int64))
+                    # 48 bits take less room, and the few keys equal by chance are only compared
+                    keys.append((levels.keys(hashes, shared.value) >> np.uint64(16)).view(np.int64))
                     ids.append(np.full(len(keys[-1]), doc, np.int64))
             if keys:
                 yield pa.RecordBatch.from_arrays(
@@ -221,12 +223,12 @@ def _tiles(members: DataFrame, percent: int) -> DataFrame:
     """``(doc_id, tile)`` for ``members (doc_id, n_shingles, component)``."""
     levels = SizeLevels(percent)
     upper, apart = F.array(*[F.lit(x) for x in levels.upper]), levels.apart()
-    sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("n"))
-    band = F.when(F.col("n") <= BLOCK_ROWS, 0).otherwise(
+    sizes = members.groupBy("component").agg(F.sum("n_shingles").alias("n"))
+    band = F.when(F.col("n") <= BLOCK_SHINGLES, 0).otherwise(
         F.size(F.filter(upper, lambda x: x < F.col("n_shingles"))))
     banded = members.join(sizes, "component").withColumn("band", band)
     blocks = (banded.groupBy("component", "band")
-              .agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("blocks"))
+              .agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
               .groupBy("component")
               .agg(F.map_from_entries(F.collect_list(F.struct("band", "blocks")))
                    .alias("blocks")))
@@ -279,7 +281,8 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                .join(first.select(F.col("first").alias("doc_id"), "n_shingles"), "doc_id"))
     tiles = saved(_tiles(saved(members, "candidates"), percent), "tiles")
 
-    compared = (texts.join(tiles.hint("shuffle_hash"), "doc_id").select("tile", "doc_id", "text")
+    candidates, _ = split_by_ids(texts, "doc_id", tiles.select("doc_id"))
+    compared = (candidates.join(tiles.hint("shuffle_hash"), "doc_id").select("tile", "doc_id", "text")
                 .repartition("tile").sortWithinPartitions("tile"))
     links = compared.mapInArrow(_compare(words, percent), "a long, b long")
     groups = components(links).toDF("first", "component")

@@ -17,6 +17,7 @@ import pytest
 from tabloom.llm import (decontaminate, jaccard, language_id, line_dedup, mixing, quality,
                          secret_scan, topk, toxicity, warc)
 from tabloom.llm.components import components
+from tabloom.llm.tables import split_by_ids
 from tabloom.session import published_path, work_path
 
 WORDS = [a + b for a in "ba ne ti so lu ka re mo".split() for b in "n r s l mi to va pe".split()]
@@ -78,6 +79,24 @@ def test_similar_sets_of_very_different_sizes_meet_in_large_groups(spark):
     assert [jaccard.SizeLevels(p).apart() for p in (85, 80)] == [1, 1]
 
 
+def test_they_also_meet_in_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK_SHINGLES", 5000)
+    test_similar_sets_of_very_different_sizes_meet_in_large_groups(spark)
+
+
+def test_texts_of_a_large_group_go_to_few_tiles(spark):
+    members = spark.range(5000).selectExpr("id AS doc_id", "300 + id % 50 AS n_shingles", "0L AS component")
+    assert jaccard._tiles(members, 80).count() <= 2 * 5000
+
+
+def test_rows_are_split_by_the_ids_they_may_have(spark):
+    rows = spark.range(20000).selectExpr("IF(id = 7, NULL, id) AS doc_id", "id AS bucket", "id AS place")
+    some, others = split_by_ids(rows, "doc_id", spark.range(0, 20000, 10).toDF("other"))
+    found = {r.doc_id for r in some.collect()}
+    assert found >= set(range(0, 20000, 10)) and len(found) < 2100
+    assert some.columns == rows.columns and some.count() + others.count() == 20000
+
+
 def test_every_similar_pair_of_sets_shares_a_key():
     rng = np.random.default_rng(1)
     levels = jaccard.SizeLevels(85)
