@@ -87,13 +87,16 @@ def item_passages(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
     start = F.col("place") - F.col("offset")
     same = (F.col("word") == "") | ((start > 0) & (
         F.slice("words", F.greatest(start, F.lit(1)), F.size("window")) == F.col("window")))
-    found = _union([words.join(F.broadcast(part.union(head)), "word").where(same)
-                    for part in _parts(prefixes, "word") or [prefixes.limit(0)]])
     hit = F.when(F.col("word") != "", F.struct(start.alias("first"),
                                                (start + F.size("window")).alias("end")))
+    # without the words themselves, since grouping holds its input rows in memory
+    found = _union([words.join(F.broadcast(part.union(head)), "word").where(same)
+                    .select("doc_id", "version", F.size("words").alias("n_words"), hit.alias("hit"),
+                            F.when(F.col("word") != "", F.col("item_id")).alias("item_id"))
+                    for part in _parts(prefixes, "word") or [prefixes.limit(0)]])
     grouped = found.groupBy("doc_id", "version").agg(
-        F.max(F.size("words")).cast("long").alias("n_words"), F.collect_set(hit).alias("hits"),
-        F.collect_set(F.when(F.col("word") != "", F.col("item_id"))).alias("item_ids"))
+        F.max("n_words").cast("long").alias("n_words"), F.collect_set("hit").alias("hits"),
+        F.collect_set("item_id").alias("item_ids"))
 
     def cover(acc: Column, x: Column) -> Column:
         new = F.greatest(x["end"] - F.greatest(x["first"], acc["upto"]), F.lit(0))

@@ -225,6 +225,13 @@ def test_item_passages_match_a_scan(spark, docs, rows):
     assert {r.doc_id: r.n_hit for r in empty.collect()} == dict.fromkeys(want, 0)
 
 
+def test_passages_are_grouped_without_the_words_of_the_texts(docs, spark):
+    items = spark.createDataFrame([("a", "one two three")], "item_id string, text string")
+    plan = decontaminate.item_passages(docs, items)._jdf.queryExecution().optimizedPlan().toString()
+    grouped = plan.split("Aggregate [doc_id")[1].splitlines()[0]
+    assert "max(n_words" in grouped and "size(words" not in grouped
+
+
 def test_secrets_are_found_once_per_text(spark):
     key = "AKIA" + "Q7" * 8
     texts = [("a", f'é\U0001f600 Password = "abc123" token: no {key}'), ("b", "f" * 30 + " secret=short1"),
