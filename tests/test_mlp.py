@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from tabloom.models.mlp import (ADAM_EPS, BETA1, BETA2, Layout, MLPSpec, forward_eval,
+from tabloom.models.mlp import (ADAM_EPS, BETA1, BETA2, STEADY_STEP, IdleRows, Layout, MLPSpec, forward_eval,
                                 init_state, loss_and_grad_out, train_step)
 
 
@@ -107,6 +107,27 @@ def test_one_hot_rows_update_like_the_dense_rule():
     assert not np.array_equal(a, init_state(spec, 5))
 
 
+def test_idle_one_hot_rows_catch_up_with_the_dense_rule():
+    spec = MLPSpec(dense_dim=3, sparse_width=400, hidden=[8], loss="huber", optimizer="adamw",
+                   weight_decay=0.01, clip_norm=1.0)
+    lay, rng = Layout(spec), np.random.default_rng(5)
+    states = [init_state(spec, 1)]
+    def batch():
+        return rng.normal(size=(16, 3)).astype(np.float32), rng.integers(0, 400, (16, 1)), rng.normal(size=16)
+    for step in range(1, STEADY_STEP + 1):
+        train_step(spec, lay, states[0], step, 1e-3, *batch(), rng)
+    states.append(states[0].copy())
+    idle = IdleRows(spec, lay.views(states[1]), STEADY_STEP, 1e-3)
+    for step in range(STEADY_STEP + 1, STEADY_STEP + 301):
+        x, idx, y = batch()
+        train_step(spec, lay, states[0], step, 1e-3, x, idx, y, rng)
+        before = idle.rows[0].copy()
+        train_step(spec, lay, states[1], step, 1e-3, x, idx, y, rng, idle=idle)
+        assert set(np.flatnonzero((idle.rows[0] != before).any(axis=1))) <= set(idx.ravel())
+    idle.catch_up(slice(None), step)
+    np.testing.assert_allclose(states[1], states[0], rtol=1e-3, atol=3e-6)
+
+
 def test_plateau_rule_by_hand():
     from tabloom.models.trainer import PlateauSchedule
 

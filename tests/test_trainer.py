@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tabloom.functions.hashing import seeded_hash
 from tabloom.models.mlp import Layout, MLPSpec, init_state, train_step
-from tabloom.models.trainer import PlateauSchedule, TrainConfig, Trainer, batch_bounds, score
+from tabloom.models.trainer import PlateauSchedule, Tour, TrainConfig, Trainer, batch_bounds, score
 
 
 def _planted(spark, n=600, seed=0):
@@ -88,6 +88,13 @@ def test_same_result_whatever_the_partitioning_and_cluster(spark):
     assert [h["val_loss"] for h in runs[0].history] == [h["val_loss"] for h in runs[1].history]
 
 
+def test_one_network_is_handed_over_once_per_task():
+    tour = Tour({0: None}, {0: None}, shards=20, rings=1, tasks=4)
+    for epoch in (1, 2, 7):
+        assert sum(tour.moves(epoch, turn) for turn in range(20)) <= 5
+    assert [sum(tour.task(0, s) == t for s in range(20)) for t in range(4)] == [5] * 4
+
+
 def test_the_rate_falls_alike_on_one_shard_and_several(spark):
     df = _planted(spark, n=200)
     for rows_per_shard in (1000, 100):
