@@ -7,6 +7,8 @@ A combination that no sale had gets no indicator, so its price rests on the othe
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -22,6 +24,7 @@ from .common import fingerprint, log, materialize
 
 CATEGORIES = ["main_attrs", "combo_key"]
 PENALTY = 0.01
+ROWS_PER_PART = 500_000
 
 
 def model_rows(rows: DataFrame, *keep: str) -> DataFrame:
@@ -30,17 +33,28 @@ def model_rows(rows: DataFrame, *keep: str) -> DataFrame:
     return rows.select(*keep, *CATEGORIES, *numbers)
 
 
-def _pipeline(penalty: float) -> Pipeline:
+def model_features(rows: DataFrame) -> tuple[PipelineModel, DataFrame]:
+    """The fitted steps from the inputs to ``features``, and the stored ``(label, features)``.
+
+    The regression passes over these a hundred times.  They are stored without a description of
+    each feature, as every task would have to read the names of all combinations.
+    """
     indexes, flags = ([f"{c}_{kind}" for c in CATEGORIES] for kind in ("index", "flags"))
-    return Pipeline(stages=[
+    steps = Pipeline(stages=[
         # an unseen name gets the last index, which the encoder leaves without an indicator
         StringIndexer(inputCols=CATEGORIES, outputCols=indexes, handleInvalid="keep",
                       stringOrderType="alphabetAsc"),
         OneHotEncoder(inputCols=indexes, outputCols=flags),
         VectorAssembler(inputCols=E.NUMERIC_FEATURES, outputCol="numbers"),
         StandardScaler(inputCol="numbers", outputCol="scaled", withMean=True),
-        VectorAssembler(inputCols=["scaled", *flags], outputCol="features"),
-        LinearRegression(loss="huber", regParam=penalty, maxIter=100, tol=1e-4)])
+        VectorAssembler(inputCols=["scaled", *flags], outputCol="features")]).fit(rows)
+    return steps, materialize(steps.transform(rows).select("label", "features").withMetadata("features", {}))
+
+
+def _fit(rows: DataFrame, penalty: float) -> PipelineModel:
+    steps, features = model_features(rows)
+    prices = LinearRegression(loss="huber", regParam=penalty, maxIter=100, tol=1e-4).fit(features)
+    return PipelineModel([*steps.stages, prices])
 
 
 def fit_prices(rows: DataFrame, penalty: float = PENALTY) -> tuple[PipelineModel, dict]:
@@ -48,12 +62,14 @@ def fit_prices(rows: DataFrame, penalty: float = PENALTY) -> tuple[PipelineModel
 
     ``rows`` are ``model_rows`` with ``sale_id`` and ``label``.
     """
-    split = materialize(E.split_sales(rows))
-    trial = _pipeline(penalty).fit(split.where("split = 'train'"))
+    # spread over all cores, also where few tasks would do for a single pass
+    parts = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() / ROWS_PER_PART))
+    split = materialize(E.split_sales(rows).repartition(parts))
+    trial = _fit(split.where("split = 'train'"), penalty)
     held_out = trial.transform(split.where("split = 'validation'"))
     loss = held_out.agg(F.avg(huber_loss(F.col("label") - F.col("prediction")))).first()[0]
     baseline = E.huber_baseline(rows).first()["huber"]
-    return _pipeline(penalty).fit(rows), {"validation_huber": loss, "baseline_huber": baseline}
+    return _fit(split, penalty), {"validation_huber": loss, "baseline_huber": baseline}
 
 
 def fit_or_load_prices(rows: DataFrame, folder: str, penalty: float = PENALTY

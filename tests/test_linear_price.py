@@ -30,3 +30,12 @@ def test_beats_group_means_and_is_loaded_again(spark, sf_small):
     assert not loaded and errors["validation_huber"] < errors["baseline_huber"]
     assert L.fit_or_load_prices(rows, folder)[1:] == (errors, True)
     assert not L.fit_or_load_prices(rows.where("sale_id % 3 > 0"), folder)[2]
+
+
+def test_the_regression_reads_features_without_their_names(spark):
+    rows = spark.createDataFrame([(i, float(i % 7), f"m{i % 3}", f"m{i % 3}-c{i}") for i in range(50)],
+                                 "sale_id long, label double, main_attrs string, combo_key string")
+    rows = rows.select("*", *[F.lit(1.0).alias(name) for name in E.NUMERIC_FEATURES])
+    steps, features = L.model_features(rows)
+    assert steps.transform(rows).schema["features"].metadata and not features.schema["features"].metadata
+    assert features.count() == 50 and features.first()["features"].size == len(E.NUMERIC_FEATURES) + 3 + 50
