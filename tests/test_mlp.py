@@ -128,6 +128,26 @@ def test_idle_one_hot_rows_catch_up_with_the_dense_rule():
     np.testing.assert_allclose(states[1], states[0], rtol=1e-3, atol=3e-6)
 
 
+def test_a_batch_reads_its_one_hot_rows_once():
+    class Rows(IdleRows):
+        reads = 0
+
+        def current(self, at, step):
+            Rows.reads += 1
+            return super().current(at, step)
+
+        def catch_up(self, at, step):
+            raise AssertionError("written before the step and again after it")
+
+    spec = MLPSpec(dense_dim=3, sparse_width=400, hidden=[8], loss="huber", optimizer="adamw", weight_decay=0.01)
+    lay, rng, state = Layout(spec), np.random.default_rng(5), init_state(spec, 1)
+    idle = Rows(spec, lay.views(state), STEADY_STEP, 1e-3)
+    for step in range(STEADY_STEP + 1, STEADY_STEP + 4):
+        train_step(spec, lay, state, step, 1e-3, rng.normal(size=(16, 3)).astype(np.float32),
+                   rng.integers(0, 400, (16, 2)), rng.normal(size=16), rng, idle=idle)
+    assert Rows.reads == 3
+
+
 def test_plateau_rule_by_hand():
     from tabloom.models.trainer import PlateauSchedule
 
