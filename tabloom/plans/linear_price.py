@@ -24,7 +24,7 @@ from .common import fingerprint, log, materialize
 
 CATEGORIES = ["main_attrs", "combo_key"]
 PENALTY = 0.01
-ROWS_PER_PART = 500_000
+ROWS_PER_PART = 250_000
 
 
 def model_rows(rows: DataFrame, *keep: str) -> DataFrame:
@@ -62,14 +62,16 @@ def fit_prices(rows: DataFrame, penalty: float = PENALTY) -> tuple[PipelineModel
 
     ``rows`` are ``model_rows`` with ``sale_id`` and ``label``.
     """
-    # spread over all cores, also where few tasks would do for a single pass
-    parts = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() / ROWS_PER_PART))
-    split = materialize(E.split_sales(rows).repartition(parts))
+    split, parts = E.split_sales(rows), math.ceil(rows.count() / ROWS_PER_PART)
+    if parts > 1:
+        # few tasks would do for a single pass, but not for a hundred
+        split = split.repartition(max(parts, rows.sparkSession.sparkContext.defaultParallelism))
+    split = materialize(split)
     trial = _fit(split.where("split = 'train'"), penalty)
     held_out = trial.transform(split.where("split = 'validation'"))
     loss = held_out.agg(F.avg(huber_loss(F.col("label") - F.col("prediction")))).first()[0]
     baseline = E.huber_baseline(rows).first()["huber"]
-    return _fit(split, penalty), {"validation_huber": loss, "baseline_huber": baseline}
+    return _fit(rows, penalty), {"validation_huber": loss, "baseline_huber": baseline}
 
 
 def fit_or_load_prices(rows: DataFrame, folder: str, penalty: float = PENALTY
