@@ -3,6 +3,7 @@
 import pytest
 
 from tabloom.plans import equipment as E
+from tabloom.sources.tables import read_table
 
 from .conftest import assert_same_rows, duck_for
 
@@ -38,3 +39,11 @@ def test_matches_sql(spark, request, which, name, sql, ordered):
     got = getattr(E, name)(spark, data_dir)
     want = duck_for(data_dir).execute(sql).df()
     assert_same_rows(got, want, ordered=ordered)
+
+
+def test_validation_matches_each_date_once_and_is_compiled(spark, sf_tiny, capsys):
+    sales, ranges = (read_table(spark, sf_tiny, t) for t in ("equip_sales", "attr_ranges"))
+    E.validate_sales(sales, E.Encoders(ranges)).select("pay_ts", "reasons").explain()
+    plan = capsys.readouterr().out
+    assert plan.count("RLIKE(") == 1 and "regexp_extract" not in plan
+    assert "filter(array(" not in plan
