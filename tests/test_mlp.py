@@ -3,8 +3,8 @@
 import numpy as np
 import pytest
 
-from tabloom.models.mlp import (ADAM_EPS, BETA1, BETA2, STEADY_STEP, IdleRows, Layout, MLPSpec, forward_eval,
-                                init_state, loss_and_grad_out, train_step)
+from tabloom.models.mlp import (ADAM_EPS, BETA1, BETA2, STEADY_STEP, IdleRows, Layout, MLPSpec, distinct_positions,
+                                forward_eval, init_state, loss_and_grad_out, train_step)
 
 
 def _loss(spec, state, x, idx, y):
@@ -148,6 +148,15 @@ def test_a_batch_reads_its_one_hot_rows_once():
     assert Rows.reads == 3
 
 
+def test_distinct_positions_of_many_batches_at_once():
+    idx = np.random.default_rng(6).integers(0, 30, (5, 16, 2))
+    found = list(distinct_positions(idx))
+    assert len(found) == len(idx)
+    for batch, (values, place) in zip(idx, found):
+        np.testing.assert_array_equal(values, np.unique(batch))
+        np.testing.assert_array_equal(values[place], batch)
+
+
 def test_plateau_rule_by_hand():
     from tabloom.models.trainer import PlateauSchedule
 
