@@ -56,6 +56,24 @@ def test_model_inputs_are_the_feature_table(spark, sf_small):
     assert all({names[k] for k in r.idx} == flags[r.Id] for r in rows.itertuples())
 
 
+def test_looking_up_levels_leaves_the_houses_in_place(spark):
+    """A shuffle by a column with two levels would give all houses to two tasks."""
+    houses = spark.range(100).selectExpr(
+        "id AS Id", "if(id % 10 = 0, 'test', 'train') AS origin", "if(id % 7 = 0, null, concat('z', id % 2)) AS Zone",
+        "double(id) AS TotalBsmtSF", "double(1) AS FirstFlrSF", "double(2) AS SecondFlrSF", "double(100) AS SalePrice")
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")   # as for tables of which Spark doesn't know that they are small
+    try:
+        inputs, _, width = H.model_inputs(houses)
+        plan = inputs._jdf.queryExecution().executedPlan().toString()
+        found = {r["Id"]: r["idx"] for r in inputs.collect()}
+    finally:
+        spark.conf.set(threshold, before)
+    assert "hashpartitioning" not in plan
+    assert width == 3 and found == {i: [2 if i % 7 == 0 else i % 2] for i in range(100)}
+
+
 def test_baselines_leave_out_prices_without_a_logarithm(spark):
     """Their rows once lowered the log error."""
     rows = [(0, 2.0), (0, 8.0), (0, 0.0), (0, None), (1, 4.0), (1, 4.0)]
